@@ -24,10 +24,19 @@ from eventide.session import join_small
 DEFAULT_BLOCK = 1 << 20
 
 
-def with_stream_time(records: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``stream_time`` (running max ts per kafka partition in offset order) and ``_blk``."""
+def with_stream_time(records: DataFrame, block: int = DEFAULT_BLOCK,
+                     initial: DataFrame | None = None) -> DataFrame:
+    """Add ``stream_time`` (running max ts per kafka partition in offset order) and ``_blk``.
+
+    ``initial`` (kafka_partition, stream_time) carries stream time in from
+    earlier input, as a stream does between micro-batches.
+    """
     blk = records.withColumn("_blk", F.floor(F.col("kafka_offset") / F.lit(block)))
     block_max = blk.groupBy("kafka_partition", "_blk").agg(F.max("ts").alias("_bmax"))
+    if initial is not None:
+        seed = initial.groupBy("kafka_partition").agg(F.max("stream_time").alias("_bmax")).withColumn(
+            "_blk", F.lit(-1).cast("long"))
+        block_max = block_max.unionByName(seed)
     before = Window.partitionBy("kafka_partition").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = block_max.select("kafka_partition", "_blk", F.max("_bmax").over(before).alias("_carry"))
     within = Window.partitionBy("kafka_partition", "_blk").orderBy("kafka_offset").rowsBetween(
@@ -38,9 +47,10 @@ def with_stream_time(records: DataFrame, block: int = DEFAULT_BLOCK) -> DataFram
 
 
 def late_flags(records: DataFrame, grace_micros: int = GRACE_MICROS,
-               width_micros: int = WINDOW_MICROS, block: int = DEFAULT_BLOCK) -> DataFrame:
+               width_micros: int = WINDOW_MICROS, block: int = DEFAULT_BLOCK,
+               initial: DataFrame | None = None) -> DataFrame:
     """Every record once, with window_end, stream_time and a ``late`` flag."""
-    timed = with_stream_time(records, block)
+    timed = with_stream_time(records, block, initial)
     once = timed.dropDuplicates(["kafka_partition", "_blk", "kafka_offset"]).drop("_blk")
     end = shift(window_start("ts", width_micros), width_micros)
     return once.withColumn("window_end", end).withColumn(
