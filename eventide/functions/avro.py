@@ -210,41 +210,72 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decoder(layout: Layout, start: int = HEADER_BYTES, prefix: str = ""):
-    """Arrow-batched column function: value bytes to struct(fields..., _avro_end)."""
-    names = [prefix + name for name, _ in layout] + ["_avro_end"]
-    ddl = ", ".join(f"`{prefix + name}` {_SPARK_TYPES[kind.lstrip('?')]}" for name, kind in layout)
-    layout = tuple(layout)
+def decoder(layouts: Sequence[Layout], start: int = HEADER_BYTES):
+    """Arrow-batched column function (layout index, value bytes) -> struct(fields..., _avro_end).
+
+    The struct holds the union of all layouts' fields (a field name must have
+    one type across layouts); a row fills the fields of its own layout, and a
+    null layout index decodes nothing.
+    """
+    layouts = [tuple(lay) for lay in layouts]
+    names: list[str] = []
+    kinds: dict[str, str] = {}
+    for lay in layouts:
+        for name, kind in lay:
+            base = kind.lstrip("?")
+            if kinds.setdefault(name, base) != base:
+                raise ValueError(f"field {name!r} has two types")
+            if name not in names:
+                names.append(name)
+    position = {lay: [names.index(n) for n, _ in lay] for lay in layouts}
+    ddl = ", ".join(f"`{n}` {_SPARK_TYPES[kinds[n]]}" for n in names)
     _ship_by_value()
 
     @F.pandas_udf(f"{ddl}, `_avro_end` int")
-    def decode(values: pd.Series) -> pd.DataFrame:
-        rows = [decode_value(None if v is None else bytes(v), layout, start) for v in values]
-        out = pd.DataFrame.from_records(rows, columns=names)
-        for (name, kind), col in zip(layout, names):
-            if kind.lstrip("?") in ("long", "int"):
-                out[col] = out[col].astype("Int64")
+    def decode(which: pd.Series, values: pd.Series) -> pd.DataFrame:
+        rows = []
+        width = len(names)
+        for w, v in zip(which, values):
+            row = [None] * (width + 1)
+            if w is not None and not pd.isna(w):
+                lay = layouts[int(w)]
+                *fields, end = decode_value(None if v is None else bytes(v), lay, start)
+                for i, f in zip(position[lay], fields):
+                    row[i] = f
+                row[width] = end
+            rows.append(row)
+        out = pd.DataFrame.from_records(rows, columns=names + ["_avro_end"])
+        for n in names:
+            if kinds[n] in ("long", "int"):
+                out[n] = out[n].astype("Int64")
         out["_avro_end"] = out["_avro_end"].astype("Int64")
         return out
 
-    return decode
+    # Marked non-deterministic only so that the optimizer neither pushes filters
+    # on decoded fields below it nor copies the call into them: each value is
+    # decoded once. The function itself is deterministic.
+    return decode.asNondeterministic(), names
 
 
-def decode_layout(df: DataFrame, layout: Layout, value: str = "value", start: int = HEADER_BYTES,
-                  prefix: str = "") -> DataFrame:
-    """Decode the Avro body of ``value`` starting at byte ``start``.
+def decode_layouts(df: DataFrame, layouts: Sequence[Layout], which: Column, value: str = "value",
+                   start: int = HEADER_BYTES) -> DataFrame:
+    """Decode each row's Avro body with ``layouts[which]`` (null: not decoded).
 
-    Adds one column per field (named ``prefix + field``), ``_avro_end`` (the
-    position after the record, null when the body is malformed: it ends
-    early, a union index is not 0 or 1, a string length is negative or a
-    string is not valid UTF-8) and ``_avro_size`` (the value's length). A
-    record decodes completely when ``_avro_end == _avro_size``.
+    Adds the union of the layouts' fields, ``_avro_end`` (the position after
+    the record, null when the body is malformed: it ends early, a union index
+    is not 0 or 1, a string length is negative or a string is not valid
+    UTF-8) and ``_avro_size`` (the value's length). A record decodes
+    completely when ``_avro_end == _avro_size``.
     """
-    dec = decoder(layout, start, prefix)
-    parsed = df.withColumn("_avro", dec(F.col(value))).withColumn("_avro_size", F.octet_length(value))
-    fields = [prefix + name for name, _ in layout] + ["_avro_end"]
-    return parsed.select(*[c for c in df.columns], "_avro_size",
-                         *[F.col("_avro")[c].alias(c) for c in fields])
+    dec, names = decoder(layouts, start)
+    parsed = df.withColumn("_avro", dec(which, F.col(value))).withColumn("_avro_size", F.octet_length(value))
+    return parsed.select(*df.columns, "_avro_size",
+                         *[F.col("_avro")[c].alias(c) for c in names + ["_avro_end"]])
+
+
+def decode_layout(df: DataFrame, layout: Layout, value: str = "value", start: int = HEADER_BYTES) -> DataFrame:
+    """Decode every row's Avro body of ``value`` with one layout (see ``decode_layouts``)."""
+    return decode_layouts(df, [layout], F.lit(0), value, start)
 
 
 def header_schema_id(value) -> Column:

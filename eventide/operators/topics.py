@@ -25,24 +25,42 @@ def column_name(field: str) -> str:
     return COLUMN_NAMES.get(field, field)
 
 
-def subject_layouts(registry: DataFrame, subject: str) -> dict[int, tuple]:
+class Registry:
+    """Schema registry rows, read once: subjects, versions and record layouts by id."""
+
+    def __init__(self, registry: DataFrame):
+        self.frame = registry
+        self.rows = [r.asDict() for r in registry.select("schema_id", "subject", "version", "definition").collect()]
+
+    def layouts(self, subject: str) -> dict[int, tuple]:
+        """Schema id -> field layout of every schema registered under ``subject``."""
+        return {r["schema_id"]: avro.parse_layout(r["definition"]) for r in self.rows if r["subject"] == subject}
+
+    def latest(self, subject: str) -> tuple[int, tuple]:
+        """Schema id and layout of the newest version registered under ``subject``."""
+        rows = sorted((r for r in self.rows if r["subject"] == subject), key=lambda r: r["version"])
+        if not rows:
+            raise KeyError(f"no schema registered under {subject!r}")
+        return rows[-1]["schema_id"], avro.parse_layout(rows[-1]["definition"])
+
+
+def _registry(registry) -> Registry:
+    return registry if isinstance(registry, Registry) else Registry(registry)
+
+
+def subject_layouts(registry, subject: str) -> dict[int, tuple]:
     """Schema id -> field layout of every schema registered under ``subject``."""
-    rows = registry.where(F.col("subject") == subject).select("schema_id", "definition").collect()
-    return {r["schema_id"]: avro.parse_layout(r["definition"]) for r in rows}
+    return _registry(registry).layouts(subject)
 
 
-def subject_schema_id(registry: DataFrame, subject: str) -> tuple[int, tuple]:
+def subject_schema_id(registry, subject: str) -> tuple[int, tuple]:
     """Latest schema id and layout registered under ``subject``."""
-    rows = (registry.where(F.col("subject") == subject)
-            .orderBy(F.col("version").desc()).select("schema_id", "definition").limit(1).collect())
-    if not rows:
-        raise KeyError(f"no schema registered under {subject!r}")
-    return rows[0]["schema_id"], avro.parse_layout(rows[0]["definition"])
+    return _registry(registry).latest(subject)
 
 
-def with_header(raw: DataFrame, registry: DataFrame) -> DataFrame:
+def with_header(raw: DataFrame, registry) -> DataFrame:
     """Add schema_id, the first byte and the subjects registered for the id."""
-    subjects = registry.groupBy("schema_id").agg(F.collect_set("subject").alias("_subjects"))
+    subjects = _registry(registry).frame.groupBy("schema_id").agg(F.collect_set("subject").alias("_subjects"))
     framed = raw.withColumn("schema_id", avro.header_schema_id("value")).withColumn(
         "_magic", avro.header_magic("value"))
     # The registry is a few rows per schema version: a bounded broadcast.
@@ -77,33 +95,37 @@ def record_reason() -> Column:
     )
 
 
-def decode_topic(raw: DataFrame, registry: DataFrame, topic: str) -> DataFrame:
-    """Raw records of ``topic`` with header, decoded fields and ``value_reason``.
+def decode_topics(raw: DataFrame, registry: DataFrame, topics) -> DataFrame:
+    """Raw records of ``topics`` with header, decoded fields, ``value_reason`` and ``reason``.
 
-    Each record is decoded with the layout of its own schema id when that id
-    is registered under the topic's subject.
+    One pass over the records: each record is decoded with the layout of its
+    own schema id when that id is registered under its topic's subject.
     """
-    layouts = subject_layouts(registry, subject_of(topic))
-    if not layouts:
-        raise KeyError(f"no schema registered under {subject_of(topic)!r}")
-    framed = with_header(raw.where(F.col("topic") == topic), registry)
-    distinct_layouts = {lay for lay in layouts.values()}
-    if len(distinct_layouts) == 1:
-        decoded = avro.decode_layout(framed, next(iter(distinct_layouts)))
-    else:
-        parts = []
-        for sid, lay in layouts.items():
-            parts.append(avro.decode_layout(framed.where(F.col("schema_id") == sid), lay))
-        rest = framed.where(~F.col("schema_id").isin(list(layouts)) | F.col("schema_id").isNull())
-        decoded = parts[0]
-        for p in parts[1:]:
-            decoded = decoded.unionByName(p, allowMissingColumns=True)
-        decoded = decoded.unionByName(rest, allowMissingColumns=True)
-    renamed = decoded
-    for name in {f for lay in layouts.values() for f, _ in lay}:
+    topics = list(topics)
+    registry = _registry(registry)
+    layouts: list[tuple] = []
+    choose = None
+    for topic in topics:
+        by_id = subject_layouts(registry, subject_of(topic))
+        if not by_id:
+            raise KeyError(f"no schema registered under {subject_of(topic)!r}")
+        for sid, lay in by_id.items():
+            if lay not in layouts:
+                layouts.append(lay)
+            cond = (F.col("topic") == topic) & (F.col("schema_id") == sid)
+            idx = F.lit(layouts.index(lay))
+            choose = F.when(cond, idx) if choose is None else choose.when(cond, idx)
+    framed = with_header(raw.where(F.col("topic").isin(*topics)), registry)
+    decoded = avro.decode_layouts(framed, layouts, choose)
+    for name in {f for lay in layouts for f, _ in lay}:
         if column_name(name) != name:
-            renamed = renamed.withColumnRenamed(name, column_name(name))
-    return renamed.withColumn("value_reason", value_reason()).withColumn("reason", record_reason())
+            decoded = decoded.withColumnRenamed(name, column_name(name))
+    return decoded.withColumn("value_reason", value_reason()).withColumn("reason", record_reason())
+
+
+def decode_topic(raw: DataFrame, registry: DataFrame, topic: str) -> DataFrame:
+    """``decode_topics`` for one topic."""
+    return decode_topics(raw, registry, [topic])
 
 
 def decoded_transactions(raw: DataFrame, registry: DataFrame) -> DataFrame:
@@ -118,26 +140,18 @@ def decoded_users(raw: DataFrame, registry: DataFrame, topics=("users", TOPIC_US
 
     Keys are not checked here; the rekeyed users table checks them.
     """
-    parts = [decode_topic(raw, registry, t).where(F.col("value_reason").isNull()).select(
+    return decode_topics(raw, registry, topics).where(F.col("value_reason").isNull()).select(
         "topic", "kafka_partition", "kafka_offset", "ts",
-        F.col("value").isNull().alias("is_delete"), "id", "email", "phone_number", "key") for t in topics]
-    d = parts[0]
-    for p in parts[1:]:
-        d = d.unionByName(p)
-    return d
+        F.col("value").isNull().alias("is_delete"), "id", "email", "phone_number", "key")
 
 
 def rejects(raw: DataFrame, registry: DataFrame, topics) -> DataFrame:
     """Every record of ``topics`` that cannot be decoded, with the first reason and raw bytes."""
-    cols = ["topic", "kafka_partition", "kafka_offset", "reason", "schema_id", "ts", "key", "value"]
-    parts = [decode_topic(raw, registry, t).where(F.col("reason").isNotNull()).select(*cols) for t in topics]
-    d = parts[0]
-    for p in parts[1:]:
-        d = d.unionByName(p)
-    return d
+    return decode_topics(raw, registry, topics).where(F.col("reason").isNotNull()).select(
+        "topic", "kafka_partition", "kafka_offset", "reason", "schema_id", "ts", "key", "value")
 
 
-def users_from_rekeyed(raw: DataFrame, registry: DataFrame) -> DataFrame:
+def users_from_rekeyed(raw: DataFrame, registry) -> DataFrame:
     """Current users from the rekeyed topic: latest record per 8-byte key; null values delete."""
     d = decode_topic(raw, registry, TOPIC_USERS_REKEYED)
     usable = d.where(F.col("value_reason").isNull() & key_ok()).select(

@@ -20,7 +20,7 @@ from eventide.sources.sinks import append_topic
 
 
 def _raw(spark, data_dir):
-    return tables.raw_records(spark, data_dir), tables.registry(spark, data_dir)
+    return tables.raw_records(spark, data_dir), T.Registry(tables.registry(spark, data_dir))
 
 
 def _published(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
@@ -73,7 +73,7 @@ def record_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (raw.where(F.col("topic").isin(*AVRO_TOPICS))
               .groupBy("topic", avro.header_schema_id("value").alias("schema_id"))
               .agg(F.count(F.lit(1)).alias("n_records")))
-    registered = registry.select("schema_id", "subject").distinct()
+    registered = registry.frame.select("schema_id", "subject").distinct()
     joined = counts.alias("c").join(
         F.broadcast(registered).alias("r"),
         (F.col("c.schema_id") == F.col("r.schema_id"))
@@ -153,7 +153,7 @@ def users_table_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ encoding and publishing
 
 
-def _alert_records(rows: DataFrame, registry: DataFrame) -> DataFrame:
+def _alert_records(rows: DataFrame, registry: T.Registry) -> DataFrame:
     sid, layout = T.subject_schema_id(registry, subject_of("alerts"))
     values = {"userId": F.col("user_id"), "transactionId": F.col("transaction_id"),
               "code": F.col("code"), "message": F.col("message")}
@@ -163,7 +163,7 @@ def _alert_records(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 def publish_alert_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Alerts as keyed binary records: 8-byte user id key, framed Avro value."""
-    registry = tables.registry(spark, data_dir)
+    registry = T.Registry(tables.registry(spark, data_dir))
     rows = alerts(tables.txn_log(spark, data_dir), tables.user_log(spark, data_dir))
     recs = _alert_records(rows, registry).select(
         F.col("kafka_partition").alias("source_partition"), F.col("kafka_offset").alias("source_offset"),
@@ -188,7 +188,7 @@ def transaction_alerts_from_records(spark: SparkSession, data_dir: str, out_dir:
 
 def encode_avro_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Conformed transactions as framed Avro values for the transactions topic."""
-    registry = tables.registry(spark, data_dir)
+    registry = T.Registry(tables.registry(spark, data_dir))
     sid, layout = T.subject_schema_id(registry, subject_of("transactions"))
     rows = conform(records_once(tables.txn_log(spark, data_dir))).where(F.col("reason").isNull())
     values = {"id": F.col("id"), "amount": F.col("amount"), "outgoing": F.col("outgoing"),
@@ -199,7 +199,7 @@ def encode_avro_transactions(spark: SparkSession, data_dir: str, out_dir: str |
 
 def encode_avro_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current users table as keyed, framed Avro records for the rekeyed users topic."""
-    registry = tables.registry(spark, data_dir)
+    registry = T.Registry(tables.registry(spark, data_dir))
     sid, layout = T.subject_schema_id(registry, subject_of(TOPIC_USERS_REKEYED))
     users = current_users(tables.user_log(spark, data_dir))
     values = {"id": F.col("user_id"), "email": F.col("email"), "phoneNumber": F.col("phone_number")}
@@ -211,17 +211,13 @@ def encode_avro_users(spark: SparkSession, data_dir: str, out_dir: str | None =
 def avro_round_trip_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted Avro records whose re-encoding differs from their original bytes."""
     raw, registry = _raw(spark, data_dir)
-    out = []
+    decoded = T.decode_topics(raw, registry, AVRO_TOPICS).where(
+        F.col("value_reason").isNull() & F.col("value").isNotNull())
+    reencoded = None
     for topic in AVRO_TOPICS:
-        layouts = T.subject_layouts(registry, subject_of(topic))
-        d = T.decode_topic(raw, registry, topic).where(
-            F.col("value_reason").isNull() & F.col("value").isNotNull())
-        for sid, layout in layouts.items():
+        for sid, layout in T.subject_layouts(registry, subject_of(topic)).items():
             values = {name: F.col(T.column_name(name)) for name, _ in layout}
-            part = d.where(F.col("schema_id") == sid).where(
-                avro.encode_framed(layout, values, sid) != F.col("value"))
-            out.append(part.select("topic", "kafka_partition", "kafka_offset"))
-    result = out[0]
-    for p in out[1:]:
-        result = result.unionByName(p)
-    return result
+            cond = (F.col("topic") == topic) & (F.col("schema_id") == sid)
+            enc = avro.encode_framed(layout, values, sid)
+            reencoded = F.when(cond, enc) if reencoded is None else reencoded.when(cond, enc)
+    return decoded.where(~reencoded.eqNullSafe(F.col("value"))).select("topic", "kafka_partition", "kafka_offset")

@@ -65,14 +65,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/eventide-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
-    A reliable checkpoint survives executor loss, unlike a cached or locally
-    checkpointed copy.
+    The written table cuts the lineage and survives executor loss, unlike a
+    cached or locally checkpointed copy; unlike an eager ``checkpoint()`` it
+    computes the data once, and the files give the planner real statistics.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _FIXED_WIDTH = {
@@ -108,7 +111,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     width stay under the limit; otherwise Spark plans a shuffle join, with
     AQE splitting skewed partitions.
     """
-    small = materialize(small)
+    small = materialize(small, "join-side")
     limit = max_bytes if max_bytes is not None else broadcast_limit(big.sparkSession)
     if small.count() * _row_bytes(small.schema) <= limit:
         small = F.broadcast(small)

@@ -95,7 +95,12 @@ def parse_keyed_lines(lines: DataFrame, fields, line: str = "line") -> DataFrame
     df = df.withColumn("reason", reason).drop("_one_object", "_schema_ok")
     for name, out, kind in fields:
         df = df.withColumn(out, F.when(F.col("reason").isNull(), _field_value(v, name, kind)))
-    return df.drop("_text", "_key_text", "_rest", "_v", "_types")
+    results = ["key", "reason"] + [out for _, out, _ in fields]
+    keep = [c for c in lines.columns if c not in results]
+    # The parsed results leave through a one-row generator: a filter on them
+    # (loaded lines, rejects) then stays above the parse instead of being
+    # pushed below it with the JSON parse copied into its condition.
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in results]))))
 
 
 def format_keyed_line(key: Column, fields: list[tuple[str, Column, str]]) -> Column:
