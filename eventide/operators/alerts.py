@@ -20,7 +20,7 @@ from eventide.config import ALERT_CODE, ALERT_MESSAGE
 from eventide.operators.records import RECORD_ID, keyed_transactions
 from eventide.operators.tables import asof_join, asof_versions, current_users
 from eventide.operators.windows import GROUP, flagged_windows
-from eventide.session import join_small
+from eventide.session import join_small, materialize
 
 
 def with_alert_fields(df: DataFrame, code: int = ALERT_CODE, message: str = ALERT_MESSAGE) -> DataFrame:
@@ -63,10 +63,15 @@ def _ranked_flagged(keyed: DataFrame) -> DataFrame:
     """
     flagged = flagged_windows(keyed)
     hits = join_small(keyed, flagged, GROUP, "inner")
-    once = hits.repartition(*GROUP).dropDuplicates(GROUP + RECORD_ID)
     order = Window.partitionBy(*GROUP).orderBy("ts", "kafka_partition", "kafka_offset")
     prefix = order.rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*GROUP)
+    # Copies of a record are equal in (ts, partition, offset), so they are
+    # adjacent in the window order: dropping a row equal to its predecessor
+    # de-duplicates inside the window's own sort.
+    copy = ((F.lag("kafka_partition").over(order) == F.col("kafka_partition"))
+            & (F.lag("kafka_offset").over(order) == F.col("kafka_offset")))
+    once = hits.withColumn("_copy", F.coalesce(copy, F.lit(False))).where(~F.col("_copy")).drop("_copy")
     ranked = (
         once.withColumn("_rank", F.row_number().over(order))
         .withColumn("_lo", F.min("country").over(prefix))
@@ -107,7 +112,7 @@ def update_emissions(txn: DataFrame, user_log: DataFrame) -> DataFrame:
     ranked = _ranked_flagged(keyed_transactions(txn))
     known = current_users(user_log).select("user_id")
     triggers = ranked.where(F.col("_rank") >= F.col("_first"))
-    triggers = join_small(triggers, known, "user_id", "left_semi")
+    triggers = triggers.join(known, "user_id", "left_semi")
     out = _emit(triggers, [])
     return with_alert_fields(out)
 
@@ -120,8 +125,9 @@ def update_emissions_asof(txn: DataFrame, user_log: DataFrame) -> DataFrame:
     version is not a delete, and carries its email.
     """
     ranked = _ranked_flagged(keyed_transactions(txn))
-    triggers = ranked.where(F.col("_rank") >= F.col("_first")).select(
-        "kafka_partition", "kafka_offset", "user_id", "window_start", "ts", "_rank", "_ids")
+    # Materialized once: the as-of lookup reads its left side three times.
+    triggers = materialize(ranked.where(F.col("_rank") >= F.col("_first")).select(
+        "kafka_partition", "kafka_offset", "user_id", "window_start", "ts", "_rank", "_ids"), "triggers")
     looked_up = asof_join(triggers, asof_versions(user_log), key="user_id", ts="ts")
     emitting = looked_up.where(F.col("version.profile").isNotNull()).withColumn(
         "email", F.col("version.profile.email"))

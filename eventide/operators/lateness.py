@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from eventide.config import GRACE_MICROS, WINDOW_MICROS
 from eventide.functions.windows import shift, window_start
-from eventide.session import join_small
 
 # Offsets per block of the parallel running maximum.
 DEFAULT_BLOCK = 1 << 20
@@ -41,7 +40,9 @@ def with_stream_time(records: DataFrame, block: int = DEFAULT_BLOCK,
     carry = block_max.select("kafka_partition", "_blk", F.max("_bmax").over(before).alias("_carry"))
     within = Window.partitionBy("kafka_partition", "_blk").orderBy("kafka_offset").rowsBetween(
         Window.unboundedPreceding, 0)
-    return join_small(blk, carry, ["kafka_partition", "_blk"], "left").withColumn(
+    # The window below partitions by (kafka_partition, _blk) anyway, so this
+    # join shares its shuffle; the block table has one row per block.
+    return blk.join(carry, ["kafka_partition", "_blk"], "left").withColumn(
         "stream_time", F.greatest(F.max("ts").over(within), F.col("_carry"))
     ).drop("_carry")
 

@@ -74,14 +74,16 @@ def per_user_counts(keyed: DataFrame) -> DataFrame:
     Counting per (user, window) first spreads a hot user over its windows;
     the per-user step then adds up one small row per window.
     """
-    per_window = records_once(keyed, cluster=GROUP).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
+    ids = keyed.select(*GROUP, "kafka_partition", "kafka_offset")
+    per_window = records_once(ids, cluster=GROUP).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
     return per_window.groupBy("user_id").agg(
         F.sum("n").cast("long").alias("n_records"), F.count(F.lit(1)).alias("n_windows"))
 
 
 def group_size_quantiles(keyed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact group count and maximum, approximate p50/p90/p99 of records per (user, window)."""
-    sizes = records_once(keyed, cluster=GROUP).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("size"))
+    ids = keyed.select(*GROUP, "kafka_partition", "kafka_offset")
+    sizes = records_once(ids, cluster=GROUP).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("size"))
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return sizes.agg(
         F.count(F.lit(1)).alias("n_groups"),

@@ -36,7 +36,7 @@ from eventide.operators.alerts import with_alert_fields
 from eventide.operators.lateness import late_flags
 from eventide.operators.records import keyed_transactions
 from eventide.operators.windows import GROUP, flagged_windows
-from eventide.session import join_small, work_dir
+from eventide.session import work_dir
 from eventide.streaming.common import (BATCH, path_exists, read_batches, read_stream, run_to_completion,
                                        unseen, write_batch)
 from eventide.streaming.users import current_users_of, upsert_users
@@ -86,7 +86,7 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
         changed = user_changes.where(F.col("user_id").isNotNull()).select("user_id").distinct()
         stored = read_batches(spark, state.accepted, before=batch_id)
         if stored is not None:
-            dates |= set(_dates(join_small(stored.select("user_id", "window_date"), changed, "user_id", "left_semi")))
+            dates |= set(_dates(stored.select("user_id", "window_date").join(changed, "user_id", "left_semi")))
     users = current_users_of(spark, state.users)
 
     if txn is not None:
@@ -122,7 +122,7 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
         records = keyed_transactions(_stored_records(spark, state, batch_id, sorted(dates)))
         flagged = flagged_windows(records).join(new_windows, GROUP, "left_semi")
         flagged = flagged.join(users.select("user_id"), "user_id", "left_semi")
-        emitted = join_small(records, flagged, GROUP, "inner").dropDuplicates(["kafka_partition", "kafka_offset"])
+        emitted = records.join(flagged, GROUP, "inner").dropDuplicates(["kafka_partition", "kafka_offset"])
         write_batch(with_alert_fields(emitted).select(*ALERT_COLUMNS), state.emitted, batch_id)
 
 
@@ -298,8 +298,8 @@ def join_users_live_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     def join_batch(state: AlertState, txn: DataFrame, batch_id: int) -> None:
         users = current_users_of(spark, state.users)
         recs = txn.where(F.col("user_id").isNotNull()).dropDuplicates(["kafka_partition", "kafka_offset"])
-        out = join_small(recs.select("kafka_partition", "kafka_offset", F.col("id").alias("transaction_id"),
-                                     "user_id"), users, "user_id", "inner")
+        out = recs.select("kafka_partition", "kafka_offset", F.col("id").alias("transaction_id"),
+                          "user_id").join(users, "user_id", "inner")
         write_batch(out, joined_path, batch_id)
 
     run_live_users(spark, data_dir, root, slices, handle_extra=join_batch)
