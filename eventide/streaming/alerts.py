@@ -220,8 +220,12 @@ def alerts_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: str |
 # ----------------------------------------------------------------------------- live users
 
 
-def _publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: int) -> None:
-    """Publish both topics into one envelope topic, one file per record-time slice, in time order."""
+def _publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: int, files: int) -> None:
+    """Publish both topics into one envelope topic, slice by record-time slice, in time order.
+
+    Each slice is written by up to ``files`` tasks, one after another, so the
+    file source sees the slices in order.
+    """
     from eventide.sources import tables
 
     txn = tables.txn_log(spark, data_dir)
@@ -246,7 +250,7 @@ def _publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices:
             cond = cond & (F.col("ts") >= F.lit(edges[i - 1]))
         if i < slices - 1:
             cond = cond & (F.col("ts") < F.lit(edges[i]))
-        envelope.where(cond).coalesce(1).write.mode("append").parquet(topic_dir)
+        envelope.where(cond).repartition(files).write.mode("append").parquet(topic_dir)
 
 
 def _envelope_schema():
@@ -260,12 +264,19 @@ def _envelope_schema():
 
 
 def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int, handle_extra=None) -> AlertState:
-    """Replay both topics as one time-ordered stream of slices; users change while alerts run."""
+    """Replay both topics as one time-ordered stream; users change while alerts run.
+
+    User changes and transactions of a time slice arrive in the same
+    micro-batches, users applied first, so an emission sees the users table
+    as it stands at that point of the replay.
+    """
     state = AlertState(root)
     topic_dir = f"{root}/_published"
+    files = max(1, spark.sparkContext.defaultParallelism)
     if not path_exists(spark, topic_dir):
-        _publish_slices(spark, data_dir, topic_dir, slices)
-    stream = spark.readStream.schema(_envelope_schema()).option("maxFilesPerTrigger", 1).parquet(topic_dir)
+        _publish_slices(spark, data_dir, topic_dir, slices, files)
+    # A micro-batch takes as many files as a slice has at most, in time order.
+    stream = spark.readStream.schema(_envelope_schema()).option("maxFilesPerTrigger", files).parquet(topic_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
