@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.config import ALERT_CODE, ALERT_MESSAGE
 from eventide.operators.alerts import alerts
 from eventide.operators.tables import current_users
 from eventide.session import work_dir
@@ -108,7 +107,3 @@ def semi_manual_alert_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = alert_lines(rows)
     write_text(out, f"{work}/alerts")
     return spark.read.text(f"{work}/alerts").select(F.col("value").alias("line"))
-
-
-def expected_alert_fields() -> tuple[int, str]:
-    return ALERT_CODE, ALERT_MESSAGE
