@@ -130,10 +130,9 @@ def late_alert_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_first_slice(spark: SparkSession, data_dir: str, slice_micros: int = 24 * 3600 * 1_000_000) -> DataFrame:
     """Records of the transactions output from its first time slice (default one day)."""
-    txn = tables.txn_log(spark, data_dir)
-    first = txn.select(F.min("ts")).scalar()
-    sliced = txn.where(F.col("ts") < shift(first, slice_micros))
-    return records_once(sliced).select(
+    from eventide.sources.topics import first_slice
+
+    return first_slice(tables.txn_log(spark, data_dir), slice_micros).select(
         "kafka_partition", "kafka_offset", F.col("user_id").alias("key"),
         F.col("id").alias("transaction_id"), "ts")
 

@@ -45,6 +45,8 @@ def splitter_file_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     lines = records_once(tables.text_lines(spark, data_dir)).where(F.col("value").isNotNull()).select(
         "kafka_partition", "kafka_offset", F.regexp_replace("value", "[\\r\\n]", " ").alias("line"))
     write_text(lines, target)
-    read_back = spark.read.text(target).select(F.lit(None).cast("string").alias("key"), "value")
+    from eventide.sources.topics import read_text_lines
+
+    read_back = read_text_lines(spark, target)
     tokens = read_back.select("key", F.posexplode(java_split("value", sep)).alias("position", "token"))
     return tokens.select("key", "token", F.col("position").cast("int").alias("position"))
