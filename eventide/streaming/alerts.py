@@ -39,7 +39,7 @@ from eventide.operators.windows import GROUP, flagged_windows
 from eventide.session import work_dir
 from eventide.streaming.common import (BATCH, path_exists, read_batches, read_stream, run_to_completion,
                                        unseen, write_batch)
-from eventide.streaming.users import current_users_of, upsert_users
+from eventide.streaming.users import current_users_of, run_users_table, upsert_users
 
 # Transaction batches of the two-phase run are numbered after every users batch.
 TXN_BATCH_BASE = 1 << 40
@@ -168,11 +168,56 @@ def transaction_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return read_alerts(spark, state).distinct()
 
 
+def run_native_update_stream(spark: SparkSession, data_dir: str, root: str,
+                             max_files_per_trigger: int | None = None) -> str:
+    """The update-style alert stream on Spark's own window state; returns the emissions folder.
+
+    Transactions are grouped per (15-minute window, user) in update mode:
+    Spark keeps each window's country bounds and record ids in its state
+    store and drops a window's state once the watermark (the grace period
+    behind the greatest record time seen) passes its end; later records of
+    it are dropped as late. Every micro-batch emits the windows that changed
+    and are flagged: all their records so far, alerted again, each once,
+    for users in the users table as it stands at that batch.
+    """
+    from eventide.config import GRACE, WINDOW
+
+    users_table = run_users_table(spark, data_dir, root, max_files_per_trigger)
+    emitted_path = f"{root}/emitted"
+    txn = read_stream(spark, data_dir, "txn_log", max_files_per_trigger).where(F.col("user_id").isNotNull())
+    windows = (
+        txn.withWatermark("ts", GRACE)
+        .groupBy(F.window("ts", WINDOW).alias("window"), "user_id")
+        .agg(F.min("country").alias("_lo"), F.max("country").alias("_hi"),
+             F.collect_list(F.struct("kafka_partition", "kafka_offset", F.col("id").alias("transaction_id")))
+             .alias("_records"))
+    )
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        users = current_users_of(spark, users_table).select("user_id")
+        flagged = batch.where(F.col("_lo") != F.col("_hi")).join(users, "user_id", "left_semi")
+        rows = flagged.select("user_id", F.col("window.start").alias("window_start"),
+                              F.explode("_records").alias("_r")).select(
+            "_r.kafka_partition", "_r.kafka_offset", "user_id", "_r.transaction_id", "window_start")
+        once = rows.dropDuplicates(["kafka_partition", "kafka_offset"])
+        write_batch(with_alert_fields(once).select(*ALERT_COLUMNS), emitted_path, batch_id)
+
+    query = (windows.writeStream.queryName("alerts-update")
+             .outputMode("update")
+             .option("checkpointLocation", f"{root}/_checkpoint_update")
+             .foreachBatch(emit)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return emitted_path
+
+
 def transaction_alerts_update_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The update-style alert stream; returns every emission with its batch id."""
-    state = run_alert_stream(spark, data_dir, out_dir or work_dir(spark, "alerts-update-stream"),
-                             drop_late=True, emit=True)
-    emitted = read_batches(spark, state.emitted)
+    root = out_dir or work_dir(spark, "alerts-update-stream")
+    emitted = read_batches(spark, run_native_update_stream(spark, data_dir, root))
     if emitted is None:
         return spark.createDataFrame([], ", ".join(
             ["kafka_partition int", "kafka_offset bigint", "user_id bigint", "transaction_id bigint",

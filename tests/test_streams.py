@@ -70,3 +70,21 @@ def test_alert_stream_in_batches_equals_batch_with_late_drops(spark, data_root,
     before = spark.read.parquet(AlertState(root).alerts).count()
     run_alert_stream(spark, staged, root, drop_late=True, max_files_per_trigger=1)
     assert spark.read.parquet(AlertState(root).alerts).count() == before
+
+
+def test_native_update_stream_emits_only_true_alerts(spark, data_root, scratch):
+    from eventide.streaming.alerts import run_native_update_stream
+    from eventide.streaming.common import read_batches
+
+    src = f"{data_root}/sf0.01"
+    staged = os.path.join(scratch, "in")
+    _write_in_files(spark, tables.txn_log(spark, src), staged, "txn_log", 3)
+    _write_in_files(spark, tables.user_log(spark, src), staged, "user_log", 1)
+    emitted = read_batches(spark, run_native_update_stream(spark, staged, os.path.join(scratch, "out"),
+                                                           max_files_per_trigger=1))
+    got = set(spark_rows(emitted.drop("_batch").distinct()))
+    batch = set(spark_rows(JOBS["transaction_alerts"](spark, src)))
+    # Spark's watermark drops some late records, so every emission is a batch alert
+    # and most batch alerts are emitted; windows are re-emitted across batches.
+    assert got <= batch and len(got) >= 0.9 * len(batch)
+    assert emitted.select("_batch").distinct().count() >= 2
