@@ -65,9 +65,10 @@ def asof_join(left: DataFrame, versions: DataFrame, key: str = "user_id", ts: st
     share of the rows spreads over many tasks:
 
     1. For every (key, bucket) with left rows, the version current just
-       before the bucket starts is found from versions and bucket probes,
-       partitioned by key. That side holds at most one probe per bucket,
-       bounded by the time span, not by the data volume.
+       before the bucket starts is found from the latest version of each
+       bucket and bucket probes, partitioned by key. That side holds at most
+       one version and one probe per bucket: bounded by the time span, not
+       by the data volume.
     2. Left rows, the versions inside their bucket and that carried-in
        version are sorted per (key, bucket), and the latest version up to
        each row is taken.
@@ -80,7 +81,13 @@ def asof_join(left: DataFrame, versions: DataFrame, key: str = "user_id", ts: st
     probes = lrows.select(key, "_b").distinct()
 
     ver_type = vcols.schema["_ver"].dataType
-    carry_input = vcols.select(key, "_t", F.lit(1).alias("_side"), "_o", "_ver", F.lit(None).cast("timestamp").alias("_b")).unionByName(
+    # The latest version inside each (key, bucket), a partial aggregate: the
+    # carry-in window below then sees at most one version row per bucket of a
+    # key, however many versions the key has.
+    per_bucket = (vcols.groupBy(key, window_start("_t", bucket_micros).alias("_vb"))
+                  .agg(F.max(F.struct("_t", "_o", "_ver")).alias("_m"))
+                  .select(key, F.col("_m._t").alias("_t"), F.col("_m._o").alias("_o"), F.col("_m._ver").alias("_ver")))
+    carry_input = per_bucket.select(key, "_t", F.lit(1).alias("_side"), "_o", "_ver", F.lit(None).cast("timestamp").alias("_b")).unionByName(
         probes.select(key, F.col("_b").alias("_t"), F.lit(0).alias("_side"), F.lit(None).cast("long").alias("_o"),
                       F.lit(None).cast(ver_type).alias("_ver"), "_b")
     )

@@ -153,6 +153,11 @@ def transaction_alerts_backfill(spark: SparkSession, data_dir: str,
     from eventide.session import work_dir
 
     txn, users = _inputs(spark, data_dir)
+    # A window lies inside one UTC day, so only records of the range's days can
+    # belong to its windows: the time filter reaches the scan.
+    start = dt.datetime.combine(first_day, dt.time())
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
+    txn = txn.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
     rows = A.alerts(txn, users).withColumn("window_date", F.to_date("window_start"))
     in_range = rows.where(F.col("window_date").between(F.lit(first_day), F.lit(last_day)))
     target = table_dir or work_dir(spark, "alerts-by-day")
