@@ -7,18 +7,17 @@ increment id so a re-run replaces its own output:
 * ``ids``: ids of every record seen, to recognise replays;
 * ``stream_time``: greatest record time per kafka partition, for late drops;
 * ``users``: the users table, as versions (see ``streaming.users``);
-* ``alerts`` + ``alerts_manifest``: the alerts table, partitioned by window
-  date; the manifest names, per date, the batch that last wrote it;
+* ``windows``: per batch, min and max country of each window it touched;
+* ``candidates``: records of flagged windows, appended once each;
 * ``emitted``: update-style emissions, one folder per batch.
 
-Per batch: user changes are merged into the users table; new transactions are
-de-duplicated against the ids, optionally late-filtered with the carried
-stream time, and stored. The window dates touched by new records or by
-changed users are then recomputed with the batch alert operator over the
-stored records of those dates only (partition pruning), and written as the
-new content of those dates. Because an alert depends only on its window's
-records and its user, the table after any sequence of batches equals the
-batch job over all input.
+A window's flag only ever turns on (min and max merge across batches), and a
+record belongs to one window, so the candidates are append-only: a batch adds
+every stored record of a window it flags and the new records of windows
+flagged before. The alerts table is the candidates of users in the current
+users table, which makes it equal to the batch job over all input after any
+sequence of batches, while a batch reads only the state of the windows it
+touches.
 """
 
 from __future__ import annotations
@@ -31,12 +30,11 @@ from pyspark.sql import functions as F
 from eventide import schemas
 from eventide.config import GRACE_MICROS
 from eventide.functions.windows import window_start
-from eventide.operators.alerts import alerts as alert_rows
 from eventide.operators.alerts import with_alert_fields
 from eventide.operators.lateness import late_flags
 from eventide.operators.records import keyed_transactions
-from eventide.operators.windows import GROUP, flagged_windows
-from eventide.session import work_dir
+from eventide.operators.windows import GROUP
+from eventide.session import materialize, work_dir
 from eventide.streaming.common import (BATCH, path_exists, read_batches, read_stream, run_to_completion,
                                        unseen, write_batch)
 from eventide.streaming.users import current_users_of, run_users_table, upsert_users
@@ -57,8 +55,8 @@ class AlertState:
         self.ids = f"{root}/ids"
         self.stream_time = f"{root}/stream_time"
         self.users = f"{root}/users"
-        self.alerts = f"{root}/alerts"
-        self.manifest = f"{root}/alerts_manifest"
+        self.windows = f"{root}/windows"
+        self.candidates = f"{root}/candidates"
         self.emitted = f"{root}/emitted"
         self.done = f"{root}/done"
 
@@ -68,73 +66,87 @@ def _dates(df: DataFrame) -> list[dt.date]:
     return [r[0] for r in df.select("window_date").distinct().collect() if r[0] is not None]
 
 
-def _stored_records(spark: SparkSession, state: AlertState, upto: int, dates: list[dt.date]) -> DataFrame | None:
-    stored = read_batches(spark, state.accepted)
-    if stored is None:
-        return None
-    return stored.where((F.col(BATCH) <= upto) & F.col("window_date").isin(dates))
-
-
 def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
                 txn: DataFrame | None = None, user_changes: DataFrame | None = None,
                 drop_late: bool = False, emit: bool = False, grace_micros: int = GRACE_MICROS) -> None:
-    """Apply one batch of transactions and user changes to the alert state."""
-    dates: set[dt.date] = set()
-    new_windows = None
+    """Apply one batch of user changes and transactions to the alert state.
+
+    User changes go to the users table; since alerts are read as candidates
+    joined with the current users, a user created or deleted later changes
+    the alerts without rewriting them. New transactions are de-duplicated,
+    optionally late-filtered, stored, and summarised per window as partial
+    min/max countries. Only windows the batch touches are re-examined: a
+    window flagged by this batch adds all its stored records as candidates,
+    a window flagged earlier adds only the batch's new records.
+    """
     if user_changes is not None:
         upsert_users(spark, state.users, user_changes, batch_id)
-        changed = user_changes.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-        stored = read_batches(spark, state.accepted, before=batch_id)
-        if stored is not None:
-            dates |= set(_dates(stored.select("user_id", "window_date").join(changed, "user_id", "left_semi")))
-    users = current_users_of(spark, state.users)
-
-    if txn is not None:
-        fresh = unseen(spark, txn.select(*_TXN_COLUMNS), state.ids, batch_id)
-        if drop_late:
-            carried = read_batches(spark, state.stream_time, before=batch_id)
-            flags = late_flags(fresh, grace_micros, initial=carried.drop(BATCH) if carried is not None else None)
-            flags = flags.persist()
-            times = flags.groupBy("kafka_partition").agg(F.max("stream_time").alias("stream_time"))
-            write_batch(times, state.stream_time, batch_id)
-            kept = flags.where(~F.col("late")).select(*_TXN_COLUMNS)
-        else:
-            flags = None
-            kept = fresh
-        kept = kept.withColumn("window_date", F.to_date(window_start("ts")))
-        write_batch(kept, state.accepted, batch_id, partition_by=("window_date",))
-        write_batch(fresh.select("kafka_partition", "kafka_offset"), state.ids, batch_id)
-        if flags is not None:
-            flags.unpersist()
-        written = read_batches(spark, state.accepted).where(F.col(BATCH) == batch_id)
-        dates |= set(_dates(written.where(F.col("user_id").isNotNull())))
-        new_windows = keyed_transactions(written).select(*GROUP).distinct()
-
-    if dates:
-        records = _stored_records(spark, state, batch_id, sorted(dates))
-        rows = alert_rows(records, None, users=users.select("user_id"))
-        rows = rows.withColumn("window_date", F.to_date("window_start"))
-        write_batch(rows, state.alerts, batch_id, partition_by=("window_date",))
-        manifest = spark.createDataFrame([(d,) for d in sorted(dates)], "window_date date")
-        write_batch(manifest, state.manifest, batch_id)
-
-    if emit and new_windows is not None and dates:
-        records = keyed_transactions(_stored_records(spark, state, batch_id, sorted(dates)))
-        flagged = flagged_windows(records).join(new_windows, GROUP, "left_semi")
-        flagged = flagged.join(users.select("user_id"), "user_id", "left_semi")
-        emitted = records.join(flagged, GROUP, "inner").dropDuplicates(["kafka_partition", "kafka_offset"])
-        write_batch(with_alert_fields(emitted).select(*ALERT_COLUMNS), state.emitted, batch_id)
+    if txn is None:
+        return
+    fresh = unseen(spark, txn.select(*_TXN_COLUMNS), state.ids, batch_id)
+    flags = None
+    if drop_late:
+        carried = read_batches(spark, state.stream_time, before=batch_id)
+        flags = late_flags(fresh, grace_micros, initial=carried.drop(BATCH) if carried is not None else None)
+        flags = flags.persist()
+        times = flags.groupBy("kafka_partition").agg(F.max("stream_time").alias("stream_time"))
+        write_batch(times, state.stream_time, batch_id)
+        kept = flags.where(~F.col("late")).select(*_TXN_COLUMNS)
+    else:
+        kept = fresh
+    kept = kept.withColumn("window_date", F.to_date(window_start("ts")))
+    write_batch(kept, state.accepted, batch_id, partition_by=("window_date",))
+    write_batch(fresh.select("kafka_partition", "kafka_offset"), state.ids, batch_id)
+    if flags is not None:
+        flags.unpersist()
+
+    accepted = read_batches(spark, state.accepted)
+    new = keyed_transactions(accepted.where(F.col(BATCH) == batch_id)).withColumn(
+        "window_date", F.to_date("window_start"))
+    partial = new.groupBy(*GROUP, "window_date").agg(F.min("country").alias("lo"), F.max("country").alias("hi"))
+    write_batch(partial, state.windows, batch_id, partition_by=("window_date",))
+    dates = _dates(spark.read.parquet(state.windows).where(F.col(BATCH) == batch_id))
+    if not dates:
+        return
+
+    touched = new.select(*GROUP).distinct()
+    history = (read_batches(spark, state.windows)
+               .where(F.col("window_date").isin(dates) & (F.col(BATCH) <= batch_id))
+               .join(touched, GROUP, "left_semi"))
+    earlier = F.col(BATCH) < batch_id
+    summary = (history.groupBy(*GROUP)
+               .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+                    F.min(F.when(earlier, F.col("lo"))).alias("lo_before"),
+                    F.max(F.when(earlier, F.col("hi"))).alias("hi_before"))
+               .where(F.col("lo") != F.col("hi"))
+               .withColumn("was_flagged", F.coalesce(F.col("lo_before") != F.col("hi_before"), F.lit(False)))
+               .select(*GROUP, "was_flagged"))
+    summary = materialize(summary, "flagged-windows")
+    in_dates = accepted.where(F.col("window_date").isin(dates))
+    before = keyed_transactions(in_dates.where(F.col(BATCH) < batch_id))
+    newly = summary.where(~F.col("was_flagged")).select(*GROUP)
+    earlier_rows = before.join(newly, GROUP, "left_semi")
+    new_rows = new.join(summary.select(*GROUP), GROUP, "left_semi")
+    cols = ["kafka_partition", "kafka_offset", "user_id", "transaction_id", "window_start"]
+    candidates = (earlier_rows.select(*cols).unionByName(new_rows.select(*cols))
+                  .withColumn("window_date", F.to_date("window_start")))
+    write_batch(candidates, state.candidates, batch_id, partition_by=("window_date",))
+
+    if emit:
+        users = current_users_of(spark, state.users).select("user_id")
+        stored = keyed_transactions(in_dates.where(F.col(BATCH) <= batch_id))
+        changed = stored.join(summary.select(*GROUP), GROUP, "left_semi").join(users, "user_id", "left_semi")
+        write_batch(with_alert_fields(changed).select(*ALERT_COLUMNS), state.emitted, batch_id)
 
 
 def read_alerts(spark: SparkSession, state: AlertState) -> DataFrame:
-    """The current alerts table: for each window date, the rows of the batch that last wrote it."""
-    manifest = read_batches(spark, state.manifest)
-    if manifest is None:
+    """The current alerts table: alert candidates of users in the current users table."""
+    candidates = read_batches(spark, state.candidates)
+    if candidates is None:
         return spark.createDataFrame([], "kafka_partition int, kafka_offset bigint, user_id bigint, "
                                          "transaction_id bigint, window_start timestamp, code bigint, message string")
-    latest = manifest.groupBy("window_date").agg(F.max(BATCH).alias(BATCH))
-    table = spark.read.parquet(state.alerts)
-    return table.join(F.broadcast(latest), ["window_date", BATCH], "left_semi").select(*ALERT_COLUMNS)
+    users = current_users_of(spark, state.users).select("user_id")
+    return with_alert_fields(candidates.join(users, "user_id", "left_semi")).select(*ALERT_COLUMNS)
 
 
 # ----------------------------------------------------------------------------- streams

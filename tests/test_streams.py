@@ -67,9 +67,10 @@ def test_alert_stream_in_batches_equals_batch_with_late_drops(spark, data_root,
     want = alerts_dropping_late(tables.txn_log(spark, src), tables.user_log(spark, src))
     assert spark_rows(read_alerts(spark, state)) == spark_rows(want)
     # A restart on the same checkpoints emits nothing new.
-    before = spark.read.parquet(AlertState(root).alerts).count()
+    before = spark.read.parquet(AlertState(root).candidates).count()
     run_alert_stream(spark, staged, root, drop_late=True, max_files_per_trigger=1)
-    assert spark.read.parquet(AlertState(root).alerts).count() == before
+    assert spark.read.parquet(AlertState(root).candidates).count() == before
+    assert spark_rows(read_alerts(spark, state)) == spark_rows(want)
 
 
 def test_native_update_stream_emits_only_true_alerts(spark, data_root, scratch):
