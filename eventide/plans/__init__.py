@@ -6,10 +6,10 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
-    """DuckDB SQL stating the result of job ``name`` over views named after the tables."""
+def result_sql(name: str) -> str:
+    """DuckDB SQL stating the result of job ``name`` over views named after the tables (a test of the job)."""
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

@@ -1,4 +1,4 @@
-"""The multi-country rule on hand-built windows, including the reference's own scenarios."""
+"""The multi-country rule on hand-built windows and small end-to-end scenarios."""
 
 import pytest
 
@@ -55,8 +55,8 @@ def test_latest_user_record_wins_by_offset_not_time(spark):
     assert alerts(txn, users).count() == 0
 
 
-def test_reference_manual_scenario_yields_no_alerts(spark):
-    # The reference's manual data: the null-user transaction cannot join user 123,
+def test_manual_scenario_yields_no_alerts(spark):
+    # Made-up manual-run data: the null-user transaction cannot join user 123,
     # and user 321 pays twice from one country, so nothing is alerted.
     txn = txn_table(spark, [(12345, None, at(1), None), (54321, 123, at(1.1), "Poland"),
                             (11111, 321, at(1.2), "France"), (22222, 321, at(1.3), "France")])
@@ -64,7 +64,7 @@ def test_reference_manual_scenario_yields_no_alerts(spark):
     assert alerts(txn, users).count() == 0
 
 
-def test_reference_manual_scenario_repaired(spark):
+def test_manual_scenario_with_two_countries(spark):
     txn = txn_table(spark, [(12345, 123, at(1), "Germany"), (54321, 123, at(1.1), "Poland"),
                             (11111, 321, at(1.2), "France"), (22222, 321, at(1.3), "France")])
     users = user_table(spark, [(123, "a@example.test", at(day=-1), 0), (321, "b@example.test", at(day=-1), 1)])

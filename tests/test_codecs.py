@@ -75,7 +75,7 @@ def test_long_keys_and_utf8(spark):
 
 
 def _brute_decode(raw_rows, registry_rows, topic):
-    """Reference decoding of one topic in plain Python."""
+    """Brute-force decoding of one topic in plain Python."""
     subjects = {}
     for r in registry_rows:
         subjects.setdefault(r.schema_id, set()).add(r.subject)

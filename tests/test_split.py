@@ -53,8 +53,8 @@ def test_split_records_positions_and_null_keys(spark):
     assert got == [(0, 1, 0, None, "x"), (0, 1, 1, None, "y"), (1, 3, 0, "k", ""), (1, 3, 1, "k", "z")]
 
 
-def test_reference_splitter_scenario(spark):
-    # The reference's three keyed examples and its unkeyed file of three lines.
+def test_published_splitter_examples(spark):
+    # Three keyed example lines and an unkeyed file of three lines, made up for the test.
     lines = spark.createDataFrame(
         [("k1", "abc,def,ghi", 0, 0), ("k2", "1,2,3", 0, 1), ("k3", "Alpha,Beta,Gamma", 0, 2)]
         + [(None, f"l{i}a,l{i}b,l{i}c", 1, i) for i in range(3)],
