@@ -28,6 +28,19 @@ def read_topic(spark: SparkSession, path: str | None = None, fmt: str = "parquet
     return reader.load(path) if path is not None else reader.load()
 
 
+def from_kafka_columns(records: DataFrame) -> DataFrame:
+    """Rename Spark's Kafka source columns to the landed-table names the jobs use.
+
+    partition, offset and timestamp become kafka_partition, kafka_offset and
+    ts, so the raw-record jobs (decoding, quarantine, splitter) run on a Kafka
+    stream or batch read unchanged.
+    """
+    return (records.withColumnRenamed("partition", "kafka_partition")
+            .withColumnRenamed("offset", "kafka_offset")
+            .withColumnRenamed("timestamp", "ts")
+            .select("topic", "kafka_partition", "kafka_offset", "ts", "key", "value"))
+
+
 def string_records(records: DataFrame) -> DataFrame:
     """Binary keys and values as UTF-8 text (ill-formed bytes become U+FFFD)."""
     return records.withColumn("key", utf8_decode("key")).withColumn("value", utf8_decode("value"))

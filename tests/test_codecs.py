@@ -132,3 +132,16 @@ def test_published_alert_values_decode_back(spark, data_root):
     for r in recs:
         user, txn, code, msg, end = avro.decode_value(bytes(r.value), ALERT_RECORD)
         assert struct.unpack(">q", bytes(r.key))[0] == user and code == 12 and end == len(r.value)
+
+
+def test_kafka_source_columns_feed_the_decoders(spark, data_root):
+    from eventide.operators.topics import decoded_transactions
+    from eventide.sources.topics import from_kafka_columns
+
+    d = f"{data_root}/sf0.001"
+    raw = spark.read.parquet(f"{d}/raw_records.parquet")
+    as_kafka = raw.select("topic", "key", "value", F.col("kafka_partition").alias("partition"),
+                          F.col("kafka_offset").alias("offset"), F.col("ts").alias("timestamp"))
+    registry = spark.read.parquet(f"{d}/registry_schemas.parquet")
+    got = decoded_transactions(from_kafka_columns(as_kafka), registry).count()
+    assert got == JOBS["decode_avro_transactions"](spark, d).count() > 0
