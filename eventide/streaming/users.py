@@ -1,11 +1,12 @@
 """The users table kept current from the users changelog read as a stream.
 
-The table is stored as versions, ``<table>/v=<batch id>``: each micro-batch
-merges its records into the previous version by key (greatest offset wins;
-a tombstone is kept as a row with a null profile so an older record arriving
-later cannot bring a deleted user back) and writes the next version. A
-re-run of a batch rewrites the same version from the same inputs, and readers
-take the newest complete version.
+The table is hash-bucketed by user id and stored as versions,
+``<table>/v=<batch id>/bucket=<b>``: a micro-batch writes a new version of
+only the buckets it touches, merging its records into each bucket's previous
+version by key (greatest offset wins; a tombstone is kept as a row with a
+null profile so an older record arriving later cannot bring a deleted user
+back). Readers take, for every bucket, its newest complete version. A re-run
+of a batch rewrites the same version from the same inputs.
 """
 
 from __future__ import annotations
@@ -18,43 +19,74 @@ from eventide.session import work_dir
 from eventide.streaming.common import read_stream, run_to_completion
 
 _VERSION_WIDTH = 12
+DEFAULT_BUCKETS = 64
+_COLUMNS = ["user_id", "kafka_offset", "kafka_partition", "profile"]
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+
+
+def _bucket_versions(spark: SparkSession, table: str) -> dict[int, list[tuple[int, str]]]:
+    """bucket -> [(version, path)] of complete versions, from a listing of the table folder."""
     jvm = spark._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    out: dict[int, list[tuple[int, str]]] = {}
     if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+        return out
+    for vstatus in fs.listStatus(root):
+        vname = vstatus.getPath().getName()
+        if not (vstatus.isDirectory() and vname.startswith("v=")):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(vstatus.getPath(), "_SUCCESS")):
+            continue
+        version = int(vname[2:])
+        for bstatus in fs.listStatus(vstatus.getPath()):
+            bname = bstatus.getPath().getName()
+            if bstatus.isDirectory() and bname.startswith("bucket="):
+                out.setdefault(int(bname[7:]), []).append((version, bstatus.getPath().toString()))
+    return out
+
+
+def _current_paths(spark: SparkSession, table: str, before: int | None = None,
+                   only: set[int] | None = None) -> list[str]:
+    paths = []
+    for bucket, versions in _bucket_versions(spark, table).items():
+        if only is not None and bucket not in only:
+            continue
+        usable = [v for v in versions if before is None or v[0] < before]
+        if usable:
+            paths.append(max(usable)[1])
+    return paths
 
 
 def read_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """Newest complete version of a versioned keyed table (optionally older than ``before``)."""
-    vs = [v for v in _versions(spark, table) if before is None or v < before]
-    if not vs:
+    """Newest complete rows of every bucket (optionally from versions older than ``before``)."""
+    paths = _current_paths(spark, table, before)
+    if not paths:
         return None
-    return spark.read.parquet(f"{table}/v={vs[-1]:0{_VERSION_WIDTH}d}")
-
-
-def upsert_users(spark: SparkSession, table: str, changes: DataFrame, version: int) -> None:
-    """Merge user changelog records into the table, writing version ``version``."""
-    rows = changes.where(F.col("user_id").isNotNull()).select("user_id", "kafka_offset", "kafka_partition", "profile")
-    prev = read_version(spark, table, before=version)
-    if prev is not None:
+    return spark.read.parquet(*paths).select(*_COLUMNS)
+
+
+def upsert_users(spark: SparkSession, table: str, changes: DataFrame, version: int,
+                 buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge user changelog records into the buckets they touch, writing version ``version``."""
+    rows = changes.where(F.col("user_id").isNotNull()).select(*_COLUMNS).withColumn("bucket", _bucket(buckets))
+    touched = {r[0] for r in rows.select("bucket").distinct().collect()}
+    if not touched:
+        return
+    prev_paths = _current_paths(spark, table, before=version, only=touched)
+    if prev_paths:
+        prev = spark.read.parquet(*prev_paths).select(*_COLUMNS).withColumn("bucket", _bucket(buckets))
         rows = prev.unionByName(rows)
     merged = latest_by_key(
-        rows.withColumn("_v", F.struct("kafka_offset", "kafka_partition", "profile")),
-        "user_id", ["_v"], "_v",
+        rows.withColumn("_v", F.struct("kafka_offset", "kafka_partition", "profile")), "user_id", ["_v"], "_v",
     ).select("user_id", F.col("_v.kafka_offset").alias("kafka_offset"),
              F.col("_v.kafka_partition").alias("kafka_partition"), F.col("_v.profile").alias("profile"))
-    merged.write.mode("overwrite").parquet(f"{table}/v={version:0{_VERSION_WIDTH}d}")
+    (merged.withColumn("bucket", _bucket(buckets))
+           .write.mode("overwrite").partitionBy("bucket")
+           .parquet(f"{table}/v={version:0{_VERSION_WIDTH}d}"))
 
 
 def current_users_of(spark: SparkSession, table: str) -> DataFrame:
