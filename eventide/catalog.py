@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     "multi_country_windows": alerts.multi_country_windows,
     "transaction_alerts_backfill": alerts.transaction_alerts_backfill,
     "late_alert_losses": alerts.late_alert_losses,
+    "alerts_by_user": alerts.alerts_by_user,
     # windows and records
     "window_assignment": alerts.window_assignment,
     "user_window_lists": alerts.user_window_lists,
@@ -69,6 +70,7 @@ JOBS: dict[str, Job] = {
     "encode_avro_transactions": records.encode_avro_transactions,
     "encode_avro_users": records.encode_avro_users,
     "avro_round_trip_mismatches": records.avro_round_trip_mismatches,
+    "quarantine_summary": records.quarantine_summary,
     "load_users_json_lines": json_lines.load_users_json_lines,
     "load_transactions_json_lines": json_lines.load_transactions_json_lines,
     "json_line_rejects": json_lines.json_line_rejects,

@@ -166,3 +166,16 @@ def transaction_alerts_backfill(spark: SparkSession, data_dir: str,
     return written.where(F.col("window_date").between(F.lit(first_day), F.lit(last_day))).select(
         "window_date", "kafka_partition", "kafka_offset", "user_id", "transaction_id", "window_start",
         "code", "message")
+
+
+def alerts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alerted user: alerts, flagged windows and the first and last flagged window.
+
+    A partial aggregate over the alerts, for the team that contacts customers.
+    """
+    txn, users = _inputs(spark, data_dir)
+    rows = A.alerts(txn, users)
+    per_window = rows.groupBy("user_id", "window_start").agg(F.count(F.lit(1)).alias("n"))
+    return per_window.groupBy("user_id").agg(
+        F.sum("n").cast("long").alias("n_alerts"), F.count(F.lit(1)).alias("n_windows"),
+        F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window"))

@@ -221,3 +221,23 @@ def avro_round_trip_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
             enc = avro.encode_framed(layout, values, sid)
             reencoded = F.when(cond, enc) if reencoded is None else reencoded.when(cond, enc)
     return decoded.where(~reencoded.eqNullSafe(F.col("value"))).select("topic", "kafka_partition", "kafka_offset")
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable records per source and first reason, for monitoring the landing jobs.
+
+    Sources are the Avro topics of the raw records and the two kinds of
+    key:{json} files; counts come from the same checks as the quarantines.
+    """
+    from eventide.sources.json_lines import TRANSACTION_FIELDS, USER_FIELDS, parse_keyed_lines
+
+    raw, registry = _raw(spark, data_dir)
+    records = T.rejects(raw, registry, AVRO_TOPICS).select(F.col("topic").alias("source"), "reason")
+    lines = tables.json_lines(spark, data_dir)
+    is_users = F.col("source_file").startswith("users-")
+    users = parse_keyed_lines(lines.where(is_users), USER_FIELDS).select(
+        F.lit("users json lines").alias("source"), "reason")
+    txns = parse_keyed_lines(lines.where(~is_users), TRANSACTION_FIELDS).select(
+        F.lit("transactions json lines").alias("source"), "reason")
+    bad = records.unionByName(users).unionByName(txns).where(F.col("reason").isNotNull())
+    return bad.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_records"))

@@ -145,3 +145,12 @@ def test_kafka_source_columns_feed_the_decoders(spark, data_root):
     registry = spark.read.parquet(f"{d}/registry_schemas.parquet")
     got = decoded_transactions(from_kafka_columns(as_kafka), registry).count()
     assert got == JOBS["decode_avro_transactions"](spark, d).count() > 0
+
+
+def test_quarantine_summary_adds_up(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    summary = {(r.source, r.reason): r.n_records for r in JOBS["quarantine_summary"](spark, d).collect()}
+    records = JOBS["record_decode_rejects"](spark, d).groupBy("topic", "reason").count().collect()
+    assert all(summary[(r.topic, r.reason)] == r["count"] for r in records)
+    lines = JOBS["json_line_rejects"](spark, d).count()
+    assert sum(v for (src, _), v in summary.items() if src.endswith("json lines")) == lines
