@@ -93,6 +93,7 @@ def unseen(spark: SparkSession, batch: DataFrame, seen_path: str, batch_id: int,
     prior = read_batches(spark, seen_path, before=batch_id)
     if prior is None:
         return recs
+    # One row per kafka partition present in the batch.
     bounds = recs.groupBy(part).agg(F.min(off).alias("lo"), F.max(off).alias("hi")).collect()
     if not bounds:
         return recs

@@ -73,7 +73,7 @@ def upsert_users(spark: SparkSession, table: str, changes: DataFrame, version: i
                  buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge user changelog records into the buckets they touch, writing version ``version``."""
     rows = changes.where(F.col("user_id").isNotNull()).select(*_COLUMNS).withColumn("bucket", _bucket(buckets))
-    touched = {r[0] for r in rows.select("bucket").distinct().collect()}
+    touched = {r[0] for r in rows.select("bucket").distinct().collect()}  # at most `buckets` values
     if not touched:
         return
     prev_paths = _current_paths(spark, table, before=version, only=touched)
