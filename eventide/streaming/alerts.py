@@ -320,7 +320,8 @@ def _envelope_schema():
     ])
 
 
-def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int, handle_extra=None) -> AlertState:
+def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int, handle_extra=None,
+                   files_per_slice: int | None = None) -> AlertState:
     """Replay both topics as one time-ordered stream; users change while alerts run.
 
     User changes and transactions of a time slice arrive in the same
@@ -329,7 +330,7 @@ def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int, h
     """
     state = AlertState(root)
     topic_dir = f"{root}/_published"
-    files = max(1, spark.sparkContext.defaultParallelism)
+    files = files_per_slice or max(1, spark.sparkContext.defaultParallelism)
     if not path_exists(spark, topic_dir):
         _publish_slices(spark, data_dir, topic_dir, slices, files)
     # A micro-batch takes as many files as a slice has at most, in time order.

@@ -89,3 +89,22 @@ def test_native_update_stream_emits_only_true_alerts(spark, data_root, scratch):
     # and most batch alerts are emitted; windows are re-emitted across batches.
     assert got <= batch and len(got) >= 0.9 * len(batch)
     assert emitted.select("_batch").distinct().count() >= 2
+
+
+def test_live_users_alert_only_from_the_update_after_creation(spark, scratch):
+    from helpers import at, txn_table, user_table
+    from eventide.streaming.alerts import run_live_users
+    from eventide.streaming.common import read_batches
+
+    data = os.path.join(scratch, "tables")
+    # Made-up topics: user 1 is created between two slices of transactions.
+    txn_table(spark, [(1, 1, at(1), "A"), (2, 1, at(2), "B"), (3, 1, at(40), "A"), (4, 1, at(41), "C")]) \
+        .write.parquet(f"{data}/txn_log.parquet")
+    user_table(spark, [(1, "one@example.test", at(30), 0)]).write.parquet(f"{data}/user_log.parquet")
+    state = run_live_users(spark, data, os.path.join(scratch, "out"), slices=2, files_per_slice=1)
+    emitted = read_batches(spark, state.emitted)
+    by_batch = {}
+    for r in emitted.collect():
+        by_batch.setdefault(r["_batch"], set()).add(r.transaction_id)
+    assert list(by_batch.values()) == [{3, 4}]          # window 1 was flagged before the user existed
+    assert sorted(r.transaction_id for r in read_alerts(spark, state).collect()) == [1, 2, 3, 4]
