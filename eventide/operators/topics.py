@@ -59,12 +59,23 @@ def subject_schema_id(registry, subject: str) -> tuple[int, tuple]:
 
 
 def with_header(raw: DataFrame, registry) -> DataFrame:
-    """Add schema_id, the first byte and the subjects registered for the id."""
-    subjects = _registry(registry).frame.groupBy("schema_id").agg(F.collect_set("subject").alias("_subjects"))
+    """Add schema_id, the first byte and the subjects registered for the id.
+
+    The registry rows are already on the driver, so the id -> subjects lookup
+    is a literal map in the expression: no join, and its size is the
+    registry's.
+    """
+    by_id: dict[int, set[str]] = {}
+    for r in _registry(registry).rows:
+        by_id.setdefault(r["schema_id"], set()).add(r["subject"])
     framed = raw.withColumn("schema_id", avro.header_schema_id("value")).withColumn(
         "_magic", avro.header_magic("value"))
-    # The registry is a few rows per schema version: a bounded broadcast.
-    return framed.join(F.broadcast(subjects), "schema_id", "left")
+    if not by_id:
+        return framed.withColumn("_subjects", F.lit(None).cast("array<string>"))
+    mapping = F.create_map(*[c for sid, subjects in sorted(by_id.items())
+                             for c in (F.lit(sid), F.array(*[F.lit(x) for x in sorted(subjects)]))])
+    return framed.withColumn("_subjects", F.when(F.col("schema_id").isNotNull(),
+                                                 F.try_element_at(mapping, F.col("schema_id"))))
 
 
 def value_reason(topic: Column | None = None) -> Column:

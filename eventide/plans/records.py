@@ -70,16 +70,10 @@ def publish_token_records(spark: SparkSession, data_dir: str, out_dir: str | Non
 def record_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per topic and schema id, and whether the id is registered for the topic."""
     raw, registry = _raw(spark, data_dir)
-    counts = (raw.where(F.col("topic").isin(*AVRO_TOPICS))
-              .groupBy("topic", avro.header_schema_id("value").alias("schema_id"))
-              .agg(F.count(F.lit(1)).alias("n_records")))
-    registered = registry.frame.select("schema_id", "subject").distinct()
-    joined = counts.alias("c").join(
-        F.broadcast(registered).alias("r"),
-        (F.col("c.schema_id") == F.col("r.schema_id"))
-        & (F.col("r.subject") == F.concat(F.col("c.topic"), F.lit("-value"))), "left")
-    return joined.select("c.topic", "c.schema_id", "c.n_records",
-                         F.col("r.subject").isNotNull().alias("registered"))
+    framed = T.with_header(raw.where(F.col("topic").isin(*AVRO_TOPICS)), registry)
+    registered = F.coalesce(F.array_contains("_subjects", F.concat(F.col("topic"), F.lit("-value"))), F.lit(False))
+    return (framed.groupBy("topic", "schema_id")
+            .agg(F.count(F.lit(1)).alias("n_records"), F.max(registered).alias("registered")))
 
 
 def decode_avro_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
