@@ -32,13 +32,13 @@ def window_lists(keyed: DataFrame) -> DataFrame:
     """One row per (user, window): its records once each, in (ts, partition, offset) order.
 
     ``items`` is an array of struct(transaction_id, country), repeats of an id
-    kept and null countries kept as elements.
+    kept and null countries kept as elements. Copies of a record are equal
+    structs, so ``array_distinct`` drops them inside the one grouping.
     """
-    once = records_once(keyed, cluster=GROUP)
-    ordered = F.sort_array(F.collect_list(F.struct(
-        "ts", "kafka_partition", "kafka_offset", "transaction_id", "country")))
+    ordered = F.sort_array(F.array_distinct(F.collect_list(F.struct(
+        "ts", "kafka_partition", "kafka_offset", "transaction_id", "country"))))
     return (
-        once.groupBy(*GROUP)
+        keyed.groupBy(*GROUP)
         .agg(ordered.alias("_items"))
         .select(
             *GROUP,
@@ -58,11 +58,15 @@ def countries_of_lists(lists: DataFrame) -> DataFrame:
 
 
 def multi_country(keyed: DataFrame) -> DataFrame:
-    """Flagged windows with their record count and sorted distinct countries."""
-    once = records_once(keyed, cluster=GROUP)
+    """Flagged windows with their record count and sorted distinct countries.
+
+    One grouping: records are counted by their distinct ids, so copies count
+    once without a separate de-duplication step.
+    """
+    ids = F.array_distinct(F.collect_list(F.struct("kafka_partition", "kafka_offset")))
     return (
-        once.groupBy(*GROUP)
-        .agg(F.count(F.lit(1)).alias("n_records"), F.array_sort(F.collect_set("country")).alias("countries"))
+        keyed.groupBy(*GROUP)
+        .agg(F.size(ids).cast("long").alias("n_records"), F.array_sort(F.collect_set("country")).alias("countries"))
         .where(F.size("countries") >= 2)
         .select(*GROUP, shift("window_start", WINDOW_MICROS).alias("window_end"), "n_records", "countries")
     )
