@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from eventide.config import WINDOW_MICROS
 from eventide.functions.windows import shift
-from eventide.operators.records import records_once
 
 GROUP = ["user_id", "window_start"]
 
@@ -72,22 +71,26 @@ def multi_country(keyed: DataFrame) -> DataFrame:
     )
 
 
+def _window_sizes(keyed: DataFrame, name: str) -> DataFrame:
+    """Records per (user, window), each record once: distinct ids counted in one grouping."""
+    ids = F.array_distinct(F.collect_list(F.struct("kafka_partition", "kafka_offset")))
+    return keyed.groupBy(*GROUP).agg(F.size(ids).cast("long").alias(name))
+
+
 def per_user_counts(keyed: DataFrame) -> DataFrame:
     """Records (once each) and distinct windows per non-null user.
 
     Counting per (user, window) first spreads a hot user over its windows;
     the per-user step then adds up one small row per window.
     """
-    ids = keyed.select(*GROUP, "kafka_partition", "kafka_offset")
-    per_window = records_once(ids, cluster=GROUP).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"))
+    per_window = _window_sizes(keyed, "n")
     return per_window.groupBy("user_id").agg(
         F.sum("n").cast("long").alias("n_records"), F.count(F.lit(1)).alias("n_windows"))
 
 
 def group_size_quantiles(keyed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact group count and maximum, approximate p50/p90/p99 of records per (user, window)."""
-    ids = keyed.select(*GROUP, "kafka_partition", "kafka_offset")
-    sizes = records_once(ids, cluster=GROUP).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("size"))
+    sizes = _window_sizes(keyed, "size")
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return sizes.agg(
         F.count(F.lit(1)).alias("n_groups"),
