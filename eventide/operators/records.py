@@ -30,7 +30,7 @@ def records_once(df: DataFrame, cluster: Sequence[str] | None = None) -> DataFra
     return df.dropDuplicates(RECORD_ID)
 
 
-def keyed_transactions(txn: DataFrame, with_null_users: bool = False) -> DataFrame:
+def keyed_transactions(txn: DataFrame, with_null_users: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Transactions re-keyed by user, with their 15-minute window.
 
     Records with a null user key form no group and are dropped, unless
@@ -45,4 +45,5 @@ def keyed_transactions(txn: DataFrame, with_null_users: bool = False) -> DataFra
         "country",
         "ts",
         window_start("ts").alias("window_start"),
+        *extra,
     )

@@ -11,7 +11,9 @@ from eventide.config import GRACE_MICROS
 from eventide.operators import alerts as A
 from eventide.operators import windows as W
 from eventide.operators.lateness import late_flags
-from eventide.operators.records import RECORD_ID, keyed_transactions, records_once
+from eventide.operators.records import keyed_transactions, records_once
+from eventide.operators.tables import current_users
+from eventide.session import join_small
 from eventide.sources import tables
 from eventide.functions.windows import shift
 
@@ -109,23 +111,35 @@ def late_transactions(spark: SparkSession, data_dir: str, grace_micros: int = GR
         "kafka_partition", "kafka_offset", "transaction_id", "user_id", "ts", "window_end", "stream_time")
 
 
-def alerts_dropping_late(txn: DataFrame, user_log: DataFrame, grace_micros: int = GRACE_MICROS) -> DataFrame:
+def alerts_dropping_late(txn: DataFrame, user_log: DataFrame, grace_micros: int = GRACE_MICROS,
+                         flags: DataFrame | None = None) -> DataFrame:
     """Final alerts when late records are dropped before grouping, as a stream does."""
-    flags = late_flags(txn, grace_micros)
+    flags = flags if flags is not None else late_flags(txn, grace_micros)
     kept = flags.where(~F.col("late")).drop("late", "window_end", "stream_time")
     return A.alerts(kept, user_log)
 
 
 def late_alert_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts of the batch job that a stream dropping late records never raises."""
+    """Alerts of the batch job that a stream dropping late records never raises.
+
+    One pass: each window gets two flags in one aggregation, over all its
+    records and over its records that are not late. An alerted record is lost
+    when it is late itself or its window is flagged only with a late record.
+    """
+    from eventide.operators.windows import GROUP
+
     txn, users = _inputs(spark, data_dir)
-    batch = A.alerts(txn, users)
-    streamed = alerts_dropping_late(txn, users).select(*RECORD_ID)
-    lost = batch.join(streamed, RECORD_ID, "left_anti")
-    flags = late_flags(txn.select("kafka_partition", "kafka_offset", "ts")).select(*RECORD_ID, "late")
-    return lost.join(flags, RECORD_ID, "left").select(
-        "kafka_partition", "kafka_offset", "user_id", "transaction_id", "window_start",
-        F.coalesce(F.col("late"), F.lit(False)).alias("late"))
+    keyed = keyed_transactions(late_flags(txn), extra=("late",))
+    on_time = F.when(~F.col("late"), F.col("country"))
+    windows = (keyed.groupBy(*GROUP)
+               .agg(F.min("country").alias("_lo"), F.max("country").alias("_hi"),
+                    F.min(on_time).alias("_klo"), F.max(on_time).alias("_khi"))
+               .where(F.col("_lo") != F.col("_hi"))
+               .select(*GROUP, F.coalesce(F.col("_klo") != F.col("_khi"), F.lit(False)).alias("_kept"))
+               .join(current_users(users).select("user_id"), "user_id", "left_semi"))
+    rows = join_small(keyed, windows, GROUP, "inner")
+    return rows.where(F.col("late") | ~F.col("_kept")).select(
+        "kafka_partition", "kafka_offset", "user_id", "transaction_id", "window_start", "late")
 
 
 def capture_first_slice(spark: SparkSession, data_dir: str, slice_micros: int = 24 * 3600 * 1_000_000) -> DataFrame:
