@@ -78,3 +78,14 @@ def test_update_emissions_reemit_prefixes(spark):
     txn = txn_table(spark, [(1, 1, at(1), "A"), (2, 1, at(2), "B"), (3, 1, at(3), None)])
     rows = sorted((r.trigger_offset, r.transaction_id) for r in update_emissions(txn, user_table(spark, KNOWN)).collect())
     assert rows == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)]
+
+
+def test_distinct_update_emissions_equal_final_alerts(spark, data_root):
+    from eventide.catalog import JOBS
+
+    d = f"{data_root}/sf0.01"
+    emitted = {(r.kafka_partition, r.kafka_offset) for r in
+               JOBS["alert_update_emissions"](spark, d).select("kafka_partition", "kafka_offset").distinct().collect()}
+    final = {(r.kafka_partition, r.kafka_offset) for r in
+             JOBS["transaction_alerts"](spark, d).select("kafka_partition", "kafka_offset").collect()}
+    assert emitted == final
