@@ -74,7 +74,7 @@ def parse_keyed_lines(lines: DataFrame, fields, line: str = "line") -> DataFrame
     # makes any trailing text a syntax error or a second array element.
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("_rest"), F.lit("]")))
     # JSON allows spaces, tabs and line breaks around a value.
-    trimmed = F.regexp_replace(F.col("_rest"), "^[ \t\n\r]+|[ \t\n\r]+\z", "")
+    trimmed = F.regexp_replace(F.col("_rest"), r"^[ \t\n\r]+|[ \t\n\r]+\z", "")
     one_object = (
         v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<")
         & trimmed.startswith("{") & trimmed.endswith("}")
