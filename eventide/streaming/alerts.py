@@ -35,8 +35,8 @@ from eventide.operators.lateness import late_flags
 from eventide.operators.records import keyed_transactions
 from eventide.operators.windows import GROUP
 from eventide.session import materialize, work_dir
-from eventide.streaming.common import (BATCH, path_exists, read_batches, read_stream, run_to_completion,
-                                       unseen, write_batch)
+from eventide.streaming.common import (BATCH, path_exists, read_batches, read_partitions, read_stream,
+                                       run_to_completion, unseen, write_batch)
 from eventide.streaming.users import current_users_of, run_users_table, upsert_users
 
 # Transaction batches of the two-phase run are numbered after every users batch.
@@ -94,25 +94,30 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
         kept = flags.where(~F.col("late")).select(*_TXN_COLUMNS)
     else:
         kept = fresh
-    kept = kept.withColumn("window_date", F.to_date(window_start("ts")))
-    write_batch(kept, state.accepted, batch_id, partition_by=("window_date",))
-    write_batch(fresh.select("kafka_partition", "kafka_offset"), state.ids, batch_id)
-    if flags is not None:
-        flags.unpersist()
-
-    accepted = read_batches(spark, state.accepted)
-    new = keyed_transactions(accepted.where(F.col(BATCH) == batch_id)).withColumn(
-        "window_date", F.to_date("window_start"))
-    partial = new.groupBy(*GROUP, "window_date").agg(F.min("country").alias("lo"), F.max("country").alias("hi"))
-    write_batch(partial, state.windows, batch_id, partition_by=("window_date",))
-    dates = _dates(spark.read.parquet(state.windows).where(F.col(BATCH) == batch_id))
-    if not dates:
-        return
-
-    touched = new.select(*GROUP).distinct()
-    history = (read_batches(spark, state.windows)
-               .where(F.col("window_date").isin(dates) & (F.col(BATCH) <= batch_id))
-               .join(touched, GROUP, "left_semi"))
+    kept = kept.withColumn("window_date", F.to_date(window_start("ts"))).persist()
+    try:
+        write_batch(kept, state.accepted, batch_id, partition_by=("window_date",))
+        write_batch(fresh.select("kafka_partition", "kafka_offset"), state.ids, batch_id)
+        new = keyed_transactions(kept).withColumn("window_date", F.to_date("window_start"))
+        partial = materialize(
+            new.groupBy(*GROUP, "window_date").agg(F.min("country").alias("lo"), F.max("country").alias("hi")),
+            "window-partials")
+        write_batch(partial, state.windows, batch_id, partition_by=("window_date",))
+        dates = _dates(partial)
+        if dates:
+            _update_candidates(spark, state, batch_id, new, partial, dates, emit)
+    finally:
+        kept.unpersist()
+        if flags is not None:
+            flags.unpersist()
+
+
+def _update_candidates(spark: SparkSession, state: AlertState, batch_id: int, new: DataFrame,
+                       partial: DataFrame, dates: list[dt.date], emit: bool) -> None:
+    """Re-examine the windows the batch touched and append their new alert candidates."""
+    history = (read_partitions(spark, state.windows, "window_date", dates)
+               .where(F.col(BATCH) <= batch_id)
+               .join(partial.select(*GROUP), GROUP, "left_semi"))
     earlier = F.col(BATCH) < batch_id
     summary = (history.groupBy(*GROUP)
                .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
@@ -122,7 +127,7 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
                .withColumn("was_flagged", F.coalesce(F.col("lo_before") != F.col("hi_before"), F.lit(False)))
                .select(*GROUP, "was_flagged"))
     summary = materialize(summary, "flagged-windows")
-    in_dates = accepted.where(F.col("window_date").isin(dates))
+    in_dates = read_partitions(spark, state.accepted, "window_date", dates).where(F.col(BATCH) <= batch_id)
     before = keyed_transactions(in_dates.where(F.col(BATCH) < batch_id))
     newly = summary.where(~F.col("was_flagged")).select(*GROUP)
     earlier_rows = before.join(newly, GROUP, "left_semi")
@@ -134,7 +139,7 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
 
     if emit:
         users = current_users_of(spark, state.users).select("user_id")
-        stored = keyed_transactions(in_dates.where(F.col(BATCH) <= batch_id))
+        stored = keyed_transactions(in_dates)
         changed = stored.join(summary.select(*GROUP), GROUP, "left_semi").join(users, "user_id", "left_semi")
         write_batch(with_alert_fields(changed).select(*ALERT_COLUMNS), state.emitted, batch_id)
 

@@ -61,6 +61,18 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None, sche
     return df
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values) -> DataFrame | None:
+    """Only the ``column=value`` folders of a partitioned folder, so listing stays per value.
+
+    A plain read would list every partition of the history before pruning.
+    """
+    paths = [f"{path}/{column}={v}" for v in values]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return None
+    return spark.read.option("basePath", path).parquet(*paths)
+
+
 def run_to_completion(stream: DataFrame, name: str, checkpoint: str,
                       handler: Callable[[DataFrame, int], None], timeout_s: int = 3600) -> None:
     """Process everything available now in micro-batches, then stop.
