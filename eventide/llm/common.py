@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +60,35 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 def _follow(pointers: DataFrame, onward: DataFrame) -> DataFrame:
     step = onward.select(F.col("id").alias("to"), F.col("to").alias("next"))
     return pointers.join(step, "to", "left").select("id", F.coalesce("next", "to").alias("to"))
+
+
+def complete_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of rows with equal integer ``keys``, from batches that are sorted by them."""
+    held: list[pd.DataFrame] = []
+    last = None
+    for batch in batches:
+        values = batch[keys].to_numpy()
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
+            if start == stop:
+                continue
+            if held and (values[start] != last).any():
+                yield pd.concat(held) if len(held) > 1 else held[0]
+                held = []
+            held.append(batch.iloc[start:stop])
+            last = values[start]
+    if held:
+        yield pd.concat(held) if len(held) > 1 else held[0]
+
+
+def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes 0..size-1 and edges a-b, the least node of each node's component."""
+    least = np.arange(size)
+    while True:
+        new = least.copy()
+        np.minimum.at(new, a, least[b])
+        np.minimum.at(new, b, least[a])
+        new = new[new]
+        if (new == least).all():
+            return least
+        least = new
