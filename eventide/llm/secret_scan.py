@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.common import join_measured
 from eventide.session import materialize, work_dir
 
 
@@ -153,7 +154,8 @@ def redacted(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFr
 
 
 def _redact(documents: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
-    joined = documents.join(found.select(F.col("blob").alias("__blob"), F.col("findings").alias("__found")), "__blob", "left")
+    found = found.select(F.col("blob").alias("__blob"), F.col("findings").alias("__found"))
+    joined = join_measured(documents, found, "__blob", 80 + 48 * F.size("__found"))
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
 
     def cut(done: Column, x: Column) -> Column:
