@@ -25,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.llm.common import ship_package
+
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Encoded matches kept per Python worker; the table is emptied when it is full.
-CACHED_MATCHES = 1_000_000
+CACHED_MATCHES = 400_000
 # Stands for a pair that is no token; every real rank is lower.
 NO_RANK = 1 << 40
 
@@ -119,6 +121,7 @@ def _encoder(content: bytes) -> Encoder:
 
 def _shared_ranks(spark: SparkSession, path: str):
     """The rank file's bytes (under 1 MB) for every executor, which may lack the file."""
+    ship_package(spark)
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())
 

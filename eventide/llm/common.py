@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import materialize
@@ -16,6 +19,27 @@ from eventide.session import materialize
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1_000
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per application; they may not have it installed.
+
+    Texts can be long, so their Python workers also get at most BATCH_ROWS of them at a time.
+    """
+    context = spark.sparkContext
+    if int(spark.conf.get(ARROW_ROWS)) > BATCH_ROWS:
+        spark.conf.set(ARROW_ROWS, BATCH_ROWS)
+    if context.applicationId not in _shipped:
+        root = Path(__file__).parents[2]
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='package-')}/eventide", "zip", root, "eventide")
+        context.addPyFile(archive)
+        _shipped.add(context.applicationId)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row, however often it is used."""
     return F.transform(F.array(value), use)[0]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.common import complete_groups, components, join_measured, local_components
+from eventide.llm.common import complete_groups, components, join_measured, local_components, ship_package
 from eventide.session import materialize
 
 LEAST_COSINE = 0.9
@@ -98,6 +98,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(key, n_links, component_id, kept) of every vector."""
+    ship_package(vectors.sparkSession)
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
     digests = materialize(rows.select("id", _digest("vector").alias("digest")), "vector-digests")
     classes = digests.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.common import join_measured
+from eventide.llm.common import join_measured, ship_package
 from eventide.session import materialize
 
 # An element is part of the template if it is on this share of its host's
@@ -183,6 +183,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 def extract(pages: DataFrame, html: str = "html", url: str = "url", out: str = "text") -> DataFrame:
     """``pages`` with the main text in place of the html."""
+    ship_package(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     templates = host_templates(pages.select(host.alias("host"), F.col(html).alias("html")))
 

@@ -35,7 +35,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import complete_groups, components, join_measured
+from eventide.llm.common import complete_groups, components, join_measured, ship_package
 from eventide.session import materialize
 
 SHINGLE_WORDS = 5
@@ -56,7 +56,7 @@ class WordHashes(dict):
     """64-bit hashes of words, computed when first asked for."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -242,6 +242,7 @@ def _with_payload(placed: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id, kept) of every document; a class is named by its least doc_id."""
+    ship_package(documents.sparkSession)
     signed = materialize(documents.select("doc_id", "text").mapInPandas(_sign, SIGNED), "signatures")
     classes = signed.where("text_key is not null").groupBy("text_key").agg(F.min("doc_id").alias("id"))
     classes = materialize(classes, "equal-texts")

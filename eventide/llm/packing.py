@@ -26,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from eventide.llm.common import ship_package
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -36,7 +38,7 @@ UNEVEN_SHARE = 0.005
 # window leave about 1 % of padding, uncut rests three times as much.
 CUTS = 4
 # Token ids of words kept per Python worker; the table is emptied when it is full.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 150_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -160,6 +162,7 @@ def pack(documents: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE_TO
     Sequence ids are unique over all tasks. Repeated documents are packed as
     often as they occur.
     """
+    ship_package(documents.sparkSession)
     with open(vocabulary_path, encoding="utf-8") as file:
         shared = documents.sparkSession.sparkContext.broadcast(file.read())  # under 2 MB
 

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.common import complete_groups, join_measured
+from eventide.llm.common import complete_groups, ship_package
 from eventide.session import materialize
 
 WINDOW = 200
@@ -46,7 +46,7 @@ PLACES = WINDOW - ANCHOR + 1
 WIDTHS = (25, 5, 1)
 # Texts that one group may have in the index, and bytes that are indexed at a time.
 GROUP_TEXTS = 1_000
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 19
 # Windows of a text that are handled at a time.
 CHUNK = 1 << 22
 
@@ -98,11 +98,12 @@ def anchored_segments(content: bytes) -> Iterator[tuple[int, int, int, int, int]
 def _segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [x.split()[0] for x in SEGMENTS.split(", ")]
     for batch in batches:
-        rows = []
-        for key, text in zip(batch["text_key"], batch["text"]):
-            found = list(anchored_segments(text.encode("utf-8")))
-            rows.append((key, *(zip(*found) if found else [()] * 5)))
-        yield pd.DataFrame(rows, columns=names)
+        for start in range(0, len(batch), 500):
+            part, rows = batch.iloc[start : start + 500], []
+            for key, text in zip(part["text_key"], part["text"]):
+                found = np.array(list(anchored_segments(text.encode("utf-8"))), dtype=np.int64)
+                rows.append((key, *found.T))
+            yield pd.DataFrame(rows, columns=names)
 
 
 class RunIndex:
@@ -122,12 +123,15 @@ class RunIndex:
 
     def _sorted_suffixes(self) -> np.ndarray:
         """Suffix order by doubling; end symbols make all suffixes differ within one text's length."""
-        rank, step = self.symbols, 1
-        size = len(rank)
+        size = len(self.symbols)
+        bits = int(self.symbols.max() + 1).bit_length()
+        rank, step = np.zeros(size, dtype=np.int64), max(1, 62 // bits)
+        for k in range(min(step, size)):  # as many symbols as a number holds make the first rank
+            rank[: size - k] += (self.symbols[k:] + 1) << (bits * (step - 1 - k))
+        rank = np.unique(rank, return_inverse=True)[1]
         while True:
-            ahead = np.zeros(size, dtype=np.int64)
-            ahead[:-step] = rank[step:] + 1
-            key = rank * (max(int(rank.max()), size) + 2) + ahead
+            key = rank * (size + 1)
+            key[:-step] += rank[step:] + 1
             order = np.argsort(key)
             key = key[order]
             rank = np.empty(size, dtype=np.int64)
@@ -241,6 +245,7 @@ def _differing_segments(segments: DataFrame) -> DataFrame:
 
 def with_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``repeats``: the sorted (start, stop) byte ranges to remove, which may overlap; null if none."""
+    ship_package(documents.sparkSession)
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     text_key = F.unhex(F.md5(content.cast("binary")))
     rows = documents.select(text_key.alias("text_key"), content.alias("text")).where(F.octet_length("text") >= WINDOW)
@@ -253,7 +258,7 @@ def with_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
         "text_key", "copies", "anchor", "digest", "start", "place", "windows"
     )
     shared = segments.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
-    segments = materialize(join_measured(segments, materialize(shared, "anchors"), "anchor", F.lit(16), "inner"), "shared-segments")
+    segments = materialize(segments.join(materialize(shared, "anchors"), "anchor"), "shared-segments")
     where = F.struct("text_key", "start", "place", "windows")
     kinds = segments.groupBy("anchor", "digest").agg(F.sum("copies").alias("n"), F.min(where).alias("at"))
     kinds = materialize(kinds, "segment-kinds")
@@ -266,7 +271,7 @@ def with_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     wanted = kinds.join(materialize(differing.select("anchor"), "differing"), "anchor").groupBy("at.text_key").agg(
         F.collect_list(F.struct("anchor", (F.col("n") == 1).alias("single"), "at.start", "at.place", "at.windows")).alias("wanted")
     )
-    wanted = join_measured(rows, materialize(wanted, "wanted"), "text_key", 40 * F.size("wanted") + 32, "inner")
+    wanted = rows.join(materialize(wanted, "wanted"), "text_key")
     wanted = wanted.withColumn("bytes", F.col("text").cast("binary"))
     taken = F.transform("wanted", lambda x: x.withField("content", _bytes("bytes", x["start"], x["windows"] + WINDOW - 1)))
     texts = wanted.select("text_key", F.inline(taken)).dropDuplicates(["text_key", "start"])
@@ -278,7 +283,7 @@ def with_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("repeats")
     )
     ranges = materialize(ranges.withColumnRenamed("text_key", "__text_key"), "repeats")
-    joined = join_measured(documents.withColumn("__text_key", text_key), ranges, "__text_key", 16 * F.size("repeats") + 32)
+    joined = documents.withColumn("__text_key", text_key).join(ranges, "__text_key", "left")
     return joined.select(*[F.col(f"`{name}`") for name in documents.columns], "repeats")
 
 

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.common import ship_package
+
 # Labelled documents that the model is fitted on; with fewer, all of them.
 TRAINING_DOCUMENTS = 6_000
 TOXIC_SCORE = 0.7
@@ -56,7 +58,7 @@ class SentenceModel:
         """Summed weight of a word's features; remembered, up to a bounded number of words."""
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > 500_000:
+            if len(self.known) > 200_000:
                 self.known.clear()
             found = sum(self.weights.get(x, 0.0) for x in word_features(word.lower()))
             self.known[word] = found
@@ -158,6 +160,7 @@ def train(documents: DataFrame, labels: DataFrame) -> SentenceModel:
 
 def with_toxicity(documents: DataFrame, model: SentenceModel, out: str = "toxicity") -> DataFrame:
     """``documents`` with a struct of the score and the offending sentences' places."""
+    ship_package(documents.sparkSession)
     weights, bias = model.weights, model.bias
 
     @F.pandas_udf(RESULT)
