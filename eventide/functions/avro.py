@@ -21,12 +21,15 @@ from __future__ import annotations
 
 import json
 import struct as _struct
+from collections.abc import Sequence
 
 import pandas as pd
-from collections.abc import Sequence
+import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import _parse_datatype_string
 
 Layout = Sequence[tuple[str, str]]
 HEADER_BYTES = 5
@@ -229,6 +232,7 @@ def decoder(layouts: Sequence[Layout], start: int = HEADER_BYTES):
                 names.append(name)
     position = {lay: [names.index(n) for n, _ in lay] for lay in layouts}
     ddl = ", ".join(f"`{n}` {_SPARK_TYPES[kinds[n]]}" for n in names)
+    arrow_types = {k: to_arrow_type(_parse_datatype_string(_SPARK_TYPES[k])) for k in set(kinds.values())}
     _ship_by_value()
 
     @F.pandas_udf(f"{ddl}, `_avro_end` int")
@@ -244,12 +248,12 @@ def decoder(layouts: Sequence[Layout], start: int = HEADER_BYTES):
                     row[i] = f
                 row[width] = end
             rows.append(row)
-        out = pd.DataFrame.from_records(rows, columns=names + ["_avro_end"])
-        for n in names:
-            if kinds[n] in ("long", "int"):
-                out[n] = out[n].astype("Int64")
-        out["_avro_end"] = out["_avro_end"].astype("Int64")
-        return out
+        # Each column has its own Arrow type: longs never pass through floats, NaN is not null.
+        columns = list(zip(*rows)) or [()] * (width + 1)
+        kinds_in_order = [arrow_types[kinds[n]] for n in names] + [pa.int32()]
+        return pd.DataFrame({
+            n: pd.Series(pd.arrays.ArrowExtensionArray(pa.array(c, kind)))
+            for n, c, kind in zip([*names, "_avro_end"], columns, kinds_in_order)})
 
     # Marked non-deterministic only so that the optimizer neither pushes filters
     # on decoded fields below it nor copies the call into them: each value is

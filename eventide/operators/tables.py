@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ def current_users(user_log: DataFrame) -> DataFrame:
 
 def users_snapshot(user_log: DataFrame, at) -> DataFrame:
     """The users table as it stood at record time ``at`` (latest by (ts, offset))."""
+    if isinstance(at, dt.datetime) and at.tzinfo is None:
+        at = at.replace(tzinfo=dt.timezone.utc)  # not the zone of the machine that plans the job
     at_col = at if isinstance(at, Column) else F.lit(at).cast("timestamp")
     latest = latest_by_key(
         user_log.where(F.col("ts") <= at_col), "user_id", ["ts", "kafka_offset"], "profile"

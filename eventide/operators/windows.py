@@ -32,13 +32,15 @@ def window_lists(keyed: DataFrame) -> DataFrame:
 
     ``items`` is an array of struct(transaction_id, country), repeats of an id
     kept and null countries kept as elements. Copies of a record are equal
-    structs, so ``array_distinct`` drops them inside the one grouping.
+    structs, neighbours once the list is sorted, and dropped there.
     """
-    ordered = F.sort_array(F.array_distinct(F.collect_list(F.struct(
-        "ts", "kafka_partition", "kafka_offset", "transaction_id", "country"))))
+    ordered = F.sort_array(F.collect_list(F.struct(
+        "ts", "kafka_partition", "kafka_offset", "transaction_id", "country")))
+    new = F.filter("_items", lambda x, i: (i == 0) | ~x.eqNullSafe(F.get("_items", i - 1)))
     return (
         keyed.groupBy(*GROUP)
         .agg(ordered.alias("_items"))
+        .withColumn("_items", new)
         .select(
             *GROUP,
             shift("window_start", WINDOW_MICROS).alias("window_end"),
@@ -62,10 +64,9 @@ def multi_country(keyed: DataFrame) -> DataFrame:
     One grouping: records are counted by their distinct ids, so copies count
     once without a separate de-duplication step.
     """
-    ids = F.array_distinct(F.collect_list(F.struct("kafka_partition", "kafka_offset")))
     return (
         keyed.groupBy(*GROUP)
-        .agg(F.size(ids).cast("long").alias("n_records"), F.array_sort(F.collect_set("country")).alias("countries"))
+        .agg(F.count_distinct("kafka_partition", "kafka_offset").alias("n_records"), F.array_sort(F.collect_set("country")).alias("countries"))
         .where(F.size("countries") >= 2)
         .select(*GROUP, shift("window_start", WINDOW_MICROS).alias("window_end"), "n_records", "countries")
     )
@@ -73,8 +74,7 @@ def multi_country(keyed: DataFrame) -> DataFrame:
 
 def _window_sizes(keyed: DataFrame, name: str) -> DataFrame:
     """Records per (user, window), each record once: distinct ids counted in one grouping."""
-    ids = F.array_distinct(F.collect_list(F.struct("kafka_partition", "kafka_offset")))
-    return keyed.groupBy(*GROUP).agg(F.size(ids).cast("long").alias(name))
+    return keyed.groupBy(*GROUP).agg(F.count_distinct("kafka_partition", "kafka_offset").alias(name))
 
 
 def per_user_counts(keyed: DataFrame) -> DataFrame:

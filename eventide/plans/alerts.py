@@ -169,15 +169,19 @@ def transaction_alerts_backfill(spark: SparkSession, data_dir: str,
     txn, users = _inputs(spark, data_dir)
     # A window lies inside one UTC day, so only records of the range's days can
     # belong to its windows: the time filter reaches the scan.
-    start = dt.datetime.combine(first_day, dt.time())
-    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time())
+    start = dt.datetime.combine(first_day, dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
     txn = txn.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
     rows = A.alerts(txn, users).withColumn("window_date", F.to_date("window_start"))
     in_range = rows.where(F.col("window_date").between(F.lit(first_day), F.lit(last_day)))
     target = table_dir or work_dir(spark, "alerts-by-day")
-    overwrite_partitions(in_range, target, ["window_date"])
+    # One empty row a day, so that days without alerts are replaced as well.
+    days = spark.range((last_day - first_day).days + 1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("window_date"))
+    overwrite_partitions(in_range.unionByName(days, allowMissingColumns=True), target, ["window_date"])
     written = spark.read.parquet(target)
-    return written.where(F.col("window_date").between(F.lit(first_day), F.lit(last_day))).select(
+    in_range = F.col("window_date").between(F.lit(first_day), F.lit(last_day))
+    return written.where(in_range & F.col("kafka_offset").isNotNull()).select(
         "window_date", "kafka_partition", "kafka_offset", "user_id", "transaction_id", "window_start",
         "code", "message")
 

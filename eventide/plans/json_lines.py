@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.alerts import alerts
@@ -87,23 +89,44 @@ def export_alerts_json_lines(spark: SparkSession, data_dir: str, out_dir: str |
 def semi_manual_alert_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The manual route: load users and transactions from key:{json} files, publish, alert, export lines.
 
-    Published records take the run's publish time as record time, as a
-    console producer stamps them, so all of a run's transactions share a
-    window. Each file is a partition and its line number the offset.
+    Users of all files are published first, in order of file name and line, so
+    that a user's last line wins. All transactions take the run's publish time as
+    record time and thus share a window. A record's offset is its file's number
+    and its line, so no two records have the same.
     """
     work = out_dir or work_dir(spark, "manual-run")
-    published_at = F.current_timestamp()
-    partition = F.pmod(F.xxhash64("source_file"), F.lit(1 << 20)).cast("int")
-    users = load_users_json_lines(spark, data_dir).select(
-        F.col("id").alias("user_id"),
-        F.struct(F.col("id"), F.col("email"), F.col("phone_number")).alias("profile"),
-        published_at.alias("ts"), partition.alias("kafka_partition"), F.col("line_no").alias("kafka_offset"))
-    append_topic(users, f"{work}/users_rekeyed")
-    txn = load_transactions_json_lines(spark, data_dir).select(
-        "id", "amount", "outgoing", "type", "country", "user_id", published_at.alias("ts"),
-        partition.alias("kafka_partition"), F.col("line_no").alias("kafka_offset"))
-    append_topic(txn, f"{work}/transactions")
-    rows = alerts(spark.read.parquet(f"{work}/transactions"), spark.read.parquet(f"{work}/users_rekeyed"))
-    out = alert_lines(rows)
-    write_text(out, f"{work}/alerts")
-    return spark.read.text(f"{work}/alerts").select(F.col("value").alias("line"))
+    user_lines = tables.user_lines(spark, data_dir).select("source_file", "line_no", "line").unionByName(
+        tables.json_lines(spark, data_dir).where(F.col("source_file").startswith(USERS_PREFIX))
+        .select("source_file", "line_no", "line"))
+    parsed = parse_keyed_lines(user_lines, USER_FIELDS)
+    parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line").write.mode(
+        "overwrite").parquet(f"{work}/quarantine/users")
+    transactions = _parsed(spark, data_dir, TRANSACTIONS_PREFIX, TRANSACTION_FIELDS)
+    transactions.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line").write.mode(
+        "overwrite").parquet(f"{work}/quarantine/transactions")
+
+    def published(rows: DataFrame) -> DataFrame:
+        # One row per file name: as small as a folder listing.
+        files = rows.select("source_file").distinct().withColumn(
+            "file_no", F.row_number().over(Window.orderBy("source_file")).cast("long"))
+        return rows.where(F.col("reason").isNull()).join(files, "source_file").withColumns({
+            "ts": F.lit(published_at), "kafka_partition": F.lit(0),
+            "kafka_offset": F.shiftleft("file_no", 32) + F.col("line_no")})
+
+    published_at = dt.datetime.now(dt.timezone.utc)
+    append_topic(published(parsed).select(
+        F.col("id").alias("user_id"), F.struct("id", "email", "phone_number").alias("profile"),
+        "ts", "kafka_partition", "kafka_offset"), f"{work}/users_rekeyed")
+    append_topic(published(transactions).select(
+        "id", "amount", "outgoing", "type", "country", "user_id", "ts", "kafka_partition", "kafka_offset",
+        "source_file", "line_no"), f"{work}/transactions")
+    topic = spark.read.parquet(f"{work}/transactions")
+    rows = alerts(topic, spark.read.parquet(f"{work}/users_rekeyed"))
+    lines = alert_lines(rows).select(F.col("source_offset").alias("kafka_offset"), "line")
+    out = rows.select("kafka_offset", "user_id", "transaction_id").join(lines, "kafka_offset").join(
+        topic.select("kafka_offset", "source_file", "line_no"), "kafka_offset").select(
+        "source_file", "line_no", "user_id", "transaction_id", "line")
+    out.write.mode("overwrite").parquet(f"{work}/alerts")
+    written = spark.read.schema(out.schema).parquet(f"{work}/alerts")
+    write_text(written, f"{work}/alert-lines")
+    return written

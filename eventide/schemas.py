@@ -84,6 +84,7 @@ TABLES = {
     "user_log": USER_LOG,
     "text_lines": TEXT_LINES,
     "json_lines": JSON_LINES,
+    "user_lines": JSON_LINES,
     "raw_records": RAW_RECORDS,
     "registry_schemas": REGISTRY_SCHEMAS,
     "alert_checks": ALERT_CHECKS,

@@ -99,7 +99,7 @@ def broadcast_limit(spark: SparkSession) -> int:
         value = int(str(raw).lower().rstrip("b")) if raw is not None else -1
     except ValueError:
         value = -1
-    return max(value, DEFAULT_BROADCAST_BYTES)
+    return DEFAULT_BROADCAST_BYTES if raw is None else max(value, 0)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

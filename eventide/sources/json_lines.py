@@ -66,7 +66,7 @@ def parse_keyed_lines(lines: DataFrame, fields, line: str = "line") -> DataFrame
     key_text = F.trim(F.substring_index(t, ":", 1), F.lit(" "))
     rest = F.when(sep > 0, t.substr(sep + 1, F.length(t)))
     df = df.withColumn("_key_text", key_text).withColumn("_rest", rest)
-    key_digits = F.col("_key_text").rlike("^-?[0-9]+$")
+    key_digits = F.col("_key_text").rlike("^-?[0-9]+\\z")
     key = F.when(key_digits, F.expr("try_cast(_key_text AS BIGINT)"))
     df = df.withColumn("key", key).withColumn("_v", F.try_parse_json(F.col("_rest")))
     v = F.col("_v")

@@ -31,6 +31,10 @@ def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
 
 
+def user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "user_lines")
+
+
 def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "json_lines")
 

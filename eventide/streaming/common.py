@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventide import schemas
 from eventide.sources.tables import table_path
 
 BATCH = "_batch"
+# Beside the batches, the schema of their rows: a folder whose batches are all
+# empty can then be read too.
+SCHEMA = "_schema"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -43,19 +48,22 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under ``_batch=<id>``; a re-run replaces only that batch."""
-    (df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by, BATCH).parquet(path))
+    rows = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    schema_path = f"{path}/{SCHEMA}"
+    if not path_exists(df.sparkSession, f"{schema_path}/_SUCCESS"):
+        text = df.sparkSession.range(1, numPartitions=1).select(F.lit(rows.schema.json()))
+        text.write.mode("overwrite").text(schema_path)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by, BATCH).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, before: int | None = None, schema=None) -> DataFrame | None:
     """All committed batches of a batch folder (optionally only those before a batch id)."""
     if not path_exists(spark, path):
         return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(path)
+    if schema is None:
+        schema = StructType.fromJson(json.loads(spark.read.text(f"{path}/{SCHEMA}").first()[0]))
+    df = spark.read.schema(schema).parquet(path)
     if before is not None:
         df = df.where(F.col(BATCH) < before)
     return df
@@ -74,19 +82,21 @@ def read_partitions(spark: SparkSession, path: str, column: str, values) -> Data
 
 
 def run_to_completion(stream: DataFrame, name: str, checkpoint: str,
-                      handler: Callable[[DataFrame, int], None], timeout_s: int = 3600) -> None:
+                      handler: Callable[[DataFrame, int], None], timeout_s: int | None = None) -> None:
     """Process everything available now in micro-batches, then stop.
 
     The checkpoint records committed batches, so calling this again resumes
-    after the last one and re-processes nothing.
+    after the last one and re-processes nothing. It runs as long as it takes
+    unless ``timeout_s`` is given.
     """
     query = (stream.writeStream.queryName(name)
              .option("checkpointLocation", checkpoint)
              .foreachBatch(handler)
              .trigger(availableNow=True)
              .start())
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"stream {name} did not finish in {timeout_s}s")
     if query.exception() is not None:

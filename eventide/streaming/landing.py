@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.conform import conform_transactions
 from eventide.session import work_dir
-from eventide.streaming.common import BATCH, read_stream, run_to_completion, unseen, write_batch
+from eventide.streaming.common import BATCH, read_batches, read_stream, run_to_completion, unseen, write_batch
 
 
 def run_landing(spark: SparkSession, data_dir: str, out_dir: str,
@@ -37,4 +37,4 @@ def land_transactions_stream(spark: SparkSession, data_dir: str, out_dir: str |
     """Run the landing stream to completion and return the typed transactions table."""
     out = out_dir or work_dir(spark, "landing-stream")
     run_landing(spark, data_dir, out)
-    return spark.read.parquet(f"{out}/transactions").drop(BATCH)
+    return read_batches(spark, f"{out}/transactions").drop(BATCH)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.config import SPLIT_SEPARATOR
 from eventide.plans.splitter import split_records
 from eventide.session import work_dir
-from eventide.streaming.common import BATCH, read_stream, run_to_completion, unseen, write_batch
+from eventide.streaming.common import BATCH, read_batches, read_stream, run_to_completion, unseen, write_batch
 
 
 def run_splitter(spark: SparkSession, data_dir: str, out_dir: str, sep: str = SPLIT_SEPARATOR,
@@ -31,4 +31,4 @@ def splitter_stream(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Run the splitter stream to completion and return its output topic."""
     out = out_dir or work_dir(spark, "splitter-stream")
     run_splitter(spark, data_dir, out)
-    return spark.read.parquet(f"{out}/tokens").drop(BATCH)
+    return read_batches(spark, f"{out}/tokens").drop(BATCH)
