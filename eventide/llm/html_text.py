@@ -151,7 +151,7 @@ def text_of(parts: list[Element], hashes: dict[int, int], template: set[int]) ->
         x = waiting.pop()
         if isinstance(x, str):
             out.append(x)
-        elif not x.clutter and (x.tag in INLINE or hashes.get(id(x)) not in template):
+        elif not x.clutter and (x.tag in INLINE or not x.content or hashes.get(id(x)) not in template):
             border = [] if x.tag in INLINE else [" "]
             waiting += border + x.content[::-1] + border
     return " ".join("".join(out).split())
