@@ -38,7 +38,7 @@ UNEVEN_SHARE = 0.005
 # window leave about 1 % of padding, uncut rests three times as much.
 CUTS = 4
 # Token ids of words kept per Python worker; the table is emptied when it is full.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 600_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -102,7 +102,10 @@ class WordTokenizer:
         )
 
     def encode(self, text: str | None) -> np.ndarray:
-        words = (text or "").replace("\n", " ").split(" ")
+        text = text or ""
+        if text.isascii():  # the vocabulary lower-cases anyway; fewer words are then new
+            text = text.lower()
+        words = text.replace("\n", " ").split(" ")
         if new := set(words).difference(self.known):
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
