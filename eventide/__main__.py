@@ -23,7 +23,7 @@ def main(argv=None) -> None:
     spark = builder(f"eventide-{args.job}", args.master).getOrCreate()
     df = JOBS[args.job](spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         print(f"{df.count()} rows")
         df.show(args.show, truncate=False)

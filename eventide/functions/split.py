@@ -2,7 +2,7 @@
 
 Java keeps leading and inner empty tokens but removes trailing ones; the
 empty string gives one empty token, and a string made only of separators gives
-none. Spark's ``split`` keeps trailing empties, so they are trimmed first.
+none. Spark's ``split`` keeps trailing empties, so they are cut off.
 """
 
 from __future__ import annotations
@@ -22,11 +22,12 @@ def _quote(sep: str) -> str:
 def java_split(value, sep: str = SPLIT_SEPARATOR) -> Column:
     """Array of tokens of ``value`` split on the literal ``sep``; null for a null value."""
     v = F.col(value) if isinstance(value, str) else value
-    if len(sep) == 1:
-        trimmed = F.rtrim(v, F.lit(sep))
-    else:
-        # \z is the absolute end; $ would also match before a final line break.
-        trimmed = F.regexp_replace(v, "(?:" + _quote(sep) + ")+\\z", "")
+    if len(sep) > 1:
+        # Separators count from the left, so one that overlaps itself can't be trimmed from the right.
+        tokens = F.split(v, _quote(sep), -1)
+        last = F.array_max(F.transform(tokens, lambda token, i: F.when(token != "", i + 1).otherwise(0)))
+        return F.when(v == "", tokens).otherwise(F.slice(tokens, F.lit(1), last))
+    trimmed = F.rtrim(v, F.lit(sep))
     return (
         F.when(v.isNull(), F.lit(None))
         .when((v != F.lit("")) & (trimmed == F.lit("")), F.array().cast("array<string>"))

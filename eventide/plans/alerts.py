@@ -13,7 +13,7 @@ from eventide.operators import windows as W
 from eventide.operators.lateness import late_flags
 from eventide.operators.records import keyed_transactions, records_once
 from eventide.operators.tables import current_users
-from eventide.session import join_small
+from eventide.session import join_small, work_dir
 from eventide.sources import tables
 from eventide.functions.windows import shift
 
@@ -22,10 +22,18 @@ def _inputs(spark: SparkSession, data_dir: str):
     return tables.txn_log(spark, data_dir), tables.user_log(spark, data_dir)
 
 
-def transaction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert every transaction of a known user whose 15-minute window names two or more countries."""
+def transaction_alerts(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Alert every transaction of a known user whose 15-minute window names two or more countries.
+
+    The alerts are written to a new table keyed by ``user_id`` and read back.
+    Its files are sorted by that key, so that a look-up of a user skips most of
+    them; a user with many alerts stays spread over several files.
+    """
     txn, users = _inputs(spark, data_dir)
-    return A.alerts(txn, users)
+    rows = A.alerts(txn, users)
+    target = table_dir or work_dir(spark, "alerts")
+    rows.sortWithinPartitions("user_id").write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def alerts_with_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +172,6 @@ def transaction_alerts_backfill(spark: SparkSession, data_dir: str,
     table. Returns the rows of the range as read back from the table.
     """
     from eventide.sources.sinks import overwrite_partitions
-    from eventide.session import work_dir
 
     txn, users = _inputs(spark, data_dir)
     # A window lies inside one UTC day, so only records of the range's days can

@@ -96,7 +96,7 @@ def acceptance_alert_scenario(spark: SparkSession, data_dir: str, work: str | No
     label = F.concat(F.lit("alert user="), F.coalesce(F.col("user_id").cast("string"), F.lit("null")),
                      F.lit(" transaction="), F.col("transaction_id").cast("string"))
     findings = C.polarity_findings(tables.alert_checks(spark, data_dir), captured, ALERT_TUPLE, label)
-    findings.write.mode("overwrite").parquet(f"{work}/findings")
+    findings.write.parquet(f"{work}/findings")
     return C.suite_verdicts(spark.read.parquet(f"{work}/findings"))
 
 
@@ -110,5 +110,5 @@ def acceptance_splitter_scenario(spark: SparkSession, data_dir: str, work: str |
     label = F.concat(F.lit("token key="), F.coalesce(F.col("key"), F.lit("null")),
                      F.lit(" token="), F.col("token"))
     findings = C.polarity_findings(tables.token_checks(spark, data_dir), captured, TOKEN_PAIR, label)
-    findings.write.mode("overwrite").parquet(f"{work}/findings")
+    findings.write.parquet(f"{work}/findings")
     return C.suite_verdicts(spark.read.parquet(f"{work}/findings"))

@@ -52,7 +52,7 @@ def json_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     cols = ["source_file", "line_no", "reason", "line"]
     bad = users.select(*cols).unionByName(txns.select(*cols)).where(F.col("reason").isNotNull())
     target = out_dir or work_dir(spark, "json-line-quarantine")
-    bad.write.mode("overwrite").parquet(target)
+    bad.write.parquet(target)
     return spark.read.parquet(target).select("source_file", "line_no", "reason")
 
 
@@ -126,7 +126,7 @@ def semi_manual_alert_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = rows.select("kafka_offset", "user_id", "transaction_id").join(lines, "kafka_offset").join(
         topic.select("kafka_offset", "source_file", "line_no"), "kafka_offset").select(
         "source_file", "line_no", "user_id", "transaction_id", "line")
-    out.write.mode("overwrite").parquet(f"{work}/alerts")
+    out.write.parquet(f"{work}/alerts")
     written = spark.read.schema(out.schema).parquet(f"{work}/alerts")
     write_text(written, f"{work}/alert-lines")
     return written

@@ -20,10 +20,10 @@ def conform_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or work_dir(spark, "conformed")
     rows = conform(records_once(tables.txn_log(spark, data_dir)))
-    rows.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/staged")
+    rows.write.partitionBy("reason").parquet(f"{out}/staged")
     staged = spark.read.parquet(f"{out}/staged")
-    staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/transactions")
-    staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    staged.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{out}/transactions")
+    staged.where(F.col("reason").isNotNull()).write.parquet(f"{out}/quarantine")
     accepted = spark.read.parquet(f"{out}/transactions").withColumn("reason", F.lit(None).cast("string"))
     rejected = spark.read.parquet(f"{out}/quarantine")
     return accepted.unionByName(rejected)

@@ -93,7 +93,7 @@ def record_decode_rejects(spark: SparkSession, data_dir: str, out_dir: str | Non
     raw, registry = _raw(spark, data_dir)
     bad = T.rejects(raw, registry, AVRO_TOPICS)
     target = out_dir or work_dir(spark, "record-quarantine")
-    bad.write.mode("overwrite").parquet(target)
+    bad.write.parquet(target)
     return spark.read.parquet(target).select("topic", "kafka_partition", "kafka_offset", "reason", "schema_id")
 
 
@@ -102,23 +102,24 @@ def land_raw_transactions(spark: SparkSession, data_dir: str, out_dir: str | Non
     raw, registry = _raw(spark, data_dir)
     out = out_dir or work_dir(spark, "landed-transactions")
     decoded = T.decode_topic(raw, registry, "transactions")
-    decoded.write.mode("overwrite").parquet(f"{out}/_decoded")
+    decoded.write.parquet(f"{out}/_decoded")
     staged = spark.read.parquet(f"{out}/_decoded")
     staged.where(F.col("value_reason").isNull()).select(
         "kafka_partition", "kafka_offset", "ts", "id", "amount", "outgoing", "type", "country", "user_id",
-    ).write.mode("overwrite").parquet(f"{out}/transactions")
+    ).write.parquet(f"{out}/transactions")
     staged.where(F.col("value_reason").isNotNull()).select(
         "topic", "kafka_partition", "kafka_offset", "ts", F.col("value_reason").alias("reason"),
-        "schema_id", "key", "value").write.mode("overwrite").parquet(f"{out}/quarantine")
+        "schema_id", "key", "value").write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/transactions")
 
 
 def rekey_users_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      partitions: int = 2) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """Decode the users topic, key users by id and write the rekeyed stage.
 
     The stage is hash-partitioned by user id into ``partitions`` key
-    partitions, as a keyed topic is, so one user's records stay together;
+    partitions (by default the session's shuffle partitions), as a keyed topic
+    is, so one user's records stay together and each key partition is one task;
     undecodable records go to a quarantine with their reason.
     """
     raw, registry = _raw(spark, data_dir)
@@ -126,15 +127,17 @@ def rekey_users_stage(spark: SparkSession, data_dir: str, out_dir: str | None =
     decoded = T.decode_topic(raw, registry, "users")
     good = decoded.where(F.col("value_reason").isNull()).select(
         "kafka_partition", "kafka_offset", "ts", F.col("id").alias("user_id"), "email", "phone_number")
-    key_partition = F.pmod(F.xxhash64("user_id"), F.lit(partitions)).cast("int")
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The hash by which repartition() deals rows out, so no two key partitions share a task.
+    key_partition = F.pmod(F.hash("user_id"), F.lit(partitions)).cast("int")
     (good.withColumn("key_partition", key_partition)
-         .repartition(partitions, "key_partition")
-         .sortWithinPartitions("user_id", "kafka_partition", "kafka_offset")
-         .write.mode("overwrite").partitionBy("key_partition").parquet(f"{out}/stage"))
+         .repartition(partitions, "user_id")
+         .sortWithinPartitions("key_partition", "user_id", "kafka_partition", "kafka_offset")
+         .write.partitionBy("key_partition").parquet(f"{out}/stage"))
     (decoded.where(F.col("value_reason").isNotNull())
             .select("topic", "kafka_partition", "kafka_offset", "ts", F.col("value_reason").alias("reason"),
                     "schema_id", "key", "value")
-            .write.mode("overwrite").parquet(f"{out}/quarantine"))
+            .write.parquet(f"{out}/quarantine"))
     return spark.read.parquet(f"{out}/stage").drop("key_partition")
 
 
@@ -170,7 +173,7 @@ def transaction_alerts_from_records(spark: SparkSession, data_dir: str, out_dir:
     raw, registry = _raw(spark, data_dir)
     out = out_dir or work_dir(spark, "alerts-from-records")
     txn = T.decoded_transactions(raw, registry)
-    T.rejects(raw, registry, AVRO_TOPICS).write.mode("overwrite").parquet(f"{out}/quarantine")
+    T.rejects(raw, registry, AVRO_TOPICS).write.parquet(f"{out}/quarantine")
     users = T.users_from_rekeyed(raw, registry).select("user_id")
     rows = alerts(txn, None, users=users)
     recs = _alert_records(rows, registry).select(

@@ -32,5 +32,5 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def write_text(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Write one text line per row (no header, no quoting)."""
-    lines.select(column).write.mode("overwrite").text(path)
+    """Write one text line per row (no header, no quoting) to a new folder."""
+    lines.select(column).write.text(path)

@@ -285,8 +285,10 @@ def alerts_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: str |
 def _publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: int, files: int) -> None:
     """Publish both topics into one envelope topic, slice by record-time slice, in time order.
 
-    Each slice is written by up to ``files`` tasks, one after another, so the
-    file source sees the slices in order.
+    Each slice is a folder written by up to ``files`` tasks, one after another,
+    so the file source sees the slices in order. Slices that an earlier run
+    completed are left alone; one that it broke off is written again, and
+    records that are then there twice count once.
     """
     from eventide.sources import tables
 
@@ -307,12 +309,15 @@ def _publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices:
     step = (hi - lo) / slices
     edges = [lo + step * i for i in range(1, slices)]
     for i in range(slices):
+        slice_dir = f"{topic_dir}/slice-{i}"
+        if path_exists(spark, f"{slice_dir}/_SUCCESS"):
+            continue
         cond = F.lit(True)
         if i > 0:
             cond = cond & (F.col("ts") >= F.lit(edges[i - 1]))
         if i < slices - 1:
             cond = cond & (F.col("ts") < F.lit(edges[i]))
-        envelope.where(cond).repartition(files).write.mode("append").parquet(topic_dir)
+        envelope.where(cond).repartition(files).write.mode("append").parquet(slice_dir)
 
 
 def _envelope_schema():
@@ -336,10 +341,9 @@ def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int, h
     state = AlertState(root)
     topic_dir = f"{root}/_published"
     files = files_per_slice or max(1, spark.sparkContext.defaultParallelism)
-    if not path_exists(spark, topic_dir):
-        _publish_slices(spark, data_dir, topic_dir, slices, files)
+    _publish_slices(spark, data_dir, topic_dir, slices, files)
     # A micro-batch takes as many files as a slice has at most, in time order.
-    stream = spark.readStream.schema(_envelope_schema()).option("maxFilesPerTrigger", files).parquet(topic_dir)
+    stream = spark.readStream.schema(_envelope_schema()).option("maxFilesPerTrigger", files).parquet(f"{topic_dir}/slice-*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -2,16 +2,20 @@
 
 import datetime as dt
 import struct
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from eventide.functions import avro
 from eventide.operators.tables import users_snapshot
 from eventide.operators.windows import multi_country, window_lists
-from eventide.plans.alerts import transaction_alerts_backfill
+from eventide.plans.alerts import transaction_alerts, transaction_alerts_backfill
 from eventide.plans.json_lines import semi_manual_alert_run
+from eventide.plans.records import rekey_users_stage
 from eventide.sources.json_lines import USER_FIELDS, parse_keyed_lines
+from eventide.streaming import alerts as alert_streams
 from eventide.streaming.common import read_batches, write_batch
+from helpers import at, txn_table, user_table
 
 
 def zigzag(n: int) -> bytes:
@@ -89,3 +93,44 @@ def test_manual_run_takes_the_last_users_file_and_every_transaction(spark, scrat
     assert {r.source_file for r in found} == {f"transactions-{i}" for i in range(40)}
     kept = spark.read.parquet(f"{scratch}/run/users_rekeyed").orderBy(F.desc("kafka_offset")).first()
     assert kept.profile.email == "new"
+
+
+def landed(spark, folder, transactions):
+    # Made-up transactions of one known user.
+    txn_table(spark, transactions).write.parquet(f"{folder}/txn_log.parquet")
+    user_table(spark, [(5, "e", at(0), 1)]).write.parquet(f"{folder}/user_log.parquet")
+    return folder
+
+
+def test_alerts_are_written_to_their_table(spark, scratch):
+    data = landed(spark, f"{scratch}/in", [(1, 5, at(1), "PL"), (2, 5, at(2), "DE"), (3, 5, at(40), "DE")])
+    found = transaction_alerts(spark, data, f"{scratch}/alerts")
+    written = spark.read.parquet(f"{scratch}/alerts")
+    assert sorted((r.user_id, r.transaction_id) for r in written.collect()) == [(5, 1), (5, 2)]
+    assert written.columns == found.columns
+
+
+def test_streams_without_a_flagged_window_are_empty_tables(spark, scratch):
+    data = landed(spark, f"{scratch}/in", [(1, 5, at(1), "PL"), (2, 5, at(40), "DE")])
+    for stream in ("transaction_alerts_stream", "transaction_alerts_update_stream", "alerts_incremental_upsert",
+                   "alerts_stream_fresh_users"):
+        found = getattr(alert_streams, stream)(spark, data, f"{scratch}/{stream}")
+        assert "transaction_id" in found.columns and found.count() == 0, stream
+
+
+def test_interrupted_publishing_resumes(spark, scratch):
+    data = landed(spark, f"{scratch}/in", [(i, 5, at(i), "PL" if i % 2 else "DE") for i in range(12)])
+    topic = f"{scratch}/out/_published"
+    alert_streams._publish_slices(spark, data, topic, 3, 1)
+    Path(topic, "slice-1", "_SUCCESS").unlink()  # as if the second slice had been broken off
+    found = alert_streams.alerts_stream_fresh_users(spark, data, f"{scratch}/out", slices=3)
+    assert {r.transaction_id for r in found.collect()} == set(range(12))
+    assert len(list(Path(topic, "slice-0").glob("*.parquet"))) == 1
+
+
+def test_each_key_partition_of_the_users_stage_is_one_file(spark, scratch, data_root):
+    stage = rekey_users_stage(spark, f"{data_root}/sf0.01", scratch)
+    folders = list(Path(scratch, "stage").glob("key_partition=*"))
+    assert len(folders) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(len(list(x.glob("*.parquet"))) == 1 for x in folders)
+    assert stage.groupBy("kafka_partition", "kafka_offset").count().where("count > 1").isEmpty()

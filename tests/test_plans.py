@@ -1,6 +1,6 @@
 """Plan properties the jobs rely on at scale."""
 
-from eventide.catalog import JOBS
+from eventide.operators.alerts import alerts
 from eventide.operators.records import keyed_transactions
 from eventide.operators.windows import flagged_windows
 from eventide.plans.splitter import split_records
@@ -12,7 +12,9 @@ def _plan(df) -> str:
 
 
 def test_alert_job_is_pruned_and_jvm_only(spark, data_root):
-    plan = _plan(JOBS["transaction_alerts"](spark, f"{data_root}/sf0.01"))
+    # The job returns its written table, so the plan is that of the rows it writes.
+    data = f"{data_root}/sf0.01"
+    plan = _plan(alerts(tables.txn_log(spark, data), tables.user_log(spark, data)))
     assert "EvalPython" not in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "txn_log" in line]
     assert scans and all("amount" not in s and "outgoing" not in s for s in scans)

@@ -62,3 +62,9 @@ def test_published_splitter_examples(spark):
     out = split_records(lines).where(F.col("key") == "k2").orderBy("position").collect()
     assert [r.token for r in out] == ["1", "2", "3"]
     assert split_records(lines).where(F.col("key").isNull()).count() == 9
+
+
+def test_separator_that_overlaps_itself(spark):
+    cases = [("baaa", ["b", "a"]), ("aab", ["", "b"]), ("baaaa", ["b"]), ("aaaa", []), ("", [""]), ("a", ["a"]), (None, None)]
+    df = spark.createDataFrame([(v,) for v, _ in cases], "v string")
+    assert [r[0] for r in df.select(java_split("v", "aa")).collect()] == [want for _, want in cases]
