@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.plans import alerts, checks, json_lines, landing, records, splitter, users
 from eventide.streaming import alerts as alert_streams
 from eventide.streaming import landing as landing_stream
+from eventide.streaming import service as alert_service
 from eventide.streaming import splitter as splitter_stream
 from eventide.streaming import users as users_stream
 
@@ -23,6 +24,8 @@ JOBS: dict[str, Job] = {
     "flagged_window_transactions": alerts.flagged_window_transactions,
     "multi_country_windows": alerts.multi_country_windows,
     "transaction_alerts_backfill": alerts.transaction_alerts_backfill,
+    "spelling_only_alerts": alerts.spelling_only_alerts,
+    "alert_rule_backtest": alerts.alert_rule_backtest,
     "late_alert_losses": alerts.late_alert_losses,
     "alerts_by_user": alerts.alerts_by_user,
     # windows and records
@@ -52,8 +55,12 @@ JOBS: dict[str, Job] = {
     "diff_tokens_against_golden": checks.diff_tokens_against_golden,
     "acceptance_alert_scenario": checks.acceptance_alert_scenario,
     "acceptance_splitter_scenario": checks.acceptance_splitter_scenario,
+    "acceptance_failure_report": checks.acceptance_failure_report,
     # landing and formats
     "conform_transactions": landing.conform_transactions,
+    "erase_deleted_users": landing.erase_deleted_users,
+    "conform_alerts": landing.conform_alerts,
+    "conform_users": landing.conform_users,
     "decode_long_keys": records.decode_long_keys,
     "decode_string_records": records.decode_string_records,
     "splitter_from_records": records.splitter_from_records,
@@ -86,4 +93,5 @@ JOBS: dict[str, Job] = {
     "alerts_incremental_upsert": alert_streams.alerts_incremental_upsert,
     "alerts_stream_fresh_users": alert_streams.alerts_stream_fresh_users,
     "join_users_live_stream": alert_streams.join_users_live_stream,
+    "alert_service_stream": alert_service.alert_service_stream,
 }

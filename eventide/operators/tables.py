@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.config import WINDOW_MICROS
 from eventide.functions.windows import window_start
+from eventide.session import join_small
 
 
 def latest_by_key(log: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
@@ -48,6 +49,17 @@ def users_snapshot(user_log: DataFrame, at) -> DataFrame:
     )
 
 
+def without_deleted_users(user_log: DataFrame) -> DataFrame:
+    """The changelog without the records that come before their user's last delete.
+
+    Offsets decide. The last delete itself stays, so the current users table
+    is the same before and after.
+    """
+    deletes = user_log.where(F.col("profile").isNull()).groupBy("user_id").agg(F.max("kafka_offset").alias("_deleted"))
+    kept = F.col("_deleted").isNull() | (F.col("kafka_offset") >= F.col("_deleted"))
+    return join_small(user_log, deletes, "user_id", "left").where(kept).select(*user_log.columns)
+
+
 def asof_versions(user_log: DataFrame) -> DataFrame:
     """User versions for as-of lookups: key, time, offset and the (nullable) profile."""
     return user_log.where(F.col("user_id").isNotNull()).select(

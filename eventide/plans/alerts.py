@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.config import GRACE_MICROS
 from eventide.operators import alerts as A
+from eventide.operators import rule_review
 from eventide.operators import windows as W
 from eventide.operators.lateness import late_flags
 from eventide.operators.records import keyed_transactions, records_once
@@ -204,3 +205,14 @@ def alerts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_window.groupBy("user_id").agg(
         F.sum("n").cast("long").alias("n_alerts"), F.count(F.lit(1)).alias("n_windows"),
         F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window"))
+
+
+def alert_rule_backtest(spark: SparkSession, data_dir: str, window_minutes: tuple[int, ...] = (5, 15, 30, 60),
+                        min_countries: tuple[int, ...] = (2, 3)) -> DataFrame:
+    """What other window lengths and country counts would have alerted, before the rule is changed."""
+    return rule_review.backtest(*_inputs(spark, data_dir), window_minutes, min_countries)
+
+
+def spelling_only_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False alarms: alerted windows whose countries differ in nothing but their spelling."""
+    return rule_review.spelling_only(*_inputs(spark, data_dir))

@@ -150,7 +150,8 @@ def users_table_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ encoding and publishing
 
 
-def _alert_records(rows: DataFrame, registry: T.Registry) -> DataFrame:
+def alert_records(rows: DataFrame, registry: T.Registry) -> DataFrame:
+    """Alert rows with their record for the alerts topic: 8-byte user id as key, framed Avro as value."""
     sid, layout = T.subject_schema_id(registry, subject_of("alerts"))
     values = {"userId": F.col("user_id"), "transactionId": F.col("transaction_id"),
               "code": F.col("code"), "message": F.col("message")}
@@ -162,7 +163,7 @@ def publish_alert_records(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Alerts as keyed binary records: 8-byte user id key, framed Avro value."""
     registry = T.Registry(tables.registry(spark, data_dir))
     rows = alerts(tables.txn_log(spark, data_dir), tables.user_log(spark, data_dir))
-    recs = _alert_records(rows, registry).select(
+    recs = alert_records(rows, registry).select(
         F.col("kafka_partition").alias("source_partition"), F.col("kafka_offset").alias("source_offset"),
         "key", "value")
     return _published(spark, recs, out_dir, "alerts-topic")
@@ -176,7 +177,7 @@ def transaction_alerts_from_records(spark: SparkSession, data_dir: str, out_dir:
     T.rejects(raw, registry, AVRO_TOPICS).write.parquet(f"{out}/quarantine")
     users = T.users_from_rekeyed(raw, registry).select("user_id")
     rows = alerts(txn, None, users=users)
-    recs = _alert_records(rows, registry).select(
+    recs = alert_records(rows, registry).select(
         F.col("kafka_partition").alias("source_partition"), F.col("kafka_offset").alias("source_offset"),
         "user_id", "transaction_id", "key", "value")
     append_topic(recs, f"{out}/alerts")

@@ -86,6 +86,7 @@ TABLES = {
     "json_lines": JSON_LINES,
     "user_lines": JSON_LINES,
     "raw_records": RAW_RECORDS,
+    "service_records": RAW_RECORDS,
     "registry_schemas": REGISTRY_SCHEMAS,
     "alert_checks": ALERT_CHECKS,
     "token_checks": TOKEN_CHECKS,
