@@ -18,7 +18,7 @@ MINUTE = 60_000_000
 # Minutes and countries of the rule in force.
 PRESENT_RULE = (WINDOW_MICROS // MINUTE, 2)
 # U+0009 to U+000D, the space and the no-break space.
-WHITE_SPACE = "\t\n\x0b\x0c\r  "
+WHITE_SPACE = "\t\n\x0b\x0c\r \u00a0"
 
 
 def backtest(txn: DataFrame, user_log: DataFrame, window_minutes: Sequence[int],

@@ -36,14 +36,14 @@ def test_backtest_has_a_row_for_each_rule_without_input(spark):
 
 def test_spelling_only_ignores_case_white_space_and_empty_text(spark):
     rows = [
-        (1, 1, at(1), "PL"), (2, 1, at(2), " pl "), (3, 1, at(3), None),
+        (1, 1, at(1), "PL"), (2, 1, at(2), "\u00a0pl "), (3, 1, at(3), None),
         (4, 1, at(16), "PL"), (5, 1, at(17), "Poland"),  # a code and a name differ
         (6, 1, at(31), ""), (7, 1, at(32), "\t"),
         (8, 1, at(46), "ÉIRE"), (9, 1, at(47), "éire"), (10, 1, at(48), ""),
     ]
     got = spelling_only(txn_table(spark, rows), user_table(spark, [(1, "a", at(), 0)]))
     assert {r.window_start.minute: (r.country, r.spellings, r.n_alerts) for r in got.collect()} == {
-        0: ("pl", [" pl ", "PL"], 3),
+        0: ("pl", ["PL", "\u00a0pl "], 3),
         30: (None, ["", "\t"], 2),
         45: ("éire", ["", "ÉIRE", "éire"], 3),
     }
