@@ -45,7 +45,7 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def join_measured(big: DataFrame, small: DataFrame, on: str, row_bytes: Column, how: str = "left") -> DataFrame:
+def join_measured(big: DataFrame, small: DataFrame, on: str | list[str], row_bytes: Column, how: str = "left") -> DataFrame:
     """Join with a written table, broadcast if the sum of ``row_bytes`` proves it small.
 
     Otherwise Spark shuffles both sides, neither of them aggregated, so that it

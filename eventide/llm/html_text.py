@@ -1,12 +1,15 @@
 """Main text of web pages by removal of site templates.
 
 Menus, notices and footers recur on many pages of a host, articles do not. Every
-element outside the article is hashed with all that it holds; Spark counts on how
-many different pages of its host each hash occurs, and elements that recur are
-deleted before the text is taken. Elements that never belong to an article, such
-as scripts, forms and navigation, go by their tag, class or id. If a page marks
-an article, only that is its main text, and nothing is deleted from it merely
-for recurring: several pages may tell the same story.
+element is hashed with all that it holds; Spark counts on how many different pages
+of its host each hash occurs, and elements that recur are deleted before the text
+is taken. Elements that never belong to an article, such as scripts, forms and
+navigation, go by their tag, class or id. If a page marks an article, only that is
+its main text, and what recurs in it is deleted too.
+
+Several pages may tell the same story, which is no template. A page's story is named
+by the least hash of its word sequences, so that slightly changed copies mostly share
+the name. A notice stands in many different stories, a paragraph of a story in one.
 
 White space inside a block becomes one space, blocks are joined by one space. A
 null or empty page has an empty text. A page without a host shares its template
@@ -28,10 +31,19 @@ from pyspark.sql import types as T
 from eventide.llm.common import join_measured, ship_package
 from eventide.session import materialize
 
-# An element is part of the template if it is on this share of its host's
-# pages, and on this many.
-TEMPLATE_SHARE = 0.2
+# An element is part of the template if it is on this many pages of its host and
+# in as many stories, and has a story for every few pages. Short texts recur by
+# chance, the more the larger the host: they must be on a share of its pages.
 TEMPLATE_PAGES = 4
+PAGES_PER_STORY = 4
+TEMPLATE_SHARE = 0.2
+LONG_TEXT = 20
+# Bits of an element's hash that tell of a long text and of a place in a marked article.
+LONG, INSIDE = 1, 2
+
+# Pieces of words, so that writing without spaces has them too.
+PIECE = re.compile(r"\w{1,8}")
+STORY_PIECES = 4
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -60,14 +72,13 @@ class Element:
         self.tag, self.clutter = tag, clutter
         self.content: list[str | Element] = []
 
-    def walk(self) -> Iterator[tuple[int, Element]]:
-        """(depth first position, element) of this element and all below it."""
-        waiting, place = [self], 0
+    def walk(self) -> Iterator[Element]:
+        """This element and all below it in page order, without clutter."""
+        waiting = [self]
         while waiting:
             element = waiting.pop()
-            yield place, element
-            place += 1
-            waiting += [x for x in reversed(element.content) if isinstance(x, Element)]
+            yield element
+            waiting += [x for x in reversed(element.content) if isinstance(x, Element) and not x.clutter]
 
 
 class PageParser(HTMLParser):
@@ -130,19 +141,39 @@ def main_parts(root: Element) -> list[Element]:
     return []
 
 
-def subtree_hashes(root: Element, without: list[Element]) -> dict[int, int]:
-    """Hash by ``id`` of every element with all it holds, but for the parts in ``without``."""
-    skipped = {id(x) for part in without for _, x in part.walk()}
+def subtree_hashes(root: Element, main: list[Element]) -> dict[int, int]:
+    """Hash by ``id`` of every element with all it holds but clutter; the last bits are LONG and INSIDE ``main``."""
+    inside = {id(x) for part in main for x in part.walk()}
     hashes: dict[int, int] = {}
-    for _, element in reversed(list(root.walk())):  # children come before their parents
-        if id(element) not in skipped:
-            digest = xxhash.xxh3_64(element.tag)
-            for x in element.content:
-                digest.update(" ".join(x.split()) if isinstance(x, str) else f"<{hashes.get(id(x), 0)}>")
-            hashes[id(element)] = digest.intdigest() - (1 << 63)
+    lengths: dict[int, int] = {}
+    for element in reversed(list(root.walk())):  # children come before their parents
+        digest, length = xxhash.xxh3_64(element.tag), 0
+        for x in element.content:
+            if isinstance(x, str):
+                text = " ".join(x.split())
+                digest.update(text)
+                length += len(text)
+            elif not x.clutter:
+                digest.update(f"<{hashes[id(x)]}>")
+                length += lengths[id(x)]
+        bits = LONG * (length >= LONG_TEXT) + INSIDE * (id(element) in inside)
+        hashes[id(element)] = (digest.intdigest() - (1 << 63)) & ~(LONG | INSIDE) | bits
+        lengths[id(element)] = length
     return hashes
 
 
+def story_of(text: str) -> int:
+    """Name of the text's story: the least hash of its sequences of word pieces."""
+    pieces = PIECE.findall(text)
+    starts = range(max(1, len(pieces) - STORY_PIECES + 1))
+    return min(xxhash.xxh3_64_intdigest(" ".join(pieces[i : i + STORY_PIECES])) for i in starts) - (1 << 63)
+
+
+def may_recur(element: Element) -> bool:
+    """Whether the element can be deleted as part of a template."""
+    return element.tag not in INLINE and bool(element.content)
+
+
 def text_of(parts: list[Element], hashes: dict[int, int], template: set[int]) -> str:
     """Text of the parts without clutter and without elements of the template."""
     out: list[str] = []
@@ -151,54 +182,65 @@ def text_of(parts: list[Element], hashes: dict[int, int], template: set[int]) ->
         x = waiting.pop()
         if isinstance(x, str):
             out.append(x)
-        elif not x.clutter and (x.tag in INLINE or not x.content or hashes.get(id(x)) not in template):
+        elif not x.clutter and not (may_recur(x) and hashes.get(id(x)) in template):
             border = [] if x.tag in INLINE else [" "]
             waiting += border + x.content[::-1] + border
     return " ".join("".join(out).split())
 
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): hashes of the elements that recur on a host, as a written table.
+def page_templates(pages: DataFrame) -> DataFrame:
+    """(key, template): hashes of a page's elements that recur on its host, as a written table.
 
-    Pages with the same elements throughout count once. A host's list is bounded:
-    a page has only so many elements, and each one listed is on a fifth of the pages.
+    ``pages`` has a key, host and html. Pages with the same elements throughout count
+    once. A page's list holds only elements of its own, however many its host has.
     """
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
     def elements(column: pd.Series) -> pd.Series:
         def one(html: str | None) -> list[int]:
             root = parse(html)
-            hashes = subtree_hashes(root, main_parts(root))
-            return [hashes.pop(id(root)), *set(hashes.values())]
+            parts = main_parts(root)
+            hashes = subtree_hashes(root, parts)
+            story = story_of(text_of(parts or [root], {}, set()))
+            return [hashes[id(root)], story, *{hashes[id(x)] for x in root.walk() if x is not root and may_recur(x)}]
 
         return pd.Series([one(html) for html in column], dtype=object)
 
-    hashed = materialize(pages.where("host <> ''").select("host", elements("html").alias("hashes")), "elements")
-    hashed = hashed.select("host", F.get("hashes", F.lit(0)).alias("page"), F.slice("hashes", 2, 1 << 30).alias("hashes"))
-    n_pages = materialize(hashed.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("n_pages")), "host-pages")
-    counts = hashed.select("host", "page", F.explode("hashes").alias("hash")).distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
-    frequent = counts.where(F.col("n") >= TEMPLATE_PAGES).join(n_pages, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_pages"))
-    return materialize(frequent.groupBy("host").agg(F.collect_list("hash").alias("template")), "templates")
+    hashed = materialize(pages.where("host <> ''").select("key", "host", elements("html").alias("hashes")), "elements")
+    page, story = F.get("hashes", F.lit(0)).alias("page"), F.get("hashes", F.lit(1)).alias("story")
+    each = F.explode(F.slice("hashes", 3, 1 << 30)).alias("hash")
+    n_pages = materialize(hashed.select("host", page).distinct().groupBy("host").agg(F.count("*").alias("n_pages")), "host-pages")
+    stories = hashed.select("host", page, story, each).distinct().groupBy("host", "hash", "story").agg(F.count("*").alias("n"))
+    counts = stories.groupBy("host", "hash").agg(F.sum("n").alias("n"), F.count("*").alias("stories"))
+
+    common = F.col("n") >= TEMPLATE_SHARE * F.col("n_pages")
+    varied = (F.col("stories") >= TEMPLATE_PAGES) & (F.col("stories") * PAGES_PER_STORY >= F.col("n"))
+    long, inside = (F.col("hash").bitwiseAND(F.lit(bit)) != 0 for bit in (LONG, INSIDE))
+    recurring = counts.where(F.col("n") >= TEMPLATE_PAGES).join(n_pages, "host").where(varied & (long | common) | common & ~inside)
+    recurring = materialize(recurring.select("host", "hash"), "templates")
+    found = join_measured(hashed.select("key", "host", each), recurring, ["host", "hash"], F.octet_length("host") + 72, "inner")
+    return materialize(found.groupBy("key").agg(F.collect_set("hash").alias("template")), "page-templates")
 
 
 def extract(pages: DataFrame, html: str = "html", url: str = "url", out: str = "text") -> DataFrame:
     """``pages`` with the main text in place of the html."""
     ship_package(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    templates = host_templates(pages.select(host.alias("host"), F.col(html).alias("html")))
+    key = F.unhex(F.md5(F.concat_ws("\n", host, F.col(html)).cast("binary")))
+    templates = page_templates(pages.select(key.alias("key"), host.alias("host"), F.col(html).alias("html")))
 
     @F.pandas_udf(T.StringType())
     def text(column: pd.Series, template: pd.Series) -> pd.Series:
         def one(page: str | None, known: set[int]) -> str:
             root = parse(page)
             parts = main_parts(root)
-            return text_of(parts or [root], {} if parts else subtree_hashes(root, []), known)
+            return text_of(parts or [root], subtree_hashes(root, parts) if known else {}, known)
 
         return pd.Series([one(a, set() if b is None else set(b.tolist())) for a, b in zip(column, template)], dtype=object)
 
     keep = [F.col(f"`{name}`") for name in pages.columns if name not in (html, out)]
-    known = templates.select(F.col("host").alias("__host"), F.col("template").alias("__template"))
-    joined = join_measured(pages.withColumn("__host", host), known, "__host", 8 * F.size("__template") + F.octet_length("__host") + 64)
+    known = templates.select(F.col("key").alias("__key"), F.col("template").alias("__template"))
+    joined = join_measured(pages.withColumn("__key", key), known, "__key", 8 * F.size("__template") + 80)
     return joined.select(*keep, text(F.col(f"`{html}`"), F.col("__template")).alias(out))
 
 
