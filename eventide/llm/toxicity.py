@@ -4,7 +4,9 @@ Labels are known for documents, not for sentences. A sentence has the
 probability p = sigmoid(bias + weights of its features), and a document is toxic
 if any of its sentences is: P = 1 - product(1 - p), the noisy-or. Weights are
 fitted through P from document labels alone; afterwards the sentence
-probabilities show where the offence lies.
+probabilities show where the offence lies. A sentence without any feature has
+p = 0, and sentences of one document with the same features count once, so that a
+clean text does not become toxic by its length.
 
 Features are lower-case words and their first four and five letters, so that
 inflected insults share weight. The model is fitted on a bounded sample of
@@ -66,18 +68,19 @@ class SentenceModel:
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         """Noisy-or of the sentences, and those that offend with their places."""
-        clean, offending = 0.0, []  # log of the probability that no sentence is toxic
-        quiet = -float(np.log1p(np.exp(self.bias)))
+        heat, offending = 0.0, []  # minus the log of the probability that no sentence is toxic
+        met: set[float] = set()  # weights of the sentences counted so far
         for sentence in SENTENCE.finditer(text or ""):
             weight = sum(map(self.word_weight, set(WORD.findall(sentence[0]))))
             if weight == 0:
-                clean += quiet
                 continue
             logit = self.bias + weight
-            clean -= float(np.logaddexp(0, logit))
+            if (rounded := round(weight, 9)) not in met:
+                met.add(rounded)
+                heat += float(np.logaddexp(0, logit))
             if logit > 0 and (p := 1 / (1 + float(np.exp(-logit)))) >= OFFENDING_SENTENCE:
                 offending.append((*sentence.span(), p))
-        return -float(np.expm1(clean)), offending
+        return -float(np.expm1(-heat)), offending
 
 
 def text_features(text: str | None) -> set[str]:
@@ -109,7 +112,7 @@ def telling_features(texts: list[str | None], toxic: np.ndarray) -> list[str]:
 def fit(texts: list[str | None], labels: list[int]) -> SentenceModel:
     """Fit sentence weights from document labels by ascent on the noisy-or likelihood.
 
-    Without labelled documents of both kinds every score is near 0.
+    Without labelled documents of both kinds every score is 0.
     """
     toxic = np.array(labels, dtype=bool)
     if not toxic.any() or toxic.all():
@@ -118,8 +121,8 @@ def fit(texts: list[str | None], labels: list[int]) -> SentenceModel:
     index = {name: i for i, name in enumerate(names)}
     owner, rows, columns = [], [], []
     for document, text in enumerate(texts):
-        for sentence in SENTENCE.findall(text or ""):
-            found = [index[x] for x in text_features(sentence) if x in index]
+        sentences = (text_features(x) & index.keys() for x in SENTENCE.findall(text or ""))
+        for found in {tuple(sorted(index[x] for x in features)) for features in sentences if features}:
             rows += [len(owner)] * len(found)
             columns += found
             owner.append(document)
