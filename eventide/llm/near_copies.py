@@ -265,7 +265,19 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def _with_row_ids(documents: DataFrame) -> DataFrame:
+    """``documents`` with a unique ``__row`` in the order of doc_id, rows without one last."""
+    unclear = documents.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if unclear.isEmpty():
+        return documents.withColumn("__row", F.col("doc_id"))
+    # The random number spreads rows of one id over the tasks of the sort.
+    ordered = documents.orderBy(F.col("doc_id").asc_nulls_last(), F.rand(0))
+    return materialize(ordered.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+
+
 def without_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The document of the least id of each class. Documents without an id stay."""
-    gone = materialize(near_duplicates(documents).where("not kept").select("doc_id").distinct(), "near-duplicates")
-    return join_measured(documents, gone, "doc_id", F.lit(24), "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    """One row of each class, that of the least id, also if ids are missing or repeated."""
+    rows = _with_row_ids(documents)
+    found = near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"))
+    gone = materialize(found.where("not kept").select(F.col("doc_id").alias("__row")), "near-duplicates")
+    return join_measured(rows, gone, "__row", F.lit(24), "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
