@@ -4,7 +4,8 @@ Each match of the split pattern is merged on its own. A segment tree over the
 match's byte positions holds the rank of the pair that starts at each live
 token; its root is the leftmost pair of the lowest rank, and a merge updates
 only the merged token and its two live neighbours, so a match of n bytes takes
-O(n log n) steps even where a text is one endless "word".
+O(n log n) steps even where a text is one endless "word". The trees of short
+matches lie in one array and are merged together, a step at a time.
 
 Nothing is shuffled: every text is encoded where it is read. A null or empty
 text has no tokens and decodes to no bytes.
@@ -15,8 +16,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import struct
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,15 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.llm.common import ship_package
+from eventide.llm.merging import LONGEST_PIECE, NO_RANK, PairRanks, in_groups, merge_pieces
 
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Encoded matches kept per Python worker; the table is emptied when it is full.
-CACHED_MATCHES = 400_000
-# Stands for a pair that is no token; every real rank is lower.
-NO_RANK = 1 << 40
+CACHED_MATCHES = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -98,17 +99,47 @@ class Encoder:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}  # little-endian ids by match
-
-    def encode(self, text: str | None) -> np.ndarray:
-        matches = self.split(text or "")
-        if new := set(matches).difference(self.known):
-            if len(self.known) > CACHED_MATCHES:
+        pairs = [
+            (ranks[token[:i]], ranks[token[i:]], rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if token[:i] in ranks and token[i:] in ranks
+        ]
+        left, right, merged = np.array(pairs, dtype=np.int64).T
+        self.pairs = PairRanks(left, right, merged, merged)
+        self.bytes = np.array([ranks[bytes([byte])] for byte in range(256)], dtype=np.int64)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text; null has none."""
+        for together in in_groups(texts):
+            split = [self.split(text) for text in together]
+            new = set().union(*split).difference(self.known)
+            if len(self.known) + len(new) > CACHED_MATCHES:
                 self.known.clear()
-                new = set(matches)
-            for match in new:
-                ids = merge_bytes(match.encode("utf-8"), self.ranks)
-                self.known[match] = struct.pack(f"<{len(ids)}i", *ids)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, matches)), dtype="<i4")
+                new = set().union(*split)
+            self._learn(list(new))
+            for matches in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, matches)), dtype="<i4")
+
+    def _learn(self, matches: list[str]) -> None:
+        """Merge new matches: tokens as they are, short ones together, long ones one at a time."""
+        short, pieces = [], []
+        for match in matches:
+            piece = match.encode()
+            if (rank := self.ranks.get(piece)) is not None:
+                self.known[match] = rank.to_bytes(4, "little")
+            elif len(piece) <= LONGEST_PIECE:
+                short.append(match)
+                pieces.append(piece)
+            else:
+                ids = merge_bytes(piece, self.ranks)
+                self.known[match] = np.array(ids, dtype="<i4").tobytes()
+        if pieces:
+            symbols = self.bytes[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+            lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+            tokens, counts = merge_pieces(symbols, lengths, self.pairs)
+            ids, bounds = tokens.astype("<i4").tobytes(), [0, *(4 * np.cumsum(counts)).tolist()]
+            self.known.update(zip(short, [ids[a:b] for a, b in pairwise(bounds)]))
 
     def decode(self, ids) -> bytes:
         return b"".join([self.tokens[i] for i in ids.tolist()]) if ids is not None else b""
@@ -133,7 +164,7 @@ def encode(texts: DataFrame, ranks_path: str, text: str = "text", ids: str = "id
     @F.pandas_udf("array<int>")
     def run(column: pd.Series) -> pd.Series:
         encoder = _encoder(shared.value)
-        return pd.Series([encoder.encode(x) for x in column], dtype=object)
+        return pd.Series(list(encoder.encode(column)), dtype=object)
 
     return texts.withColumn(ids, run(texts[text]))
 

@@ -9,6 +9,8 @@ length lie in one array, so a step costs a few array operations for all of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 # Longer pieces are rare; callers merge them one at a time.
@@ -18,6 +20,22 @@ NO_RANK = 1 << 24
 # Pieces in one array: few enough for the processor's cache.
 TOGETHER = 8192
 _NO_TOKEN = (1 << 31) - 1
+# Texts are taken together up to so many characters, so that many new pieces are merged at once.
+TOGETHER_CHARS = 3_000_000
+
+
+def in_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts (null: empty) in lists of about TOGETHER_CHARS, a longer text being in a list's last place."""
+    held: list[str] = []
+    chars = 0
+    for text in texts:
+        held.append(text or "")
+        chars += len(held[-1])
+        if chars >= TOGETHER_CHARS:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
 
 
 class PairRanks:

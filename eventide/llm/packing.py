@@ -18,17 +18,15 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
 from eventide.llm.common import ship_package
+from eventide.llm.word_tokens import VOCABULARY_FILE, word_tokenizer
 
-VOCABULARY_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 # Windows that one batch of rests fills, all but a small part that differencing may leave uneven.
@@ -37,8 +35,6 @@ UNEVEN_SHARE = 0.005
 # Rests are cut into pieces of a quarter sequence at most: several pieces in each
 # window leave about 1 % of padding, uncut rests three times as much.
 CUTS = 4
-# Token ids of words kept per Python worker; the table is emptied when it is full.
-CACHED_WORDS = 600_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -78,48 +74,6 @@ def windows_of(lengths: list[int], capacity: int) -> list[list[int]]:
         count += 1
 
 
-class WordTokenizer:
-    """Token ids of texts; words between blanks are encoded once and remembered.
-
-    The vocabulary drops white space before it merges, so the ids of a text are
-    those of its words in a row.
-    """
-
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}  # little-endian ids by word
-
-    def learn(self, words: list[str]) -> None:
-        """Encode the words as one text and deal its ids out by their places."""
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ends = np.cumsum([len(word) + 1 for word in words])
-        starts = np.fromiter((start for start, _ in found.offsets), dtype=np.int64)
-        bounds = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        self.known.update(
-            (word, ids[bounds[i] : bounds[i + 1]]) for i, word in enumerate(words)
-        )
-
-    def encode(self, text: str | None) -> np.ndarray:
-        text = text or ""
-        if text.isascii():  # the vocabulary lower-cases anyway; fewer words are then new
-            text = text.lower()
-        words = text.replace("\n", " ").split(" ")
-        if new := set(words).difference(self.known):
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = set(words)
-            self.learn(list(new))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
-
-
-@lru_cache(maxsize=1)
-def _tokenizer(vocabulary: str) -> WordTokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return WordTokenizer(vocabulary)
-
-
 def pack_rows(rows: Iterator[tuple[int, np.ndarray]], capacity: int, first_id: int) -> Iterator[list[tuple]]:
     """Pieces of the documents ``(doc_id, ids)``, a document or a batch of rests at a time."""
     room = int(BATCH_WINDOWS * capacity * (1 - UNEVEN_SHARE))
@@ -170,12 +124,12 @@ def pack(documents: DataFrame, vocabulary_path: str, capacity: int = SEQUENCE_TO
         shared = documents.sparkSession.sparkContext.broadcast(file.read())  # under 2 MB
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(shared.value)
+        tokenizer = word_tokenizer(shared.value)
         end = np.array([END_ID], dtype="<u4")
         rows = (
-            (doc_id, np.concatenate([tokenizer.encode(text), end]))
+            (doc_id, np.concatenate([ids, end]))
             for batch in batches
-            for doc_id, text in zip(batch["doc_id"], batch["text"])
+            for doc_id, ids in zip(batch["doc_id"], tokenizer.encode(batch["text"]))
         )
         for pieces in pack_rows(rows, capacity, TaskContext.get().partitionId() << 40):
             yield pd.DataFrame(pieces, columns=[field.split()[0] for field in PIECES.split(", ")])

@@ -21,13 +21,11 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from eventide.llm.merging import LONGEST_PIECE, PairRanks, merge_pieces
+from eventide.llm.merging import LONGEST_PIECE, PairRanks, in_groups, merge_pieces
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Token ids of words kept per Python worker; the table is emptied when it is full.
 CACHED_WORDS = 1_000_000
-# Texts are taken together up to so many characters, so that many new words are merged at once.
-TOGETHER_CHARS = 3_000_000
 # Characters up to here are merged together, if their lower case is one character up to here too.
 PLAIN_CHARS = 0x250
 LETTER, NUMBER, MARK, OTHER = 1, 2, 3, 9
@@ -55,16 +53,8 @@ class WordTokenizer:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; null has none."""
-        held: list[str] = []
-        chars = 0
-        for text in texts:
-            held.append(text or "")
-            chars += len(held[-1])
-            if chars >= TOGETHER_CHARS:
-                yield from self._encode_together(held)
-                held, chars = [], 0
-        if held:
-            yield from self._encode_together(held)
+        for together in in_groups(texts):
+            yield from self._encode_together(together)
 
     def _encode_together(self, texts: list[str]) -> Iterator[np.ndarray]:
         # The vocabulary lower-cases anyway; fewer words are then new.
