@@ -23,8 +23,9 @@ touches.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import schemas
@@ -43,6 +44,8 @@ from eventide.streaming.users import current_users_of, run_users_table, upsert_u
 TXN_BATCH_BASE = 1 << 40
 
 ALERT_COLUMNS = ["kafka_partition", "kafka_offset", "user_id", "transaction_id", "window_start", "code", "message"]
+EMITTED = ("kafka_partition int, kafka_offset bigint, user_id bigint, transaction_id bigint, "
+           "window_start timestamp, code bigint, message string, _batch bigint")
 _TXN_COLUMNS = [f.name for f in schemas.TXN_LOG.fields]
 
 
@@ -235,11 +238,7 @@ def transaction_alerts_update_stream(spark: SparkSession, data_dir: str, out_dir
     """The update-style alert stream; returns every emission with its batch id."""
     root = out_dir or work_dir(spark, "alerts-update-stream")
     emitted = read_batches(spark, run_native_update_stream(spark, data_dir, root))
-    if emitted is None:
-        return spark.createDataFrame([], ", ".join(
-            ["kafka_partition int", "kafka_offset bigint", "user_id bigint", "transaction_id bigint",
-             "window_start timestamp", "code bigint", "message string", "_batch bigint"]))
-    return emitted
+    return emitted if emitted is not None else spark.createDataFrame([], EMITTED)
 
 
 # ----------------------------------------------------------------------------- increments
@@ -282,11 +281,11 @@ def alerts_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: str |
 # ----------------------------------------------------------------------------- live users
 
 
-def _publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: int, files: int) -> None:
+def publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: int, files: int) -> Iterator[int]:
     """Publish both topics into one envelope topic, slice by record-time slice, in time order.
 
     Each slice is a folder written by up to ``files`` tasks, one after another,
-    so the file source sees the slices in order. Slices that an earlier run
+    so the file source sees the slices in order; each is yielded once it is there. Slices that an earlier run
     completed are left alone; one that it broke off is written again, and
     records that are then there twice count once.
     """
@@ -311,6 +310,7 @@ def _publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices:
     for i in range(slices):
         slice_dir = f"{topic_dir}/slice-{i}"
         if path_exists(spark, f"{slice_dir}/_SUCCESS"):
+            yield i
             continue
         cond = F.lit(True)
         if i > 0:
@@ -318,9 +318,10 @@ def _publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices:
         if i < slices - 1:
             cond = cond & (F.col("ts") < F.lit(edges[i]))
         envelope.where(cond).repartition(files).write.mode("append").parquet(slice_dir)
+        yield i
 
 
-def _envelope_schema():
+def envelope_schema():
     from pyspark.sql import types as T
 
     return T.StructType([
@@ -330,7 +331,7 @@ def _envelope_schema():
     ])
 
 
-def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int, handle_extra=None,
+def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int,
                    files_per_slice: int | None = None) -> AlertState:
     """Replay both topics as one time-ordered stream; users change while alerts run.
 
@@ -341,9 +342,10 @@ def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int, h
     state = AlertState(root)
     topic_dir = f"{root}/_published"
     files = files_per_slice or max(1, spark.sparkContext.defaultParallelism)
-    _publish_slices(spark, data_dir, topic_dir, slices, files)
+    if not list(publish_slices(spark, data_dir, topic_dir, slices, files)):
+        return state
     # A micro-batch takes as many files as a slice has at most, in time order.
-    stream = spark.readStream.schema(_envelope_schema()).option("maxFilesPerTrigger", files).parquet(f"{topic_dir}/slice-*")
+    stream = spark.readStream.schema(envelope_schema()).option("maxFilesPerTrigger", files).parquet(f"{topic_dir}/slice-*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -351,8 +353,6 @@ def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int, h
             users = batch.where(F.col("topic") == "users").select("user.*")
             txn = batch.where(F.col("topic") == "transactions").select("transaction.*")
             apply_batch(spark, state, batch_id, txn=txn, user_changes=users, emit=True)
-            if handle_extra is not None:
-                handle_extra(state, txn, batch_id)
         finally:
             batch.unpersist()
 
@@ -364,23 +364,5 @@ def alerts_stream_fresh_users(spark: SparkSession, data_dir: str, out_dir: str |
                               slices: int = 6) -> DataFrame:
     """Update-style alerts that look users up in the users table as it stands at each emission."""
     state = run_live_users(spark, data_dir, out_dir or work_dir(spark, "alerts-fresh-users"), slices)
-    return read_batches(spark, state.emitted)
-
-
-def join_users_live_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           slices: int = 6) -> DataFrame:
-    """Transactions joined, as they stream, to the users table current at processing time."""
-    root = out_dir or work_dir(spark, "join-live-users")
-    joined_path = f"{root}/joined"
-
-    def join_batch(state: AlertState, txn: DataFrame, batch_id: int) -> None:
-        users = current_users_of(spark, state.users)
-        recs = txn.where(F.col("user_id").isNotNull()).dropDuplicates(["kafka_partition", "kafka_offset"])
-        out = recs.select("kafka_partition", "kafka_offset", F.col("id").alias("transaction_id"),
-                          "user_id").join(users, "user_id", "inner")
-        write_batch(out, joined_path, batch_id)
-
-    run_live_users(spark, data_dir, root, slices, handle_extra=join_batch)
-    joined = read_batches(spark, joined_path)
-    w = Window.partitionBy("kafka_partition", "kafka_offset").orderBy(BATCH)
-    return joined.withColumn("_first", F.row_number().over(w)).where("_first = 1").drop("_first")
+    emitted = read_batches(spark, state.emitted)
+    return emitted if emitted is not None else spark.createDataFrame([], EMITTED)

@@ -1,11 +1,10 @@
 """The alert service on raw Avro topics: users and transactions in, framed alerts out.
 
 One stream reads all topics. A micro-batch decodes its records once, puts
-undecodable ones into the quarantine, republishes users under their id and
-applies the rest to the alert state (see ``streaming.alerts``). When the run
-has caught up with its topics, the alerts that are not in the alerts topic yet
-are appended to it: a user who turns up after a transaction still counts, and
-how the topics were cut into batches makes no difference.
+undecodable ones into the quarantine, republishes users under their id and hands
+the rest to the live alerts (see ``streaming.live_alerts``), which are in the
+alerts topic when the batch ends. A user who turns up after a transaction still
+counts, and how the topics were cut into batches makes no difference.
 """
 
 from __future__ import annotations
@@ -22,9 +21,8 @@ from eventide.operators.alerts import with_alert_fields
 from eventide.plans.records import alert_records
 from eventide.session import materialize, work_dir
 from eventide.sources import tables
-from eventide.streaming.alerts import AlertState, apply_batch
-from eventide.streaming.common import BATCH, read_batches, read_stream, run_to_completion, write_batch
-from eventide.streaming.users import current_users_of
+from eventide.streaming.common import read_stream, run_to_completion, write_batch
+from eventide.streaming.live_alerts import accept, publish, still_known
 
 # Republished users follow all records that the rekeyed topic already holds.
 BEHIND_ALL = 1 << 62
@@ -40,32 +38,16 @@ def _republish(users: DataFrame, registry: T.Registry, topic_dir: str, batch_id:
                              "ts"), topic_dir, batch_id)
 
 
-def _publish_alerts(spark: SparkSession, state: AlertState, registry: T.Registry, topic_dir: str) -> None:
-    """Append the alerts of known users that earlier runs have not published."""
-    candidates = read_batches(spark, state.candidates)
-    if candidates is None:
-        return
-    due = candidates.join(current_users_of(spark, state.users).select("user_id"), "user_id", "left_semi")
-    records = alert_records(with_alert_fields(due), registry).select(
-        F.col("kafka_partition").alias("source_partition"), F.col("kafka_offset").alias("source_offset"),
-        "user_id", "transaction_id", "key", "value")
-    published = read_batches(spark, topic_dir)
-    run = 0
-    if published is not None:
-        last = published.agg(F.max(BATCH)).first()[0]
-        run = 0 if last is None else last + 1
-        records = records.join(published.select("source_partition", "source_offset"),
-                               ["source_partition", "source_offset"], "left_anti")
-    # Written apart first: a folder cannot be read and extended in one step.
-    write_batch(materialize(records, "due-alerts"), topic_dir, run)
-
-
 def run_alert_service(spark: SparkSession, records: DataFrame, registry: T.Registry, root: str) -> str:
     """Process what the stream of raw ``records`` holds now; returns the folder of the alerts topic.
 
     Called again on the same ``root``, it goes on after the last record.
     """
-    state = AlertState(root)
+
+    def framed(due: DataFrame) -> DataFrame:
+        return alert_records(with_alert_fields(due), registry).select(
+            F.col("kafka_partition").alias("source_partition"), F.col("kafka_offset").alias("source_offset"),
+            "user_id", "transaction_id", "key", "value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(T.decode_topics(batch, registry, AVRO_TOPICS), "decoded-records")
@@ -83,20 +65,21 @@ def run_alert_service(spark: SparkSession, records: DataFrame, registry: T.Regis
             bytes_to_long("key").alias("user_id"), "kafka_offset", "kafka_partition",
             F.when(F.col("value").isNotNull(), profile).alias("profile")))
         transactions = accepted.where(F.col("topic") == TOPIC_TRANSACTIONS).select(*schemas.TXN_LOG.fieldNames())
-        apply_batch(spark, state, batch_id, txn=transactions, user_changes=changes, drop_late=True)
+        accept(spark, root, batch_id, transactions, changes)
+        publish(spark, root, framed)
 
     run_to_completion(records, "alert-service", f"{root}/_checkpoint", handle)
-    _publish_alerts(spark, state, registry, f"{root}/alerts")
     return f"{root}/alerts"
 
 
 def alert_service_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the alert service over the landed topics; returns the alerts topic."""
+    """Run the alert service over the landed topics; returns its alerts of users who are still known."""
     registry = T.Registry(tables.registry(spark, data_dir))
     stream = read_stream(spark, data_dir, "service_records", max_files_per_trigger)
-    topic = run_alert_service(spark, stream, registry, out_dir or work_dir(spark, "alert-service"))
-    published = read_batches(spark, topic)
+    root = out_dir or work_dir(spark, "alert-service")
+    run_alert_service(spark, stream, registry, root)
+    published = still_known(spark, root)
     if published is None:
         return spark.createDataFrame([], ALERT_RECORD_COLUMNS)
-    return published.drop(BATCH)
+    return published.select([field.split()[0] for field in ALERT_RECORD_COLUMNS.split(", ")])

@@ -1,12 +1,10 @@
 """The users table kept current from the users changelog read as a stream.
 
-The table is hash-bucketed by user id and stored as versions,
-``<table>/v=<batch id>/bucket=<b>``: a micro-batch writes a new version of
-only the buckets it touches, merging its records into each bucket's previous
-version by key (greatest offset wins; a tombstone is kept as a row with a
-null profile so an older record arriving later cannot bring a deleted user
-back). Readers take, for every bucket, its newest complete version. A re-run
-of a batch rewrites the same version from the same inputs.
+The table is a log of changes: a micro-batch appends, under its batch id, the
+last record that it holds of each user (a delete has a null profile), so a re-run
+of a batch replaces its own rows. Readers take the latest row of each user by
+offset, whatever the order of the batches. ``compact`` writes the latest rows
+alone into a new table, which the next run can go on with.
 """
 
 from __future__ import annotations
@@ -16,85 +14,33 @@ from pyspark.sql import functions as F
 
 from eventide.operators.tables import latest_by_key
 from eventide.session import work_dir
-from eventide.streaming.common import read_stream, run_to_completion
-
-_VERSION_WIDTH = 12
-DEFAULT_BUCKETS = 64
-_COLUMNS = ["user_id", "kafka_offset", "kafka_partition", "profile"]
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-
-
-def _bucket_versions(spark: SparkSession, table: str) -> dict[int, list[tuple[int, str]]]:
-    """bucket -> [(version, path)] of complete versions, from a listing of the table folder."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    out: dict[int, list[tuple[int, str]]] = {}
-    if not fs.exists(root):
-        return out
-    for vstatus in fs.listStatus(root):
-        vname = vstatus.getPath().getName()
-        if not (vstatus.isDirectory() and vname.startswith("v=")):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(vstatus.getPath(), "_SUCCESS")):
-            continue
-        version = int(vname[2:])
-        for bstatus in fs.listStatus(vstatus.getPath()):
-            bname = bstatus.getPath().getName()
-            if bstatus.isDirectory() and bname.startswith("bucket="):
-                out.setdefault(int(bname[7:]), []).append((version, bstatus.getPath().toString()))
-    return out
-
-
-def _current_paths(spark: SparkSession, table: str, before: int | None = None,
-                   only: set[int] | None = None) -> list[str]:
-    paths = []
-    for bucket, versions in _bucket_versions(spark, table).items():
-        if only is not None and bucket not in only:
-            continue
-        usable = [v for v in versions if before is None or v[0] < before]
-        if usable:
-            paths.append(max(usable)[1])
-    return paths
-
-
-def read_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """Newest complete rows of every bucket (optionally from versions older than ``before``)."""
-    paths = _current_paths(spark, table, before)
-    if not paths:
-        return None
-    return spark.read.parquet(*paths).select(*_COLUMNS)
-
-
-def upsert_users(spark: SparkSession, table: str, changes: DataFrame, version: int,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge user changelog records into the buckets they touch, writing version ``version``."""
-    rows = changes.where(F.col("user_id").isNotNull()).select(*_COLUMNS).withColumn("bucket", _bucket(buckets))
-    touched = {r[0] for r in rows.select("bucket").distinct().collect()}  # at most `buckets` values
-    if not touched:
-        return
-    prev_paths = _current_paths(spark, table, before=version, only=touched)
-    if prev_paths:
-        prev = spark.read.parquet(*prev_paths).select(*_COLUMNS).withColumn("bucket", _bucket(buckets))
-        rows = prev.unionByName(rows)
-    merged = latest_by_key(
-        rows.withColumn("_v", F.struct("kafka_offset", "kafka_partition", "profile")), "user_id", ["_v"], "_v",
-    ).select("user_id", F.col("_v.kafka_offset").alias("kafka_offset"),
-             F.col("_v.kafka_partition").alias("kafka_partition"), F.col("_v.profile").alias("profile"))
-    (merged.withColumn("bucket", _bucket(buckets))
-           .write.mode("overwrite").partitionBy("bucket")
-           .parquet(f"{table}/v={version:0{_VERSION_WIDTH}d}"))
+from eventide.streaming.common import read_batches, read_stream, run_to_completion, write_batch
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    """The last change of each user: user_id, kafka_offset, kafka_partition, profile."""
+    row = F.struct("kafka_offset", "kafka_partition", "profile")
+    return latest_by_key(changes.withColumn("_change", row), "user_id", ["_change"], "_change").select("user_id", "_change.*")
+
+
+def upsert_users(spark: SparkSession, table: str, changes: DataFrame, batch_id: int) -> None:
+    """Append what ``changes`` of the users changelog leave of each user."""
+    write_batch(_latest(changes), table, batch_id)
+
+
+def compact(spark: SparkSession, table: str, into: str) -> None:
+    """Write the latest change of each user to the new table ``into``, as its batch -1."""
+    changes = read_batches(spark, table)
+    if changes is not None:
+        write_batch(_latest(changes), into, -1)
 
 
 def current_users_of(spark: SparkSession, table: str) -> DataFrame:
-    """Live users of the newest version: user_id, email, phone_number."""
-    v = read_version(spark, table)
-    if v is None:
+    """Live users of the table: user_id, email, phone_number."""
+    changes = read_batches(spark, table)
+    if changes is None:
         return spark.createDataFrame([], "user_id bigint, email string, phone_number string")
-    return v.where(F.col("profile").isNotNull()).select(
+    return _latest(changes).where(F.col("profile").isNotNull()).select(
         "user_id", F.col("profile.email").alias("email"), F.col("profile.phone_number").alias("phone_number"))
 
 
