@@ -69,6 +69,7 @@ JOBS: dict[str, Job] = {
     "record_schema_usage": records.record_schema_usage,
     "decode_avro_transactions": records.decode_avro_transactions,
     "decode_avro_users": records.decode_avro_users,
+    "transactions_under_new_schema": records.transactions_under_new_schema,
     "record_decode_rejects": records.record_decode_rejects,
     "land_raw_transactions": records.land_raw_transactions,
     "rekey_users_stage": records.rekey_users_stage,

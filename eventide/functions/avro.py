@@ -20,16 +20,14 @@ A framed value is a zero byte, a 4-byte big-endian schema id and the body.
 from __future__ import annotations
 
 import json
-import struct as _struct
 from collections.abc import Sequence
 
-import pandas as pd
 import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import _parse_datatype_string
+
+from eventide.functions import avro_columns
 
 Layout = Sequence[tuple[str, str]]
 HEADER_BYTES = 5
@@ -134,83 +132,21 @@ def encode_body(layout: Layout, values: dict[str, Column]) -> Column:
 
 # ---------------------------------------------------------------- decoding
 #
-# Decoding walks each value byte by byte: every field's position depends on
-# the lengths of the fields before it. As column expressions that chain grows
-# with every field and defeats predicate pushdown, so values are decoded by a
-# small Arrow-batched function instead; Spark still partitions the work and
-# no row leaves its task.
+# Every field's position depends on the lengths of the fields before it. As
+# column expressions that chain grows with every field and defeats predicate
+# pushdown, so an Arrow function decodes whole batches, field by field (see
+# ``avro_columns``); Spark still partitions the work and no row leaves its task.
 
 _SPARK_TYPES = {"long": "bigint", "int": "int", "double": "double", "boolean": "boolean", "string": "string"}
 
 
-class _Malformed(Exception):
-    pass
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    raw = 0
-    for i in range(10):
-        if pos + i >= len(buf):
-            raise _Malformed("ends early")
-        b = buf[pos + i]
-        raw |= (b & 0x7F) << (7 * i)
-        if b < 0x80:
-            raw &= (1 << 64) - 1
-            value = (raw >> 1) ^ -(raw & 1)
-            return value, pos + i + 1
-    raise _Malformed("varint longer than 10 bytes")
-
-
-def _read(kind: str, buf: bytes, pos: int):
-    if kind in ("long", "int"):
-        return _read_long(buf, pos)
-    if kind == "double":
-        if pos + 8 > len(buf):
-            raise _Malformed("ends early")
-        return _struct.unpack_from("<d", buf, pos)[0], pos + 8
-    if kind == "boolean":
-        if pos >= len(buf):
-            raise _Malformed("ends early")
-        return buf[pos] == 1, pos + 1
-    if kind == "string":
-        n, pos = _read_long(buf, pos)
-        if n < 0 or pos + n > len(buf):
-            raise _Malformed("bad string length")
-        try:
-            return buf[pos:pos + n].decode("utf-8"), pos + n
-        except UnicodeDecodeError as exc:
-            raise _Malformed("invalid UTF-8") from exc
-    raise ValueError(kind)
-
-
-def decode_value(buf: bytes | None, layout: Layout, start: int = HEADER_BYTES) -> tuple:
-    """Field values of one value plus the end position (None when malformed)."""
-    values: list = [None] * len(layout)
-    if buf is None:
-        return (*values, None)
-    pos = start
-    try:
-        for i, (_, kind) in enumerate(layout):
-            if kind.startswith("?"):
-                branch, pos = _read_long(buf, pos)
-                if branch == 0:
-                    continue
-                if branch != 1:
-                    raise _Malformed("bad union index")
-                kind = kind[1:]
-            values[i], pos = _read(kind, buf, pos)
-    except _Malformed:
-        return (*values, None)
-    return (*values, pos)
-
-
 def _ship_by_value() -> None:
-    """Send this module's code with the function, so executors need no install of the package."""
+    """Send the reader's code with the function, so executors need no install of the package."""
     import sys
 
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(sys.modules[avro_columns.__name__])
 
 
 def decoder(layouts: Sequence[Layout], start: int = HEADER_BYTES):
@@ -230,30 +166,14 @@ def decoder(layouts: Sequence[Layout], start: int = HEADER_BYTES):
                 raise ValueError(f"field {name!r} has two types")
             if name not in names:
                 names.append(name)
-    position = {lay: [names.index(n) for n, _ in lay] for lay in layouts}
     ddl = ", ".join(f"`{n}` {_SPARK_TYPES[kinds[n]]}" for n in names)
-    arrow_types = {k: to_arrow_type(_parse_datatype_string(_SPARK_TYPES[k])) for k in set(kinds.values())}
+    fields = {n: kinds[n] for n in names}
     _ship_by_value()
+    read_batch = avro_columns.read_batch
 
-    @F.pandas_udf(f"{ddl}, `_avro_end` int")
-    def decode(which: pd.Series, values: pd.Series) -> pd.DataFrame:
-        rows = []
-        width = len(names)
-        for w, v in zip(which, values):
-            row = [None] * (width + 1)
-            if w is not None and not pd.isna(w):
-                lay = layouts[int(w)]
-                *fields, end = decode_value(None if v is None else bytes(v), lay, start)
-                for i, f in zip(position[lay], fields):
-                    row[i] = f
-                row[width] = end
-            rows.append(row)
-        # Each column has its own Arrow type: longs never pass through floats, NaN is not null.
-        columns = list(zip(*rows)) or [()] * (width + 1)
-        kinds_in_order = [arrow_types[kinds[n]] for n in names] + [pa.int32()]
-        return pd.DataFrame({
-            n: pd.Series(pd.arrays.ArrowExtensionArray(pa.array(c, kind)))
-            for n, c, kind in zip([*names, "_avro_end"], columns, kinds_in_order)})
+    @F.arrow_udf(f"{ddl}, `_avro_end` int")
+    def decode(which: pa.Array, values: pa.Array) -> pa.Array:
+        return read_batch(which, values, layouts, start, fields)
 
     # Marked non-deterministic only so that the optimizer neither pushes filters
     # on decoded fields below it nor copies the call into them: each value is

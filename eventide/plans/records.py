@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.config import AVRO_TOPICS, TOPIC_SPLITTER_INPUT, TOPIC_USERS_REKEYED, subject_of
+from eventide.config import AVRO_TOPICS, TOPIC_SPLITTER_INPUT, TOPIC_TRANSACTIONS, TOPIC_USERS_REKEYED, subject_of
 from eventide.functions import avro
 from eventide.functions.binary import bytes_to_long, long_to_bytes, utf8_decode, utf8_encode
 from eventide.operators import topics as T
 from eventide.operators.alerts import alerts
 from eventide.operators.conform import conform_transactions as conform
 from eventide.operators.records import records_once
+from eventide.operators.schema_change import read_under
 from eventide.operators.tables import current_users
 from eventide.plans.splitter import split_records, split_values
 from eventide.session import work_dir
@@ -82,6 +83,25 @@ def decode_avro_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.decoded_transactions(raw, registry)
 
 
+# A changed Transaction record: no direction, always a country, and a currency.
+PROPOSED_TRANSACTION = """
+{"type": "record", "name": "Transaction", "fields": [
+    {"name": "id", "type": "long"},
+    {"name": "amount", "type": "double", "default": 0},
+    {"name": "type", "type": "string"},
+    {"name": "country", "type": "string"},
+    {"name": "userId", "type": ["null", "long"], "default": null},
+    {"name": "currency", "type": "string", "default": "EUR"}]}
+"""
+
+
+def transactions_under_new_schema(spark: SparkSession, data_dir: str,
+                                  new_definition: str = PROPOSED_TRANSACTION) -> DataFrame:
+    """All stored transactions as a changed record definition would read them, before it is registered."""
+    raw, registry = _raw(spark, data_dir)
+    return read_under(raw, registry, TOPIC_TRANSACTIONS, new_definition)
+
+
 def decode_avro_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed users from both users topics; rekeyed tombstones become deletes."""
     raw, registry = _raw(spark, data_dir)

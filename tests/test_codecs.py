@@ -6,6 +6,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
+from avro_model import decode_value
 from eventide.catalog import JOBS
 from eventide.functions import avro
 from eventide.functions.binary import bytes_to_long, long_to_bytes, utf8_decode
@@ -34,18 +35,18 @@ def test_encode_matches_known_bytes(spark, layout, values, hexed):
 
 @pytest.mark.parametrize("layout,values,hexed", FIXED)
 def test_decode_known_bytes(layout, values, hexed):
-    *fields, end = avro.decode_value(bytes.fromhex(hexed), layout, start=0)
+    *fields, end = decode_value(bytes.fromhex(hexed), layout, start=0)
     assert tuple(fields) == values and end == len(bytes.fromhex(hexed))
 
 
 def test_malformed_bodies():
     good = bytes.fromhex("0200000000000004400102770204504c02f601")
-    assert avro.decode_value(good[:-2], TRANSACTION_RECORD, 0)[-1] is None          # ends early
-    assert avro.decode_value(good[:-3] + b"\x04\xf6\x01", TRANSACTION_RECORD, 0)[-1] is None  # union index 2
+    assert decode_value(good[:-2], TRANSACTION_RECORD, 0)[-1] is None          # ends early
+    assert decode_value(good[:-3] + b"\x04\xf6\x01", TRANSACTION_RECORD, 0)[-1] is None  # union index 2
     bad_utf8 = bytes.fromhex("020000000000000440010277") + b"\x02\x04\xff\xfe" + b"\x00"
-    assert avro.decode_value(bad_utf8, TRANSACTION_RECORD, 0)[-1] is None
-    assert avro.decode_value(good + b"\x00", TRANSACTION_RECORD, 0)[-1] == len(good)  # trailing byte left
-    assert avro.decode_value(b"\xff" * 11, (("id", "long"),), 0)[-1] is None         # varint too long
+    assert decode_value(bad_utf8, TRANSACTION_RECORD, 0)[-1] is None
+    assert decode_value(good + b"\x00", TRANSACTION_RECORD, 0)[-1] == len(good)  # trailing byte left
+    assert decode_value(b"\xff" * 11, (("id", "long"),), 0)[-1] is None         # varint too long
 
 
 def test_round_trip_random_records(spark):
@@ -58,7 +59,7 @@ def test_round_trip_random_records(spark):
     df = spark.createDataFrame(rows, "id bigint, amount double, outgoing boolean, type string, "
                                      "country string, userId bigint")
     enc = df.select(avro.encode_framed(TRANSACTION_RECORD, {c: F.col(c) for c in df.columns}, 2).alias("value"))
-    decoded = [avro.decode_value(bytes(r.value), TRANSACTION_RECORD) for r in enc.collect()]
+    decoded = [decode_value(bytes(r.value), TRANSACTION_RECORD) for r in enc.collect()]
     assert [tuple(d[:-1]) for d in decoded] == rows
     assert all(bytes(r.value)[:5] == b"\x00\x00\x00\x00\x02" for r in enc.collect())
 
@@ -98,7 +99,7 @@ def _brute_decode(raw_rows, registry_rows, topic):
             elif f"{topic}-value" not in subjects[sid]:
                 reason = "schema_mismatch"
             else:
-                end = avro.decode_value(v, layout)[-1]
+                end = decode_value(v, layout)[-1]
                 reason = "bad_body" if end is None else ("trailing_bytes" if end < len(v) else None)
         if reason is None and topic == "users_rekeyed" and (r.key is None or len(r.key) != 8):
             reason = "bad_key"
@@ -130,7 +131,7 @@ def test_published_alert_values_decode_back(spark, data_root):
     recs = JOBS["publish_alert_records"](spark, f"{data_root}/sf0.001").collect()
     assert recs
     for r in recs:
-        user, txn, code, msg, end = avro.decode_value(bytes(r.value), ALERT_RECORD)
+        user, txn, code, msg, end = decode_value(bytes(r.value), ALERT_RECORD)
         assert struct.unpack(">q", bytes(r.key))[0] == user and code == 12 and end == len(r.value)
 
 
@@ -154,3 +155,26 @@ def test_quarantine_summary_adds_up(spark, data_root):
     assert all(summary[(r.topic, r.reason)] == r["count"] for r in records)
     lines = JOBS["json_line_rejects"](spark, d).count()
     assert sum(v for (src, _), v in summary.items() if src.endswith("json lines")) == lines
+
+
+def test_any_bytes_decode_as_value_by_value(spark):
+    """Random and cut bodies, bad UTF-8 and unread rows, against the plain decoder."""
+    rng = random.Random(4)
+    good = bytes.fromhex("f6c001000000000000244001107075726368617365020c506f6c616e6402f601")
+    values = [None, b"", good, good + b"x", b"\xff" * 12]
+    values += [good[: rng.randrange(len(good))] for _ in range(40)]
+    for _ in range(300):
+        changed = bytearray(good)
+        for _ in range(rng.randrange(1, 4)):
+            changed[rng.randrange(len(good))] = rng.randrange(256)
+        values.append(bytes(changed))
+    rows = [(i, i % 3 if i % 7 else None, v) for i, v in enumerate(values)]
+    layouts = [TRANSACTION_RECORD, USER_RECORD, (("id", "long"),)]
+    df = spark.createDataFrame(rows, "i int, which int, value binary")
+    found = {r.i: r for r in avro.decode_layouts(df, layouts, F.col("which"), start=0).collect()}
+    for i, which, value in rows:
+        *fields, end = decode_value(value, layouts[which], 0) if which is not None else (None,)
+        assert found[i]["_avro_end"] == end
+        if end is not None:
+            for (name, _), want in zip(layouts[which], fields):
+                assert found[i][name] == want or want != want

@@ -121,7 +121,7 @@ def test_streams_without_a_flagged_window_are_empty_tables(spark, scratch):
 def test_interrupted_publishing_resumes(spark, scratch):
     data = landed(spark, f"{scratch}/in", [(i, 5, at(i), "PL" if i % 2 else "DE") for i in range(12)])
     topic = f"{scratch}/out/_published"
-    alert_streams._publish_slices(spark, data, topic, 3, 1)
+    list(alert_streams.publish_slices(spark, data, topic, 3, 1))
     Path(topic, "slice-1", "_SUCCESS").unlink()  # as if the second slice had been broken off
     found = alert_streams.alerts_stream_fresh_users(spark, data, f"{scratch}/out", slices=3)
     assert {r.transaction_id for r in found.collect()} == set(range(12))
