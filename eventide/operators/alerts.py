@@ -54,12 +54,15 @@ def alerts_with_contacts(txn: DataFrame, user_log: DataFrame) -> DataFrame:
     return rows.select("kafka_partition", "kafka_offset", "user_id", "transaction_id", "email", "phone_number")
 
 
+# Ranks that one part of a window holds when its emissions are put together.
+BLOCK_RANKS = 1000
+
+
 def _ranked_flagged(keyed: DataFrame) -> DataFrame:
-    """Records of flagged windows, once each, ranked inside their window.
+    """Records of flagged windows, once each, ranked inside their window, as a written table.
 
-    Adds ``_rank`` (1-based in (ts, partition, offset) order), ``_n`` (window
-    size), ``_first`` (rank of the first record whose prefix is flagged) and
-    ``_ids`` (the window's record ids in rank order).
+    Adds ``_rank`` (1-based in (ts, partition, offset) order) and ``_first``
+    (rank of the first record whose prefix is flagged).
     """
     flagged = flagged_windows(keyed)
     hits = join_small(keyed, flagged, GROUP, "inner")
@@ -77,28 +80,25 @@ def _ranked_flagged(keyed: DataFrame) -> DataFrame:
         .withColumn("_lo", F.min("country").over(prefix))
         .withColumn("_hi", F.max("country").over(prefix))
     )
-    return (
-        ranked.withColumn("_first", F.min(F.when(F.col("_lo") != F.col("_hi"), F.col("_rank"))).over(whole))
-        .withColumn("_n", F.count(F.lit(1)).over(whole))
-        .withColumn("_ids", F.collect_list(F.struct(
-            F.col("_rank"), F.col("kafka_partition").alias("p"), F.col("kafka_offset").alias("o"),
-            F.col("transaction_id").alias("t"))).over(whole))
-    )
+    first = F.min(F.when(F.col("_lo") != F.col("_hi"), F.col("_rank"))).over(whole)
+    return materialize(ranked.withColumn("_first", first).drop("_lo", "_hi"), "ranked-records")
 
 
-def _emit(triggers: DataFrame, extra: list[str]) -> DataFrame:
-    """Expand each emitting trigger into the rows of its window up to and including it."""
-    prefix = F.slice(F.array_sort(F.col("_ids")), 1, F.col("_rank"))
-    return triggers.select(
-        F.col("kafka_partition").alias("trigger_partition"),
-        F.col("kafka_offset").alias("trigger_offset"),
-        "user_id", "window_start", *extra,
-        F.explode(prefix).alias("_a"),
-    ).select(
-        "trigger_partition", "trigger_offset",
-        F.col("_a.p").alias("kafka_partition"), F.col("_a.o").alias("kafka_offset"),
-        "user_id", F.col("_a.t").alias("transaction_id"), "window_start", *extra,
-    )
+def _emit(triggers: DataFrame, ranked: DataFrame, extra: list[str]) -> DataFrame:
+    """Join each emitting trigger to the records of its window up to and including it.
+
+    Windows are cut into blocks of ranks. A trigger meets all blocks up to its
+    own, so a large window's emissions are spread by block over many tasks.
+    """
+    block = F.floor(F.col("_rank") / BLOCK_RANKS)
+    records = ranked.select(
+        *GROUP, block.alias("_block"), F.col("_rank").alias("_record_rank"), "kafka_partition", "kafka_offset", "transaction_id")
+    reaching = triggers.select(
+        F.col("kafka_partition").alias("trigger_partition"), F.col("kafka_offset").alias("trigger_offset"),
+        *GROUP, *extra, "_rank", F.explode(F.sequence(F.lit(0).cast("long"), block)).alias("_block"))
+    return reaching.join(records, [*GROUP, "_block"]).where("_record_rank <= _rank").select(
+        "trigger_partition", "trigger_offset", "kafka_partition", "kafka_offset",
+        "user_id", "transaction_id", "window_start", *extra)
 
 
 def update_emissions(txn: DataFrame, user_log: DataFrame) -> DataFrame:
@@ -113,8 +113,7 @@ def update_emissions(txn: DataFrame, user_log: DataFrame) -> DataFrame:
     known = current_users(user_log).select("user_id")
     triggers = ranked.where(F.col("_rank") >= F.col("_first"))
     triggers = triggers.join(known, "user_id", "left_semi")
-    out = _emit(triggers, [])
-    return with_alert_fields(out)
+    return with_alert_fields(_emit(triggers, ranked, []))
 
 
 def update_emissions_asof(txn: DataFrame, user_log: DataFrame) -> DataFrame:
@@ -125,10 +124,9 @@ def update_emissions_asof(txn: DataFrame, user_log: DataFrame) -> DataFrame:
     version is not a delete, and carries its email.
     """
     ranked = _ranked_flagged(keyed_transactions(txn))
-    # Materialized once: the as-of lookup reads its left side three times.
-    triggers = materialize(ranked.where(F.col("_rank") >= F.col("_first")).select(
-        "kafka_partition", "kafka_offset", "user_id", "window_start", "ts", "_rank", "_ids"), "triggers")
+    triggers = ranked.where(F.col("_rank") >= F.col("_first")).select(
+        "kafka_partition", "kafka_offset", "user_id", "window_start", "ts", "_rank")
     looked_up = asof_join(triggers, asof_versions(user_log), key="user_id", ts="ts")
     emitting = looked_up.where(F.col("version.profile").isNotNull()).withColumn(
         "email", F.col("version.profile.email"))
-    return with_alert_fields(_emit(emitting, ["email"]))
+    return with_alert_fields(_emit(emitting, ranked, ["email"]))

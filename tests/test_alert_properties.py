@@ -41,3 +41,15 @@ def test_alerts_match_model_in_any_order(spark, recs, rnd):
     users = user_table(spark, [(1, "one@example.test", at(day=-1), 0), (2, None, at(day=-1), 1)])
     got = {(r.kafka_partition, r.kafka_offset, r.transaction_id) for r in alerts(txn_table(spark, rows), users).collect()}
     assert got == model(rows, known={1})
+
+
+def test_emissions_of_a_large_window_are_dealt_out_by_blocks(spark, monkeypatch):
+    """Every trigger re-alerts all records before it, also across blocks of ranks."""
+    from eventide.operators import alerts as A
+    from helpers import at, txn_table, user_table
+
+    monkeypatch.setattr(A, "BLOCK_RANKS", 4)
+    txn = txn_table(spark, [(i, 1, at(seconds=i), "A" if i < 3 else "B") for i in range(20)])
+    found = A.update_emissions(txn, user_table(spark, [(1, "one@example.test", at(0), 0)])).collect()
+    pairs = {(r.trigger_offset, r.kafka_offset) for r in found}
+    assert len(found) == len(pairs) and pairs == {(t, i) for t in range(3, 20) for i in range(t + 1)}
