@@ -7,9 +7,10 @@ A turn is rendered as
     </turn>
 
 and the parser takes back one backslash before every control string (``###`` or
-``</turn>``) that has one. Each turn is first rendered as it is and parsed again;
-only if the parser does not recover the turn, its control strings get one more
-backslash, after which the round trip is exact for every text.
+``</turn>``) that has one. Each turn is first rendered as it is and parsed again.
+If the parser does not recover the turn, or its text holds a control string at
+all, every control string gets one more backslash. The round trip is then exact,
+and no text can look like the mark of a turn.
 
 Turns are ordered by number, then role and text. A null text or role is empty.
 Everything is Spark SQL expressions; a conversation is one row, and its turns
@@ -63,6 +64,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
     plain = F.concat(_head(F.col("role")), F.col("text"), F.lit(TURN_END))
     same = let(parse(plain), lambda back: (F.size(back) == 1) & (F.get(back, F.lit(0))["text"] == F.col("text")))
+    same = same & ~F.col("text").rlike(CONTROL)
     rows = rows.withColumn("body", F.when(same, F.col("text")).otherwise(escape(F.col("text"))))
     rows = rows.withColumn("head_chars", F.char_length(_head(F.col("role")))).withColumn("body_chars", F.char_length("body"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")

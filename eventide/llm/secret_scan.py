@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.common import join_measured
+from eventide.llm.common import join_measured, let
 from eventide.session import materialize, work_dir
 
 
@@ -149,22 +149,31 @@ def redacted(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFr
     # Findings are joined to the texts' hashes first, so that texts are not joined with them twice.
     blob = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     scanned = scan(documents.select("doc_id", "text"), work_dir(spark, "secret-ledger")).where("findings is not null")
-    found = materialize(scanned.select("blob", "findings").dropDuplicates(["blob"]), "redactions")
+    # Each finding with the end of what comes before it, so that a text is cut in one pass.
+    spans = scanned.select("blob", "findings").dropDuplicates(["blob"]).select("blob", F.inline("findings"))
+    before = Window.partitionBy("blob").orderBy("start", "place").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("before", F.coalesce(F.max("stop").over(before), F.lit(0)))
+    cuts = F.sort_array(F.collect_list(F.struct("start", "place", "kind", "before", "stop")))
+    found = materialize(spans.groupBy("blob").agg(cuts.alias("findings"), F.max("stop").alias("last")), "redactions")
     return _redact(documents.withColumn("__blob", blob), found, documents.columns)
 
 
 def _redact(documents: DataFrame, found: DataFrame, columns: list[str]) -> DataFrame:
-    found = found.select(F.col("blob").alias("__blob"), F.col("findings").alias("__found"))
-    joined = join_measured(documents, found, "__blob", 80 + 48 * F.size("__found"))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
+    found = found.select(F.col("blob").alias("__blob"), F.col("findings").alias("__found"), F.col("last").alias("__last"))
+    joined = join_measured(documents, found, "__blob", 80 + 56 * F.size("__found"))
 
-    def cut(done: Column, x: Column) -> Column:
-        gap = F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.greatest(x["start"] - done["at"], F.lit(0)).cast("int"))
-        mark = F.when(x["start"] >= done["at"], F.concat(F.lit("["), x["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.concat(done["text"], gap, mark).alias("text"), F.greatest(x["stop"], done["at"]).alias("at"))
+    def part(chars: Column, start: Column, stop: Column) -> Column:
+        """Text between two places; with four bytes a character, it is found without a walk through the text."""
+        return F.decode(F.substring(chars, (4 * start + 1).cast("int"), (4 * F.greatest(stop - start, F.lit(0))).cast("int")), "UTF-32")
 
-    rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.char_length("text")))
-    text = F.when(F.col("__found").isNull(), F.col("text")).otherwise(F.aggregate("__found", start, cut, rest))
+    def masked(chars: Column) -> Column:
+        pieces = F.transform("__found", lambda x: F.concat(
+            part(chars, x["before"], x["start"]),
+            F.when(x["start"] >= x["before"], F.concat(F.lit("["), x["kind"], F.lit("]"))).otherwise(""),
+        ))
+        return F.concat(F.array_join(pieces, ""), part(chars, F.col("__last"), F.char_length("text").cast("long")))
+
+    text = F.when(F.col("__found").isNull(), F.col("text")).otherwise(let(F.encode("text", "UTF-32"), masked))
     out = joined.withColumn("text", text)
     if "n_chars" in columns:
         out = out.withColumn("n_chars", F.when(F.col("__found").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
