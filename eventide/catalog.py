@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "multi_country_windows": alerts.multi_country_windows,
     "transaction_alerts_backfill": alerts.transaction_alerts_backfill,
     "spelling_only_alerts": alerts.spelling_only_alerts,
+    "window_edge_misses": alerts.window_edge_misses,
     "alert_rule_backtest": alerts.alert_rule_backtest,
     "late_alert_losses": alerts.late_alert_losses,
     "alerts_by_user": alerts.alerts_by_user,
@@ -71,6 +72,7 @@ JOBS: dict[str, Job] = {
     "decode_avro_users": records.decode_avro_users,
     "transactions_under_new_schema": records.transactions_under_new_schema,
     "record_decode_rejects": records.record_decode_rejects,
+    "replay_quarantined_records": records.replay_quarantined_records,
     "land_raw_transactions": records.land_raw_transactions,
     "rekey_users_stage": records.rekey_users_stage,
     "users_table_from_records": records.users_table_from_records,

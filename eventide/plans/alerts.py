@@ -14,6 +14,7 @@ from eventide.operators import windows as W
 from eventide.operators.lateness import late_flags
 from eventide.operators.records import keyed_transactions, records_once
 from eventide.operators.tables import current_users
+from eventide.operators.window_edges import edge_misses
 from eventide.session import join_small, work_dir
 from eventide.sources import tables
 from eventide.functions.windows import shift
@@ -216,3 +217,8 @@ def alert_rule_backtest(spark: SparkSession, data_dir: str, window_minutes: tupl
 def spelling_only_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """False alarms: alerted windows whose countries differ in nothing but their spelling."""
     return rule_review.spelling_only(*_inputs(spark, data_dir))
+
+
+def window_edge_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions in different countries within 15 minutes that raise no alert."""
+    return edge_misses(*_inputs(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.alerts import alerts
 from eventide.operators.tables import current_users
-from eventide.session import work_dir
+from eventide.session import materialize, work_dir
 from eventide.sources import tables
 from eventide.sources.json_lines import TRANSACTION_FIELDS, USER_FIELDS, format_keyed_line, parse_keyed_lines
 from eventide.sources.sinks import append_topic, write_text
@@ -36,23 +36,25 @@ def load_transactions_json_lines(spark: SparkSession, data_dir: str) -> DataFram
         "source_file", "line_no", "key", "id", "amount", "outgoing", "type", "country", "user_id")
 
 
-def json_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every line the two loaders do not load, with its first failing reason.
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every line that the two loaders do not load, with its first failing reason.
 
-    Rejected lines are written with their text to a quarantine folder.
+    Lines of files that are neither users nor transactions are never loaded.
     """
-    lines = tables.json_lines(spark, data_dir)
     is_users = F.col("source_file").startswith(USERS_PREFIX)
     users = parse_keyed_lines(lines.where(is_users), USER_FIELDS)
     txns = parse_keyed_lines(lines.where(~is_users), TRANSACTION_FIELDS)
-    # Lines of files that are neither users nor transactions are never loaded.
     other = ~F.col("source_file").startswith(TRANSACTIONS_PREFIX)
     txns = txns.withColumn("reason", F.when(other & F.col("reason").isNull(), F.lit("schema_mismatch"))
                            .otherwise(F.col("reason")))
     cols = ["source_file", "line_no", "reason", "line"]
-    bad = users.select(*cols).unionByName(txns.select(*cols)).where(F.col("reason").isNotNull())
+    return users.select(*cols).unionByName(txns.select(*cols)).where(F.col("reason").isNotNull())
+
+
+def json_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rejected lines, written with their text to a quarantine folder."""
     target = out_dir or work_dir(spark, "json-line-quarantine")
-    bad.write.parquet(target)
+    rejected_lines(tables.json_lines(spark, data_dir)).write.parquet(target)
     return spark.read.parquet(target).select("source_file", "line_no", "reason")
 
 
@@ -62,7 +64,7 @@ def export_users_json_lines(spark: SparkSession, data_dir: str, out_dir: str | N
     line = format_keyed_line(F.col("user_id"), [
         ("id", F.col("user_id"), "long"), ("email", F.col("email"), "?string"),
         ("phoneNumber", F.col("phone_number"), "?string")])
-    out = users.select("user_id", line.alias("line"))
+    out = materialize(users.select("user_id", line.alias("line")), "user-lines")
     target = out_dir or work_dir(spark, "users-lines")
     write_text(out, target)
     return out
@@ -80,7 +82,7 @@ def alert_lines(rows: DataFrame) -> DataFrame:
 def export_alerts_json_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dump the alerts as text lines of a long key, a colon and the alert as JSON."""
     rows = alerts(tables.txn_log(spark, data_dir), tables.user_log(spark, data_dir))
-    out = alert_lines(rows)
+    out = materialize(alert_lines(rows), "alert-lines")
     target = out_dir or work_dir(spark, "alert-lines")
     write_text(out, target)
     return out

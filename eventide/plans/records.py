@@ -14,8 +14,10 @@ from eventide.operators.conform import conform_transactions as conform
 from eventide.operators.records import records_once
 from eventide.operators.schema_change import read_under
 from eventide.operators.tables import current_users
+from eventide.plans.json_lines import USERS_PREFIX, rejected_lines
 from eventide.plans.splitter import split_records, split_values
-from eventide.session import work_dir
+from eventide.schemas import REGISTRY_SCHEMAS
+from eventide.session import path_exists, work_dir
 from eventide.sources import tables
 from eventide.sources.sinks import append_topic
 
@@ -247,15 +249,45 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Sources are the Avro topics of the raw records and the two kinds of
     key:{json} files; counts come from the same checks as the quarantines.
     """
-    from eventide.sources.json_lines import TRANSACTION_FIELDS, USER_FIELDS, parse_keyed_lines
-
     raw, registry = _raw(spark, data_dir)
     records = T.rejects(raw, registry, AVRO_TOPICS).select(F.col("topic").alias("source"), "reason")
-    lines = tables.json_lines(spark, data_dir)
-    is_users = F.col("source_file").startswith("users-")
-    users = parse_keyed_lines(lines.where(is_users), USER_FIELDS).select(
-        F.lit("users json lines").alias("source"), "reason")
-    txns = parse_keyed_lines(lines.where(~is_users), TRANSACTION_FIELDS).select(
-        F.lit("transactions json lines").alias("source"), "reason")
-    bad = records.unionByName(users).unionByName(txns).where(F.col("reason").isNotNull())
-    return bad.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_records"))
+    kind = F.when(F.col("source_file").startswith(USERS_PREFIX), "users json lines").otherwise("transactions json lines")
+    lines = rejected_lines(tables.json_lines(spark, data_dir)).select(kind.alias("source"), "reason")
+    return records.unionByName(lines).groupBy("source", "reason").agg(F.count(F.lit(1)).alias("n_records"))
+
+
+# A registered definition under further ids: (id, subject, the id that has the definition).
+LATE_SCHEMAS = ((7, "transactions-value", 2), (42, "users-value", 1), (42, "users_rekeyed-value", 1))
+
+
+def replay_quarantined_records(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               added: tuple[tuple[int, str, int], ...] = LATE_SCHEMAS) -> DataFrame:
+    """Test the quarantined records again with the schemas ``added`` since, and land what now decodes.
+
+    Recovered records go to ``<out>/transactions`` and ``<out>/users``, those that
+    still fail to ``<out>/quarantine``. A second run into the same folder leaves
+    it as it is.
+    """
+    raw, registry = _raw(spark, data_dir)
+    out = out_dir or work_dir(spark, "replayed-records")
+    definitions = {row["schema_id"]: row["definition"] for row in registry.rows}
+    rows = [(new_id, subject, 1, definitions[known_id]) for new_id, subject, known_id in added]
+    both = registry.frame.unionByName(spark.createDataFrame(rows, REGISTRY_SCHEMAS))
+    quarantined = T.rejects(raw, registry, AVRO_TOPICS).withColumnsRenamed({"reason": "first_reason", "schema_id": "first_id"})
+    if not path_exists(spark, f"{out}/tested/_SUCCESS"):
+        T.decode_topics(quarantined, T.Registry(both), AVRO_TOPICS).write.mode("overwrite").parquet(f"{out}/tested")
+    tested = spark.read.parquet(f"{out}/tested")
+    accepted = tested.where(F.col("reason").isNull())
+    landed = {
+        "transactions": accepted.where(F.col("topic") == TOPIC_TRANSACTIONS).select(
+            "kafka_partition", "kafka_offset", "ts", "id", "amount", "outgoing", "type", "country", "user_id"),
+        "users": accepted.where(F.col("topic") != TOPIC_TRANSACTIONS).select(
+            "topic", "kafka_partition", "kafka_offset", "ts", "key", "id", "email", "phone_number"),
+        "quarantine": tested.where(F.col("reason").isNotNull()).select(
+            "topic", "kafka_partition", "kafka_offset", "ts", "reason", "schema_id", "key", "value"),
+    }
+    for name, part in landed.items():
+        if not path_exists(spark, f"{out}/{name}/_SUCCESS"):
+            part.write.mode("overwrite").parquet(f"{out}/{name}")
+    return tested.select("topic", "kafka_partition", "kafka_offset", F.col("first_reason").alias("reason"),
+                         F.col("reason").alias("new_reason"), F.when(F.col("reason").isNull(), F.col("id")).alias("id"))

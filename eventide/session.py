@@ -8,8 +8,11 @@ setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,20 @@ def builder(app_name: str = "eventide", master: str | None = None):
     )
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting for the plans that are built, and the streams that are started, inside."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -60,6 +77,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/eventide-work/{name}-{uuid.uuid4().hex[:12]}"
@@ -94,12 +117,13 @@ def _row_bytes(dtype: T.DataType) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
+    """Spark's own limit in bytes if the session sets one (such as ``64MB``), 0 if broadcasts are off."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
-    try:
-        value = int(str(raw).lower().rstrip("b")) if raw is not None else -1
-    except ValueError:
-        value = -1
-    return DEFAULT_BROADCAST_BYTES if raw is None else max(value, 0)
+    if raw is None:
+        return DEFAULT_BROADCAST_BYTES
+    number, unit = re.fullmatch(r"\s*(-?\d+)\s*([a-z]*)\s*", str(raw).lower()).groups()
+    power = "bkmgtp".index(unit[0]) if unit else 0
+    return max(int(number) * 1024**power, 0)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",

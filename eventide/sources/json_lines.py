@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import setting
+
 # JSON types a field accepts, as reported by schema_of_variant.
 _PRIMITIVE_TYPES = {
     "long": ("BIGINT",),
@@ -58,7 +60,15 @@ def _field_value(v: Column, name: str, kind: str) -> Column:
 
 
 def parse_keyed_lines(lines: DataFrame, fields, line: str = "line") -> DataFrame:
-    """Add ``key``, typed field columns and ``reason`` (null for loaded lines)."""
+    """Add ``key``, typed field columns and ``reason`` (null for loaded lines).
+
+    Of a name that an object repeats, the last value counts.
+    """
+    with setting(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return _parse_keyed_lines(lines, fields, line)
+
+
+def _parse_keyed_lines(lines: DataFrame, fields, line: str) -> DataFrame:
     text = F.regexp_replace(F.col(line), "\r\\z", "")
     df = lines.withColumn("_text", text)
     t = F.col("_text")

@@ -11,6 +11,7 @@ TXN_LINES = [
     ('7:{"id":7,"amount":2.5,"outgoing":true,"type":"w","country":{"string":"PL"},"userId":null}', None),
     ('8:{"id":8,"amount":3,"outgoing":false,"type":"x","country":null,"userId":{"long":5},"extra":1}\r', None),
     (" 9 :{\"id\":9,\"amount\":1e2,\"outgoing\":true,\"type\":\"ż\",\"country\":null,\"userId\":null}", None),
+    ('1:{"id":1,"amount":1,"outgoing":true,"type":"w","country":null,"userId":null,"x":1,"x":{"y":1,"y":2}}', None),
     ("", "blank"),
     ("\r", "blank"),
     ('no separator here', "no_separator"),
@@ -36,7 +37,8 @@ def test_transaction_line_reasons(spark):
     assert got == {i: want for i, (_, want) in enumerate(TXN_LINES)}
     loaded = parse_keyed_lines(df, TRANSACTION_FIELDS).where(F.col("reason").isNull()).orderBy("line_no").collect()
     assert [(r.key, r.id, r.amount, r.country, r.user_id, r.type) for r in loaded] == [
-        (7, 7, 2.5, "PL", None, "w"), (8, 8, 3.0, None, 5, "x"), (9, 9, 100.0, None, None, "ż")]
+        (7, 7, 2.5, "PL", None, "w"), (8, 8, 3.0, None, 5, "x"), (9, 9, 100.0, None, None, "ż"),
+        (1, 1, 1.0, None, None, "w")]
 
 
 def test_user_lines_round_trip(spark):

@@ -10,7 +10,7 @@ from eventide.catalog import JOBS
 from eventide.operators.schema_change import read_under
 from eventide.operators.topics import Registry
 from eventide.plans.records import PROPOSED_TRANSACTION
-from eventide.schemas import RAW_RECORDS, REGISTRY_SCHEMAS, TRANSACTION_RECORD
+from eventide.schemas import RAW_RECORDS, REGISTRY_SCHEMAS, TRANSACTION_RECORD, USER_RECORD
 from helpers import at
 
 
@@ -51,3 +51,28 @@ def test_a_new_field_needs_a_default(spark, data_root):
     del changed["fields"][-1]["default"]
     with pytest.raises(ValueError, match="currency"):
         JOBS["transactions_under_new_schema"](spark, f"{data_root}/sf0.001", json.dumps(changed))
+
+
+def test_quarantined_records_are_tested_again(spark, data_root, scratch):
+    """Against the reasons that the plain decoder gives with the added schemas."""
+    source = f"{data_root}/sf0.01"
+    first = {(r.topic, r.kafka_partition, r.kafka_offset): r.reason
+             for r in JOBS["record_decode_rejects"](spark, source).collect()}
+    values = {(r.topic, r.kafka_partition, r.kafka_offset): r.value
+              for r in spark.read.parquet(f"{source}/raw_records.parquet").where("value is not null").collect()}
+    for _ in range(2):  # the second run adds nothing
+        found = JOBS["replay_quarantined_records"](spark, source, f"{scratch}/replayed").collect()
+        assert {(r.topic, r.kafka_partition, r.kafka_offset): r.reason for r in found} == first
+        recovered = [r for r in found if r.new_reason is None]
+        landed = sum(spark.read.parquet(f"{scratch}/replayed/{name}").count() for name in ("transactions", "users"))
+        assert recovered and landed == len(recovered)
+        assert spark.read.parquet(f"{scratch}/replayed/quarantine").count() == len(first) - landed
+    for r in found:
+        schema_id = int.from_bytes((values.get((r.topic, r.kafka_partition, r.kafka_offset)) or bytes(5))[1:5], "big")
+        if r.reason == "unknown_schema" and (r.topic, schema_id) == ("transactions", 42):
+            assert r.new_reason == "schema_mismatch"
+        elif r.new_reason is None:
+            layout = TRANSACTION_RECORD if r.topic == "transactions" else USER_RECORD
+            assert r.id == decode_value(bytes(values[(r.topic, r.kafka_partition, r.kafka_offset)]), layout)[0]
+        elif r.reason != "unknown_schema":
+            assert r.new_reason == r.reason
