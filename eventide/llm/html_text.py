@@ -5,7 +5,8 @@ element is hashed with all that it holds; Spark counts on how many different pag
 of its host each hash occurs, and elements that recur are deleted before the text
 is taken. Elements that never belong to an article, such as scripts, forms and
 navigation, go by their tag, class or id. If a page marks an article, only that is
-its main text, and what recurs in it is deleted too.
+its main text, and what recurs in it is deleted too. Inside it, names decide only
+on reader comments and adverts, which differ from page to page.
 
 Several pages may tell the same story, which is no template. A page's story is named
 by the least hash of its word sequences, so that slightly changed copies mostly share
@@ -19,6 +20,7 @@ with no other page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -55,6 +57,9 @@ CLUTTER_NAMES = frozenset(
     "menu modal nav navbar navigation newsletter notice pagination popup promo promotion related respond share sharing "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+# Whole names of comments and adverts inside an article, and the elements that they can stand for.
+REMARK_NAMES = frozenset("ad ads advert adverts advertisement comment comments respond sponsored".split())
+CONTAINERS = frozenset("article div li ol section ul".split())
 # Elements that an opening tag closes although their end tag is missing.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -88,29 +93,42 @@ class PageParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", False)
         self.open = [self.root]
+        self.n_open: Counter[str] = Counter()  # open elements by tag
+
+    def close_from(self, place: int) -> None:
+        """Close the open element at ``place`` and all inside it."""
+        self.n_open.subtract(x.tag for x in self.open[place:])
+        del self.open[place:]
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
         closes = CLOSES.get(tag, {"p"} if tag not in INLINE and tag not in VOID else set())
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in closes:
-                del self.open[i:]
-                break
-            if self.open[i].tag in KEEPS_OPEN:
-                break
-        names = {x for key, value in attributes if key in ("class", "id", "role") for x in re.split(r"[\W_]+", (value or "").lower())}
-        inside = any(x.tag in ("article", "main") for x in self.open)
-        clutter = tag in CLUTTER or tag == "header" and not inside or tag not in ("article", "main") and bool(names & CLUTTER_NAMES)
+        if any(self.n_open[x] > 0 for x in closes):
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i].tag in closes:
+                    self.close_from(i)
+                    break
+                if self.open[i].tag in KEEPS_OPEN:
+                    break
+        named = " ".join(value or "" for key, value in attributes if key in ("class", "id", "role")).lower()
+        inside = self.n_open["article"] + self.n_open["main"] > 0
+        if inside or tag in ("article", "main"):
+            clutter = tag in CLUTTER or tag in CONTAINERS and not REMARK_NAMES.isdisjoint(named.split())
+        else:
+            clutter = tag in CLUTTER or tag == "header" or not CLUTTER_NAMES.isdisjoint(re.split(r"[\W_]+", named))
         element = Element(tag, clutter)
         self.open[-1].content.append(element)
         if tag not in VOID:
             self.open.append(element)
+            self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if self.n_open[tag] <= 0:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self.close_from(i)
                 return
             if tag in INLINE and self.open[i].tag not in INLINE:
                 return
@@ -132,7 +150,7 @@ def main_parts(root: Element) -> list[Element]:
         found, waiting = [], [root]
         while waiting:
             element = waiting.pop()
-            if element.tag == tag:
+            if element.tag == tag and not element.clutter:
                 found.append(element)
             elif not element.clutter:
                 waiting += [x for x in reversed(element.content) if isinstance(x, Element)]
