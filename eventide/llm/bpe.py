@@ -25,7 +25,6 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.llm.common import ship_package
 from eventide.llm.merging import LONGEST_PIECE, NO_RANK, PairRanks, in_groups, merge_pieces
@@ -35,7 +34,7 @@ SPLIT_PATTERN = (
 )
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Encoded matches kept per Python worker; the table is emptied when it is full.
-CACHED_MATCHES = 1_000_000
+CACHED_MATCHES = 800_000
 
 
 @lru_cache(maxsize=2)
@@ -181,24 +180,33 @@ def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", out: str = "de
     return encoded.withColumn(out, run(encoded[ids]))
 
 
-@F.pandas_udf(T.StringType())
-def ids_digest(column: pd.Series) -> pd.Series:
-    """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
-    return pd.Series([hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in column], dtype=object)
+def _digests(spark: SparkSession, ranks_path: str):
+    """A column function of ids: their number, and digests of them and of the bytes they stand for.
+
+    One function for all three, so that a worker that has just encoded a text
+    digests it at once and encodes it only once.
+    """
+    shared = _shared_ranks(spark, ranks_path)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def run(column: pd.Series) -> pd.DataFrame:
+        encoder = _encoder(shared.value)
+        rows = [
+            (len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(encoder.decode(ids)).hexdigest())
+            for ids in column
+        ]
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return run
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document.
 
+    The ids of a text are little-endian unsigned 32-bit integers in its digest.
     ``tokenizers`` is the folder of the rank file; by default the one that the
     environment variable TOKENIZER_DIR names.
     """
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    decoded = decode(encode(documents, path), path)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), path)
+    return encoded.select("doc_id", _digests(spark, path)("ids").alias("digests")).select("doc_id", "digests.*")
