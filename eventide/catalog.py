@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.plans import alerts, checks, json_lines, landing, records, splitter, users
 from eventide.streaming import alerts as alert_streams
 from eventide.streaming import landing as landing_stream
-from eventide.streaming import live_alerts, live_users
+from eventide.streaming import capture, live_alerts, live_users, resend
 from eventide.streaming import service as alert_service
 from eventide.streaming import splitter as splitter_stream
 from eventide.streaming import users as users_stream
@@ -96,6 +96,8 @@ JOBS: dict[str, Job] = {
     "transaction_alerts_update_stream": alert_streams.transaction_alerts_update_stream,
     "alerts_incremental_upsert": alert_streams.alerts_incremental_upsert,
     "alerts_stream_fresh_users": alert_streams.alerts_stream_fresh_users,
+    "capture_running_alerts": capture.capture_running_alerts,
+    "resend_missed_alerts": resend.resend_missed_alerts,
     "join_users_live_stream": live_users.join_users_live_stream,
     "transaction_alerts_live": live_alerts.transaction_alerts_live,
     "alert_service_stream": alert_service.alert_service_stream,

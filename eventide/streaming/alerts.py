@@ -32,7 +32,7 @@ from eventide import schemas
 from eventide.config import GRACE_MICROS
 from eventide.functions.windows import window_start
 from eventide.operators.alerts import with_alert_fields
-from eventide.operators.lateness import late_flags
+from eventide.operators.lateness import late_flags, with_stream_time
 from eventide.operators.records import keyed_transactions
 from eventide.operators.windows import GROUP
 from eventide.session import materialize, work_dir
@@ -46,6 +46,8 @@ TXN_BATCH_BASE = 1 << 40
 ALERT_COLUMNS = ["kafka_partition", "kafka_offset", "user_id", "transaction_id", "window_start", "code", "message"]
 EMITTED = ("kafka_partition int, kafka_offset bigint, user_id bigint, transaction_id bigint, "
            "window_start timestamp, code bigint, message string, _batch bigint")
+# With the time up to which the users table was known when the alert went out.
+EMITTED_AT = EMITTED.replace("_batch", "users_at timestamp, _batch")
 _TXN_COLUMNS = [f.name for f in schemas.TXN_LOG.fields]
 
 
@@ -71,7 +73,8 @@ def _dates(df: DataFrame) -> list[dt.date]:
 
 def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
                 txn: DataFrame | None = None, user_changes: DataFrame | None = None,
-                drop_late: bool = False, emit: bool = False, grace_micros: int = GRACE_MICROS) -> None:
+                drop_late: bool = False, emit: bool = False, grace_micros: int = GRACE_MICROS,
+                users_at: int | None = None) -> None:
     """Apply one batch of user changes and transactions to the alert state.
 
     User changes go to the users table; since alerts are read as candidates
@@ -80,7 +83,8 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
     optionally late-filtered, stored, and summarised per window as partial
     min/max countries. Only windows the batch touches are re-examined: a
     window flagged by this batch adds all its stored records as candidates,
-    a window flagged earlier adds only the batch's new records.
+    a window flagged earlier adds only the batch's new records. Emissions carry
+    ``users_at`` (microseconds), if given.
     """
     if user_changes is not None:
         upsert_users(spark, state.users, user_changes, batch_id)
@@ -108,7 +112,7 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
         write_batch(partial, state.windows, batch_id, partition_by=("window_date",))
         dates = _dates(partial)
         if dates:
-            _update_candidates(spark, state, batch_id, new, partial, dates, emit)
+            _update_candidates(spark, state, batch_id, new, partial, dates, emit, users_at)
     finally:
         kept.unpersist()
         if flags is not None:
@@ -116,7 +120,7 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
 
 
 def _update_candidates(spark: SparkSession, state: AlertState, batch_id: int, new: DataFrame,
-                       partial: DataFrame, dates: list[dt.date], emit: bool) -> None:
+                       partial: DataFrame, dates: list[dt.date], emit: bool, users_at: int | None) -> None:
     """Re-examine the windows the batch touched and append their new alert candidates."""
     history = (read_partitions(spark, state.windows, "window_date", dates)
                .where(F.col(BATCH) <= batch_id)
@@ -144,7 +148,10 @@ def _update_candidates(spark: SparkSession, state: AlertState, batch_id: int, ne
         users = current_users_of(spark, state.users).select("user_id")
         stored = keyed_transactions(in_dates)
         changed = stored.join(summary.select(*GROUP), GROUP, "left_semi").join(users, "user_id", "left_semi")
-        write_batch(with_alert_fields(changed).select(*ALERT_COLUMNS), state.emitted, batch_id)
+        emitted = with_alert_fields(changed).select(*ALERT_COLUMNS)
+        if users_at is not None:
+            emitted = emitted.withColumn("users_at", F.timestamp_micros(F.lit(users_at)))
+        write_batch(emitted, state.emitted, batch_id)
 
 
 def read_alerts(spark: SparkSession, state: AlertState) -> DataFrame:
@@ -281,23 +288,28 @@ def alerts_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: str |
 # ----------------------------------------------------------------------------- live users
 
 
-def publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: int, files: int) -> Iterator[int]:
+def publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: int, files: int,
+                   by_arrival: bool = False) -> Iterator[int]:
     """Publish both topics into one envelope topic, slice by record-time slice, in time order.
 
     Each slice is a folder written by up to ``files`` tasks, one after another,
     so the file source sees the slices in order; each is yielded once it is there. Slices that an earlier run
     completed are left alone; one that it broke off is written again, and
-    records that are then there twice count once.
+    records that are then there twice count once. With ``by_arrival``, transactions
+    come when their kafka partition had reached their offset, so late ones stay late.
     """
     from eventide.sources import tables
 
     txn = tables.txn_log(spark, data_dir)
     users = tables.user_log(spark, data_dir)
+    arrival = F.col("ts")
+    if by_arrival:
+        txn, arrival = materialize(with_stream_time(txn), "arrivals"), F.col("stream_time")
     envelope = (
-        txn.select(F.lit("transactions").alias("topic"), "ts", "kafka_partition", "kafka_offset",
+        txn.select(arrival.alias("_arrival"), F.lit("transactions").alias("topic"), "ts", "kafka_partition", "kafka_offset",
                    F.struct(*_TXN_COLUMNS).alias("transaction"),
                    F.lit(None).cast(schemas.USER_LOG).alias("user"))
-        .unionByName(users.select(F.lit("users").alias("topic"), "ts", "kafka_partition", "kafka_offset",
+        .unionByName(users.select(F.col("ts").alias("_arrival"), F.lit("users").alias("topic"), "ts", "kafka_partition", "kafka_offset",
                                   F.lit(None).cast(schemas.TXN_LOG).alias("transaction"),
                                   F.struct(*[f.name for f in schemas.USER_LOG.fields]).alias("user")))
     )
@@ -314,10 +326,10 @@ def publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: i
             continue
         cond = F.lit(True)
         if i > 0:
-            cond = cond & (F.col("ts") >= F.lit(edges[i - 1]))
+            cond = cond & (F.col("_arrival") >= F.lit(edges[i - 1]))
         if i < slices - 1:
-            cond = cond & (F.col("ts") < F.lit(edges[i]))
-        envelope.where(cond).repartition(files).write.mode("append").parquet(slice_dir)
+            cond = cond & (F.col("_arrival") < F.lit(edges[i]))
+        envelope.where(cond).drop("_arrival").repartition(files).write.mode("append").parquet(slice_dir)
         yield i
 
 
@@ -333,36 +345,38 @@ def envelope_schema():
 
 def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int,
                    files_per_slice: int | None = None) -> AlertState:
-    """Replay both topics as one time-ordered stream; users change while alerts run.
+    """Replay both topics slice by slice of time; users change while alerts run.
 
-    User changes and transactions of a time slice arrive in the same
-    micro-batches, users applied first, so an emission sees the users table
-    as it stands at that point of the replay.
+    Each slice is one micro-batch, users applied first, so an emission sees the
+    users table as it stands at that point of the replay. Late transactions are
+    dropped. Called again on the same ``root``, it goes on after the last slice.
     """
     state = AlertState(root)
     topic_dir = f"{root}/_published"
     files = files_per_slice or max(1, spark.sparkContext.defaultParallelism)
-    if not list(publish_slices(spark, data_dir, topic_dir, slices, files)):
-        return state
-    # A micro-batch takes as many files as a slice has at most, in time order.
-    stream = spark.readStream.schema(envelope_schema()).option("maxFilesPerTrigger", files).parquet(f"{topic_dir}/slice-*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            users_at = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
             users = batch.where(F.col("topic") == "users").select("user.*")
             txn = batch.where(F.col("topic") == "transactions").select("transaction.*")
-            apply_batch(spark, state, batch_id, txn=txn, user_changes=users, emit=True)
+            apply_batch(spark, state, batch_id, txn=txn, user_changes=users, drop_late=True, emit=True, users_at=users_at)
         finally:
             batch.unpersist()
 
-    run_to_completion(stream, "live-users", f"{root}/_checkpoint", handle)
+    for _ in publish_slices(spark, data_dir, topic_dir, slices, files, by_arrival=True):
+        stream = spark.readStream.schema(envelope_schema()).parquet(f"{topic_dir}/slice-*")
+        run_to_completion(stream, "live-users", f"{root}/_checkpoint", handle)
     return state
 
 
 def alerts_stream_fresh_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               slices: int = 6) -> DataFrame:
-    """Update-style alerts that look users up in the users table as it stands at each emission."""
+    """Update-style alerts that look users up in the users table as it stands at each emission.
+
+    ``users_at`` is the latest record time that the service had read by then.
+    """
     state = run_live_users(spark, data_dir, out_dir or work_dir(spark, "alerts-fresh-users"), slices)
     emitted = read_batches(spark, state.emitted)
-    return emitted if emitted is not None else spark.createDataFrame([], EMITTED)
+    return emitted if emitted is not None else spark.createDataFrame([], EMITTED_AT)
