@@ -7,9 +7,11 @@ that meets in several tables is counted in the first of them only, so links are
 counted without ever being listed. Buckets that are too large for one task are
 cut into blocks, and every pair of blocks is a task of its own.
 
-Of two vectors at a cosine of 0.9, one sign agrees with probability 0.856, so a
-table of 10 planes joins them with 0.21 and 32 tables miss them with 0.0005;
-closer vectors are missed less.
+Of two vectors at a cosine of 0.9, one sign agrees with probability 0.856. Planes
+are added with the number of vectors, so that buckets keep their size, and tables
+with the planes, so that such a pair is missed with a probability of 0.0005 at
+most; closer vectors are missed less. Tenfold the vectors then meet less than
+twice as many others each.
 
 A vector that is null, zero, or holds null or non-finite components links with
 nothing. Vectors of different length are not compared.
@@ -17,6 +19,7 @@ nothing. Vectors of different length are not compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +33,10 @@ from eventide.llm.common import complete_groups, components, join_measured, loca
 from eventide.session import materialize
 
 LEAST_COSINE = 0.9
-TABLES = 32
-PLANES = 10
+MISSED = 0.0005
+# Vectors that an average bucket holds; with fewer than a thousand times as many, LEAST_PLANES decides.
+BUCKET = 100
+LEAST_PLANES = 10
 # Vectors of one bucket that are compared in one task at a time.
 BLOCK = 1_000
 SEED = 20_240_229
@@ -50,19 +55,30 @@ def _digest(vectors: pd.Series) -> pd.Series:
     return pd.Series([one(x) for x in vectors], dtype=object)
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _codes(vectors: pd.Series) -> pd.Series:
-    """A vector's code in each table; its length is part of the codes."""
-    planes: dict[int, np.ndarray] = {}
+def hash_tables(vectors: int) -> tuple[int, int]:
+    """Planes of a table and number of tables for that many different vectors."""
+    planes = max(LEAST_PLANES, math.ceil(math.log2(max(vectors, 1) / BUCKET)))
+    agree = (1 - math.acos(LEAST_COSINE) / math.pi) ** planes
+    return planes, math.ceil(math.log(MISSED) / math.log1p(-agree))
 
-    def one(vector: np.ndarray) -> np.ndarray:
-        size = len(vector)
-        if size not in planes:
-            planes[size] = np.random.default_rng(SEED + size).standard_normal((size, TABLES * PLANES))
-        signs = (np.asarray(vector, dtype=np.float64) @ planes[size] > 0).reshape(TABLES, PLANES)
-        return (signs @ (1 << np.arange(PLANES)) + (size % 2**20 << PLANES)).astype(np.int32)
 
-    return pd.Series([one(x) for x in vectors], dtype=object)
+def _codes(planes: int, tables: int):
+    """A function that gives a vector's code in each table; its length is part of the codes."""
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def run(vectors: pd.Series) -> pd.Series:
+        normals: dict[int, np.ndarray] = {}
+
+        def one(vector: np.ndarray) -> np.ndarray:
+            size = len(vector)
+            if size not in normals:
+                normals[size] = np.random.default_rng(SEED + size).standard_normal((size, tables * planes))
+            signs = (np.asarray(vector, dtype=np.float64) @ normals[size] > 0).reshape(tables, planes)
+            return signs @ (1 << np.arange(planes)) + (size % 2**20 << planes)
+
+        return pd.Series([one(x) for x in vectors], dtype=object)
+
+    return run
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -104,7 +120,7 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     classes = digests.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     classes = materialize(classes, "vector-classes")
     distinct = rows.join(classes.select("id", "copies"), "id").dropDuplicates(["id"])
-    coded = materialize(distinct.withColumn("codes", _codes("vector")), "vector-codes")
+    coded = materialize(distinct.withColumn("codes", _codes(*hash_tables(classes.count()))("vector")), "vector-codes")
 
     buckets = coded.select("id", F.posexplode("codes").alias("table", "code")).groupBy("table", "code").agg(F.count("*").alias("n"))
     large = materialize(buckets.where(F.col("n") > BLOCK), "large-buckets")
