@@ -17,15 +17,16 @@ A null or empty text has no sentence and the score 0.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventide.llm.common import ship_package
+from eventide.session import materialize
 
 # Labelled documents that the model is fitted on; with fewer, all of them.
 TRAINING_DOCUMENTS = 6_000
@@ -87,44 +88,57 @@ def text_features(text: str | None) -> set[str]:
     return {x for word in set(WORD.findall((text or "").lower())) for x in word_features(word)}
 
 
-def telling_features(texts: list[str | None], toxic: np.ndarray) -> list[str]:
-    """Features that go with toxic documents by a likelihood-ratio test."""
-    bad, seen = Counter(), Counter()
-    for text, label in zip(texts, toxic):
-        if label:
-            bad.update(text_features(text))
-    for text in texts:
-        seen.update(bad.keys() & text_features(text))
-    rate = toxic.mean()
-    kept = []
-    for feature, k in bad.items():
-        n = seen[feature]
-        if k <= n * rate:
-            continue
-        evidence = k * np.log(k / (n * rate))
-        if n > k:
-            evidence += (n - k) * np.log((n - k) / (n * (1 - rate)))
-        if 2 * evidence >= LEAST_EVIDENCE:
-            kept.append(feature)
-    return sorted(kept)
-
-
-def fit(texts: list[str | None], labels: list[int]) -> SentenceModel:
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _features(texts: pd.Series) -> pd.Series:
+    return pd.Series([list(text_features(text)) for text in texts], dtype=object)
+
+
+def telling_features(examples: DataFrame) -> list[str]:
+    """Features that go with toxic documents by a likelihood-ratio test; ``toxic`` is 0 or 1."""
+    counts = examples.select(F.explode(_features("text")).alias("feature"), "toxic").groupBy("feature").agg(
+        F.count("*").alias("n"), F.sum("toxic").alias("k"))
+    rate = F.lit(examples.agg(F.avg("toxic")).first()[0])
+    n, k = F.col("n"), F.col("k")
+    evidence = k * F.log(k / (n * rate)) + F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - rate)))).otherwise(0)
+    kept = counts.where((k > n * rate) & (2 * evidence >= LEAST_EVIDENCE))
+    return sorted(row.feature for row in kept.select("feature").collect())
+
+
+def _sentences(names: list[str]):
+    """A function that gives the different sets of these features that a text's sentences have."""
+
+    @F.pandas_udf("array<array<int>>")
+    def run(texts: pd.Series) -> pd.Series:
+        index = {name: i for i, name in enumerate(names)}
+
+        def one(text: str | None) -> list[tuple[int, ...]]:
+            found = (text_features(sentence) & index.keys() for sentence in SENTENCE.findall(text or ""))
+            return sorted({tuple(sorted(index[x] for x in features)) for features in found if features})
+
+        return pd.Series([one(text) for text in texts], dtype=object)
+
+    return run
+
+
+def fit(examples: DataFrame) -> SentenceModel:
     """Fit sentence weights from document labels by ascent on the noisy-or likelihood.
 
-    Without labelled documents of both kinds every score is 0.
+    ``examples`` has a text and a label ``toxic`` a row. The driver gets the numbers
+    of the telling features in each sentence, never a text. Without labelled
+    documents of both kinds every score is 0.
     """
-    toxic = np.array(labels, dtype=bool)
-    if not toxic.any() or toxic.all():
+    ship_package(examples.sparkSession)
+    examples = materialize(examples.select("text", (F.col("toxic") != 0).cast("int").alias("toxic")), "labelled-texts")
+    if examples.select("toxic").distinct().count() < 2:
         return SentenceModel({}, -12.0)
-    names = telling_features(texts, toxic)
-    index = {name: i for i, name in enumerate(names)}
+    names = telling_features(examples)
+    found = examples.select("toxic", _sentences(names)("text").alias("sentences")).collect()
+    toxic = np.array([row.toxic for row in found], dtype=bool)
     owner, rows, columns = [], [], []
-    for document, text in enumerate(texts):
-        sentences = (text_features(x) & index.keys() for x in SENTENCE.findall(text or ""))
-        for found in {tuple(sorted(index[x] for x in features)) for features in sentences if features}:
-            rows += [len(owner)] * len(found)
-            columns += found
+    for document, row in enumerate(found):
+        for features in row.sentences:
+            rows += [len(owner)] * len(features)
+            columns += features
             owner.append(document)
     owner, rows, columns = np.array(owner, int), np.array(rows, int), np.array(columns, int)
     weights, bias = np.full(len(names), 1.0), -5.0
@@ -156,9 +170,9 @@ def train(documents: DataFrame, labels: DataFrame) -> SentenceModel:
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(TRAINING_DOCUMENTS)
     )
-    # The sample's size is fixed above, so it may be broadcast and its texts collected.
-    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic").collect()
-    return fit([row.text for row in rows], [row.toxic for row in rows])
+    # The sample's size is fixed above, so it may be broadcast. Of rows with one id, the least text counts.
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample.distinct()), "doc_id")
+    return fit(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
 
 
 def with_toxicity(documents: DataFrame, model: SentenceModel, out: str = "toxicity") -> DataFrame:
