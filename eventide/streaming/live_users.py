@@ -1,80 +1,60 @@
 """Transactions joined, as they stream, to the version of their user current at their time.
 
-Both topics are one stream. Spark's keyed state holds the latest version of each
-user; inside a micro-batch a user's changes and transactions are taken in time
-order, a change before a transaction of the same instant. When batches come in
-time order, the result equals the as-of join over the whole topics.
+Both topics are one stream. Each micro-batch joins its transactions to its own user
+changes and to the latest version of each user from the batches before, by time: a
+change counts for a transaction of the same instant. The latest versions are kept as
+a table, to which a batch appends those it changed under its id, so a batch that runs
+again replaces its own rows. When batches come in time order, the result equals the
+as-of join over the whole topics.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from eventide.operators.records import RECORD_ID
+from eventide.operators.tables import asof_join, asof_versions, latest_by_key
 from eventide.session import work_dir
 from eventide.streaming.alerts import envelope_schema, publish_slices
-from eventide.streaming.common import read_batches, rocksdb_state, run_to_completion, write_batch
+from eventide.streaming.common import read_batches, run_to_completion, write_batch
 
-VERSION = "at long, kafka_offset long, email string, phone_number string, deleted boolean"
 JOINED = (
     "kafka_partition int, kafka_offset long, transaction_id long, user_id long, "
     "email string, phone_number string, version_ts timestamp"
 )
-# The version's time in microseconds: state and pandas then need no time zone.
-_LOOKED_UP = JOINED.replace("version_ts timestamp", "version_at long")
-
-
-class UserVersion(StatefulProcessor):
-    """The latest version of one user, deletes included."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", VERSION)
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(rows)
-        names = [field.split()[0] for field in VERSION.split(", ")]
-        versions = list(batch.loc[batch["is_user"], names].itertuples(index=False, name=None))
-        if self.latest.exists():
-            versions.append(tuple(self.latest.get()))
-        if not versions:
-            return
-        versions.sort(key=lambda version: version[:2])
-        at, offset, *user = versions[-1]
-        self.latest.update((int(at), int(offset), *user))
-        records = batch[~batch["is_user"]].drop_duplicates(["kafka_partition", "kafka_offset"])
-        place = np.searchsorted([version[0] for version in versions], records["at"].to_numpy(), side="right") - 1
-        found = [versions[i] if i >= 0 and not versions[i][4] else None for i in place.tolist()]
-        known = np.array([version is not None for version in found], dtype=bool)
-        if known.any():
-            out = records.loc[known, ["kafka_partition", "kafka_offset", "transaction_id", "user_id"]]
-            found = [version for version in found if version is not None]
-            yield out.assign(email=[v[2] for v in found], phone_number=[v[3] for v in found], version_at=[v[0] for v in found])
 
-    def close(self) -> None:
-        pass
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The last version of each user by time, then offset; deletes included."""
+    row = F.struct("ts", "kafka_offset", "profile")
+    return latest_by_key(versions.withColumn("_version", row), "user_id", ["_version"], "_version").select(
+        "user_id", "_version.*")
 
 
-def joined_to_users(topic: DataFrame) -> DataFrame:
-    """The transactions of ``topic``, a stream of both topics' records, with the user of their time.
+def joined_to_users(transactions: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``transactions``, once each, with the one of the user ``versions`` current at their time.
 
     Transactions without a user id, of unknown or of deleted users drop out.
     """
-    is_user = F.col("topic") == "users"
-    profile = F.col("user.profile")
-    rows = topic.select(
-        F.when(is_user, F.col("user.user_id")).otherwise(F.col("transaction.user_id")).alias("user_id"),
-        is_user.alias("is_user"), F.unix_micros("ts").alias("at"), "kafka_partition", "kafka_offset",
-        F.coalesce("transaction.id", F.lit(0)).alias("transaction_id"),
-        profile["email"].alias("email"), profile["phone_number"].alias("phone_number"),
-        (is_user & profile.isNull()).alias("deleted"),
-    ).where("user_id is not null")
-    found = rows.groupBy("user_id").transformWithStateInPandas(UserVersion(), _LOOKED_UP, "append", "none")
-    return found.withColumn("version_ts", F.timestamp_micros("version_at")).drop("version_at")
+    rows = transactions.where("user_id is not null").select(
+        *RECORD_ID, F.coalesce("id", F.lit(0)).alias("transaction_id"), "user_id", "ts")
+    found = asof_join(rows, versions).where("version.profile is not null")
+    # Already dealt out by user and time bucket, so copies meet without another shuffle.
+    return found.dropDuplicates(["user_id", "_b", *RECORD_ID]).select(
+        *RECORD_ID, "transaction_id", "user_id", "version.profile.email", "version.profile.phone_number",
+        F.col("version.ts").alias("version_ts"))
+
+
+def join_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Join one micro-batch of both topics and append the user versions that it brought."""
+    table = f"{root}/versions"
+    changes = asof_versions(batch.where("topic = 'users'").select("user.*"))
+    known = read_batches(spark, table, before=batch_id)
+    versions = changes if known is None else changes.unionByName(latest_versions(known))
+    transactions = batch.where("topic = 'transactions'").select("transaction.*")
+    write_batch(joined_to_users(transactions, versions), f"{root}/joined", batch_id)
+    write_batch(latest_versions(changes), table, batch_id)
 
 
 def join_users_live_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, slices: int = 6) -> DataFrame:
@@ -83,8 +63,7 @@ def join_users_live_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     files = spark.sparkContext.defaultParallelism
     for _ in publish_slices(spark, data_dir, f"{root}/topic", slices, files):
         topic = spark.readStream.schema(envelope_schema()).parquet(f"{root}/topic/slice-*")
-        with rocksdb_state(spark):
-            run_to_completion(joined_to_users(topic), "join-live-users", f"{root}/_checkpoint",
-                              lambda batch, batch_id: write_batch(batch, f"{root}/joined", batch_id))
+        run_to_completion(topic, "join-live-users", f"{root}/_checkpoint",
+                          lambda batch, batch_id: join_batch(spark, root, batch, batch_id))
     joined = read_batches(spark, f"{root}/joined")
     return joined if joined is not None else spark.createDataFrame([], f"{JOINED}, _batch long")
