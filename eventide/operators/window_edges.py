@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.config import WINDOW_MICROS
 from eventide.operators.records import RECORD_ID
 from eventide.operators.tables import current_users
-from eventide.session import join_small
+from eventide.session import join_small, tasks_for
 
 # A user's records are taken in spans of so many windows, so that a frequent user is not one task.
 SPAN_WINDOWS = 24
@@ -32,7 +32,8 @@ def edge_misses(txn: DataFrame, user_log: DataFrame, width_micros: int = WINDOW_
         F.explode(F.array_distinct(F.array(*[F.floor((at + d) / span) for d in (-width_micros, 0, width_micros)]))).alias("span"),
     )
     group = ["user_id", "span"]
-    once = records.repartition(*group).dropDuplicates([*group, *RECORD_ID])
+    # So many tasks that each sorts a bounded number of records, however many there are.
+    once = records.repartition(tasks_for(txn.sparkSession, txn.count()), *group).dropDuplicates([*group, *RECORD_ID])
     in_order = Window.partitionBy(*group).orderBy("at", *RECORD_ID)
     backwards = Window.partitionBy(*group).orderBy(F.desc("at"), *[F.desc(c) for c in RECORD_ID])
     near = (1 - width_micros, width_micros - 1)

@@ -20,3 +20,12 @@ def test_emissions_are_dealt_out_by_their_number(spark, monkeypatch):
         assert found.rdd.getNumPartitions() == 41
         assert spark_rows(found) == want
         monkeypatch.undo()
+
+
+def test_edge_misses_are_dealt_out_by_the_records(spark, monkeypatch):
+    transactions = txn_table(spark, [(i, 1 + i % 2, at(14 + i // 20 * 2, i), "AB"[i // 20]) for i in range(40)])
+    want = spark_rows(edge_misses(transactions, user_table(spark, USERS)))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    found = edge_misses(transactions, user_table(spark, USERS))
+    assert found.rdd.getNumPartitions() == 20
+    assert spark_rows(found) == want and want
