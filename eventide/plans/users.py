@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.records import records_once
+from eventide.operators.records import RECORD_ID
 from eventide.operators.tables import asof_join, asof_versions, current_users, users_snapshot
 from eventide.sources import tables
-from eventide.session import join_small
+from eventide.session import join_small, spread_keys, tasks_for
 
 
 def users_current_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +28,12 @@ def join_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction looked up in the current users table; unknown users drop out."""
     txn = tables.txn_log(spark, data_dir).where(F.col("user_id").isNotNull())
     users = current_users(tables.user_log(spark, data_dir))
-    joined = join_small(txn.select("kafka_partition", "kafka_offset", F.col("id").alias("transaction_id"),
-                                   "user_id"), users, "user_id", "inner")
-    return records_once(joined).select(
+    records = txn.select("kafka_partition", "kafka_offset", F.col("id").alias("transaction_id"), "user_id")
+    dealt, users = spread_keys(records, users, "user_id", "kafka_offset")
+    # Copies go before the users' texts come in, in the partitioning of the join.
+    key = ["user_id", "_part"]
+    once = dealt.repartition(tasks_for(spark, txn.count()), *key).dropDuplicates([*key, *RECORD_ID])
+    return join_small(once, users, key, "inner").select(
         "kafka_partition", "kafka_offset", "transaction_id", "user_id", "email", "phone_number")
 
 

@@ -148,3 +148,18 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int | None = None) -> int:
     """Partitions that hold ``rows`` in tasks of bounded size; not fewer than the session's shuffles have."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // (rows_per_task or ROWS_PER_TASK)))
+
+
+def spread_keys(big: DataFrame, small: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key`` with a column ``_part`` to join on as well.
+
+    A key with more than ``ROWS_PER_TASK`` rows in ``big`` is dealt out over parts by
+    the number in its column ``spread_by``, and ``small`` repeats its rows for each
+    part. All other keys have part 0.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > ROWS_PER_TASK)
+    parts = F.broadcast(materialize(counts.select(key, F.ceil(F.col("_n") / ROWS_PER_TASK).alias("_parts")), "frequent-keys"))
+    n = F.coalesce("_parts", F.lit(1).cast("long"))
+    dealt = big.join(parts, key, "left").withColumn("_part", F.pmod(F.coalesce(spread_by, F.lit(0)), n)).drop("_parts")
+    repeated = small.join(parts, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)))
+    return dealt, repeated.drop("_parts")

@@ -29,3 +29,17 @@ def test_edge_misses_are_dealt_out_by_the_records(spark, monkeypatch):
     found = edge_misses(transactions, user_table(spark, USERS))
     assert found.rdd.getNumPartitions() == 20
     assert spark_rows(found) == want and want
+
+
+def test_a_frequent_user_is_dealt_out_over_parts(spark, scratch, monkeypatch):
+    rows = [(i, 1, at(i), "A", 0, i) for i in range(30)] + [(40, 2, at(1), "A", 0, 40), (41, 3, at(1), "A", 0, 41)]
+    txn_table(spark, rows + rows[:5]).write.parquet(f"{scratch}/txn_log.parquet")
+    user_table(spark, USERS).write.parquet(f"{scratch}/user_log.parquet")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    transactions = txn_table(spark, rows)
+    dealt, users = session.spread_keys(transactions, user_table(spark, USERS), "user_id", "kafka_offset")
+    assert {tuple(row) for row in dealt.groupBy("user_id", "_part").count().collect()} == {
+        (1, 0, 10), (1, 1, 10), (1, 2, 10), (2, 0, 1), (3, 0, 1)}
+    assert users.count() == 4
+    found = [(row.transaction_id, row.email) for row in join_known_users(spark, scratch).collect()]
+    assert sorted(found) == [*((i, "one@example.test") for i in range(30)), (40, "two@example.test")]
