@@ -104,7 +104,8 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
     kept = kept.withColumn("window_date", F.to_date(window_start("ts"))).persist()
     try:
         write_batch(kept, state.accepted, batch_id, partition_by=("window_date",))
-        write_batch(fresh.select("kafka_partition", "kafka_offset"), state.ids, batch_id)
+        seen = kept if flags is None else flags  # already computed, late records included
+        write_batch(seen.select("kafka_partition", "kafka_offset"), state.ids, batch_id)
         new = keyed_transactions(kept).withColumn("window_date", F.to_date("window_start"))
         partial = materialize(
             new.groupBy(*GROUP, "window_date").agg(F.min("country").alias("lo"), F.max("country").alias("hi")),
@@ -269,7 +270,8 @@ def apply_increments(spark: SparkSession, root: str, increments: list[tuple[Data
         if path_exists(spark, marker):
             continue
         apply_batch(spark, state, i, txn=txn, user_changes=users)
-        spark.createDataFrame([(i,)], "increment int").write.mode("overwrite").parquet(marker)
+        done = spark.range(i, i + 1, numPartitions=1).select(F.col("id").cast("int").alias("increment"))
+        done.write.mode("overwrite").parquet(marker)
     return state
 
 

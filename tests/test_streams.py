@@ -9,6 +9,7 @@ from eventide.catalog import JOBS
 from eventide.plans.alerts import alerts_dropping_late
 from eventide.sources import tables
 from eventide.streaming.alerts import AlertState, alerts_incremental_upsert, read_alerts, run_alert_stream
+from eventide.streaming.common import read_batches, write_batch
 from eventide.streaming.splitter import run_splitter
 from eventide.streaming.users import current_users_of, run_users_table
 
@@ -108,3 +109,13 @@ def test_live_users_alert_only_from_the_update_after_creation(spark, scratch):
         by_batch.setdefault(r["_batch"], set()).add(r.transaction_id)
     assert list(by_batch.values()) == [{3, 4}]          # window 1 was flagged before the user existed
     assert sorted(r.transaction_id for r in read_alerts(spark, state).collect()) == [1, 2, 3, 4]
+
+
+def test_a_batch_writes_few_files_into_each_folder(spark, scratch):
+    rows = spark.range(4000, numPartitions=8).withColumn("day", F.col("id") % 5)  # every task holds every day
+    for _ in range(2):  # the second write replaces the first
+        write_batch(rows, f"{scratch}/days", 7, partition_by=("day",))
+    for day in range(5):
+        files = os.listdir(f"{scratch}/days/day={day}/_batch=7")
+        assert len([name for name in files if name.endswith(".parquet") and not name.startswith(".")]) == 1
+    assert read_batches(spark, f"{scratch}/days").agg(F.count("*"), F.sum("id")).first()[:] == (4000, 4000 * 3999 // 2)
