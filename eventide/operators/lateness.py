@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from eventide.config import GRACE_MICROS, WINDOW_MICROS
 from eventide.functions.windows import shift, window_start
 
-# Offsets per block of the parallel running maximum.
-DEFAULT_BLOCK = 1 << 20
+# Offsets per block of the parallel running maximum: what one task sorts at least.
+DEFAULT_BLOCK = 1 << 17
 
 
 def with_stream_time(records: DataFrame, block: int = DEFAULT_BLOCK,

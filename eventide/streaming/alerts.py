@@ -36,7 +36,7 @@ from eventide.operators.lateness import late_flags, with_stream_time
 from eventide.operators.records import keyed_transactions
 from eventide.operators.windows import GROUP
 from eventide.session import materialize, work_dir
-from eventide.streaming.common import (BATCH, path_exists, read_batches, read_partitions, read_stream,
+from eventide.streaming.common import (BATCH, not_seen_before, path_exists, read_batches, read_partitions, read_stream,
                                        run_to_completion, unseen, write_batch)
 from eventide.streaming.users import current_users_of, run_users_table, upsert_users
 
@@ -90,34 +90,30 @@ def apply_batch(spark: SparkSession, state: AlertState, batch_id: int,
         upsert_users(spark, state.users, user_changes, batch_id)
     if txn is None:
         return
-    fresh = unseen(spark, txn.select(*_TXN_COLUMNS), state.ids, batch_id)
-    flags = None
+    txn = txn.select(*_TXN_COLUMNS)
+    # Written, not cached: Spark gives up a cached table as soon as a folder that it was
+    # read from, such as the ids, is written to, and would compute the records again.
     if drop_late:
         carried = read_batches(spark, state.stream_time, before=batch_id)
-        flags = late_flags(fresh, grace_micros, initial=carried.drop(BATCH) if carried is not None else None)
-        flags = flags.persist()
-        times = flags.groupBy("kafka_partition").agg(F.max("stream_time").alias("stream_time"))
+        fresh = not_seen_before(spark, txn, state.ids, batch_id)
+        seen = materialize(late_flags(fresh, grace_micros, initial=carried.drop(BATCH) if carried is not None else None),
+                           "late-flags")
+        times = seen.groupBy("kafka_partition").agg(F.max("stream_time").alias("stream_time"))
         write_batch(times, state.stream_time, batch_id)
-        kept = flags.where(~F.col("late")).select(*_TXN_COLUMNS)
+        kept = seen.where(~F.col("late")).select(*_TXN_COLUMNS)
     else:
-        kept = fresh
-    kept = kept.withColumn("window_date", F.to_date(window_start("ts"))).persist()
-    try:
-        write_batch(kept, state.accepted, batch_id, partition_by=("window_date",))
-        seen = kept if flags is None else flags  # already computed, late records included
-        write_batch(seen.select("kafka_partition", "kafka_offset"), state.ids, batch_id)
-        new = keyed_transactions(kept).withColumn("window_date", F.to_date("window_start"))
-        partial = materialize(
-            new.groupBy(*GROUP, "window_date").agg(F.min("country").alias("lo"), F.max("country").alias("hi")),
-            "window-partials")
-        write_batch(partial, state.windows, batch_id, partition_by=("window_date",))
-        dates = _dates(partial)
-        if dates:
-            _update_candidates(spark, state, batch_id, new, partial, dates, emit, users_at)
-    finally:
-        kept.unpersist()
-        if flags is not None:
-            flags.unpersist()
+        kept = seen = materialize(unseen(spark, txn, state.ids, batch_id), "new-records")
+    kept = kept.withColumn("window_date", F.to_date(window_start("ts")))
+    write_batch(kept, state.accepted, batch_id, partition_by=("window_date",))
+    write_batch(seen.select("kafka_partition", "kafka_offset"), state.ids, batch_id)
+    new = keyed_transactions(kept).withColumn("window_date", F.to_date("window_start"))
+    partial = materialize(
+        new.groupBy(*GROUP, "window_date").agg(F.min("country").alias("lo"), F.max("country").alias("hi")),
+        "window-partials")
+    write_batch(partial, state.windows, batch_id, partition_by=("window_date",))
+    dates = _dates(partial)
+    if dates:
+        _update_candidates(spark, state, batch_id, new, partial, dates, emit, users_at)
 
 
 def _update_candidates(spark: SparkSession, state: AlertState, batch_id: int, new: DataFrame,
@@ -358,14 +354,10 @@ def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int,
     files = files_per_slice or max(1, spark.sparkContext.defaultParallelism)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            users_at = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
-            users = batch.where(F.col("topic") == "users").select("user.*")
-            txn = batch.where(F.col("topic") == "transactions").select("transaction.*")
-            apply_batch(spark, state, batch_id, txn=txn, user_changes=users, drop_late=True, emit=True, users_at=users_at)
-        finally:
-            batch.unpersist()
+        users_at = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        users = batch.where(F.col("topic") == "users").select("user.*")
+        txn = batch.where(F.col("topic") == "transactions").select("transaction.*")
+        apply_batch(spark, state, batch_id, txn=txn, user_changes=users, drop_late=True, emit=True, users_at=users_at)
 
     for _ in publish_slices(spark, data_dir, topic_dir, slices, files, by_arrival=True):
         stream = spark.readStream.schema(envelope_schema()).parquet(f"{topic_dir}/slice-*")

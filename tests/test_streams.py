@@ -119,3 +119,26 @@ def test_a_batch_writes_few_files_into_each_folder(spark, scratch):
         files = os.listdir(f"{scratch}/days/day={day}/_batch=7")
         assert len([name for name in files if name.endswith(".parquet") and not name.startswith(".")]) == 1
     assert read_batches(spark, f"{scratch}/days").agg(F.count("*"), F.sum("id")).first()[:] == (4000, 4000 * 3999 // 2)
+
+
+def test_a_batch_computes_its_records_once(spark, scratch):
+    from helpers import at, txn_table, user_table
+    from eventide.streaming.alerts import apply_batch
+
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(country):
+        computed.add(1)
+        return country
+
+    state = AlertState(scratch)
+    users = user_table(spark, [(1, "one@example.test", at(), 0)])
+    for batch_id in range(3):
+        # Made up: ten records a batch, one of them read twice, and one that the batch before held.
+        rows = [(i, 1, at(i), "AB"[i % 2], 0, i) for i in range(max(batch_id * 10 - 1, 0), batch_id * 10 + 10)]
+        batch = txn_table(spark, rows + rows[-1:]).withColumn("country", counted("country"))
+        before = computed.value
+        apply_batch(spark, state, batch_id, txn=batch, user_changes=users, drop_late=True, emit=True)
+        assert computed.value - before <= len(rows) + 1
+    assert sorted(r.transaction_id for r in read_alerts(spark, state).collect()) == list(range(30))
