@@ -4,10 +4,11 @@ Each micro-batch of the topics takes three steps:
 
 1. ``accept`` upserts its users, drops its late transactions by the stream time of
    their own kafka partition, and appends the rest to a topic of events.
-2. A second stream groups the events by user and 15-minute window in Spark's keyed
-   state: the records of a window, and whether its countries differ. It passes on
-   every record of a flagged window, once. A timer drops the state when the grace
-   period is over in all partitions; whatever comes then is late.
+2. A second stream keeps each user's 15-minute windows in Spark's keyed state: the
+   records of a window, and whether its countries differ. It passes on every record
+   of a flagged window, once. Users share a key by their hash, as a key costs some
+   calls however few records it has. A timer drops the state when the grace period
+   is over in all partitions; whatever comes then is late.
 3. Passed records of known users are appended to the alerts topic under the batch
    id; those of unknown users wait until the user turns up.
 
@@ -45,50 +46,63 @@ ALERT = (
     "user_id long, kafka_partition int, kafka_offset long, transaction_id long, window_start timestamp, "
     "code long, message string, _batch long"
 )
-RECORD = "kafka_partition int, kafka_offset long, transaction_id long"
+# State of many users, as one array a column: a state row costs far more than its values.
+COUNTRIES = "user_id array<long>, country array<string>, flagged array<boolean>"
+RECORDS = "user_id array<long>, kafka_partition array<int>, kafka_offset array<long>, transaction_id array<long>"
+
+# Keys that the users of a window are dealt out over. The state of a running service depends on it.
+USER_PARTS = 4
 
 
 class WindowState(StatefulProcessor):
-    """The records of one user's window; passes them on once two of them name different countries."""
+    """The records of a window of many users.
+
+    Passes on the records of each user once two of them name different countries.
+    """
 
     def __init__(self, lifetime_micros: int = WINDOW_MICROS + GRACE_MICROS):
         self.lifetime_ms = lifetime_micros // 1000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.countries = handle.getValueState("countries", "country string, flagged boolean")
-        self.records = handle.getListState("records", RECORD)
+        self.countries = handle.getValueState("countries", COUNTRIES)
+        self.records = handle.getListState("records", RECORDS)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        user_id, window = key
+        _, window = key
         if window == NO_WINDOW:
             return
-        before, country, flagged = [], None, False
+        before, country, flagged = [], {}, set()
         if self.countries.exists():
-            country, flagged = self.countries.get()
-            before = list(self.records.get())
+            users, countries, flags = self.countries.get()
+            country = dict(zip(users, countries))
+            flagged = {user for user, flag in zip(users, flags) if flag}
+            before = [record for columns in self.records.get() for record in zip(*columns)]
         else:
             self.handle.registerTimer(window // 1000 + self.lifetime_ms)
-        seen, new, was_flagged = {tuple(record[:2]) for record in before}, [], flagged
+        seen, new, were_flagged = {record[1:3] for record in before}, [], set(flagged)
         for batch in rows:
-            columns = (batch[name].tolist() for name in ("kafka_partition", "kafka_offset", "transaction_id", "country"))
-            for partition, offset, transaction, named in zip(*columns):
+            names = ("user_id", "kafka_partition", "kafka_offset", "transaction_id", "country")
+            for user, partition, offset, transaction, named in zip(*(batch[name].tolist() for name in names)):
                 if (partition, offset) in seen:
                     continue
                 seen.add((partition, offset))
-                new.append((partition, offset, transaction))
+                new.append((user, partition, offset, transaction))
+                first = country.setdefault(user, None)
                 if isinstance(named, str):  # not null
-                    country = named if country is None else country
-                    flagged = flagged or named != country
+                    if first is None:
+                        country[user] = named
+                    elif named != first:
+                        flagged.add(user)
         if not new:
             return
-        self.countries.update((country, flagged))
-        self.records.appendList(new)
-        if flagged:
-            passed = new if was_flagged else [*(tuple(record) for record in before), *new]
-            frame = pd.DataFrame(passed, columns=["kafka_partition", "kafka_offset", "transaction_id"])
-            frame.insert(0, "window", window)
-            frame.insert(0, "user_id", user_id)
+        self.countries.update((list(country), list(country.values()), [user in flagged for user in country]))
+        self.records.appendValue(tuple(map(list, zip(*new))))
+        turned = flagged - were_flagged
+        passed = [record for record in before if record[0] in turned] + [record for record in new if record[0] in flagged]
+        if passed:
+            frame = pd.DataFrame(passed, columns=["user_id", "kafka_partition", "kafka_offset", "transaction_id"])
+            frame.insert(1, "window", window)
             yield frame
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -145,7 +159,8 @@ def publish(spark: SparkSession, root: str, as_alerts: Callable[[DataFrame], Dat
 
     # A row is dropped at the watermark, so that stays just behind the progress of the next batch.
     events = spark.readStream.schema(EVENT).parquet(f"{root}/events/*").withWatermark("progress", "1 millisecond")
-    windows = events.groupBy("user_id", "window").transformWithStateInPandas(
+    events = events.withColumn("part", F.pmod(F.hash("user_id"), F.lit(USER_PARTS)))
+    windows = events.groupBy("part", "window").transformWithStateInPandas(
         WindowState(lifetime_micros), FLAGGED, "append", "eventTime")
     with rocksdb_state(spark):
         run_to_completion(windows, "window-state", f"{root}/_checkpoint_windows", append)

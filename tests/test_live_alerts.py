@@ -8,7 +8,7 @@ from compare import spark_rows
 from eventide.plans.alerts import alerts_dropping_late
 from eventide.sources import tables
 from eventide.streaming.common import read_batches
-from eventide.streaming.live_alerts import run_live_alerts, still_known, transaction_alerts_live
+from eventide.streaming.live_alerts import USER_PARTS, run_live_alerts, still_known, transaction_alerts_live
 from helpers import at, txn_table, user_table
 
 COLUMNS = ["kafka_partition", "kafka_offset", "user_id", "transaction_id", "window_start", "code", "message"]
@@ -58,6 +58,25 @@ def test_state_ends_with_the_grace_period_and_late_users_still_alert(spark, scra
     assert sorted(row.transaction_id for row in still_known(spark, root).collect()) == [1, 2]
 
 
+def test_users_share_the_keys_of_the_window_state(spark, scratch):
+    data, root = f"{scratch}/in", f"{scratch}/out"
+    # Made-up topics: 40 users in one window; every other one names a second country, half of those in a later batch.
+    users = range(1, 41)
+    user_table(spark, [(u, f"{u}@example.test", at(), u) for u in users]).coalesce(1).write.parquet(f"{data}/user_log.parquet")
+    first = [(u, u, at(1), "A") for u in users] + [(100 + u, u, at(2), "B" if u % 4 == 0 else None) for u in users]
+    txn_table(spark, first).coalesce(1).write.parquet(f"{data}/txn_log.parquet")
+    run_live_alerts(spark, data, root)
+    assert sorted(r.transaction_id for r in still_known(spark, root).collect()) == sorted(
+        n + u for u in users if u % 4 == 0 for n in (0, 100))
+    second = [(200 + u, u, at(3), "B" if u % 2 == 0 else "A", 0, 200 + u) for u in users]
+    txn_table(spark, second).coalesce(1).write.mode("append").parquet(f"{data}/txn_log.parquet")
+    run_live_alerts(spark, data, root)
+    assert sorted(r.transaction_id for r in still_known(spark, root).collect()) == sorted(
+        n + u for u in users if u % 2 == 0 for n in (0, 100, 200))
+    state = spark.read.format("statestore").option("stateVarName", "countries").load(os.path.join(root, "_checkpoint_windows"))
+    assert 1 < state.count() <= USER_PARTS
+
+
 def test_no_transactions(spark, scratch):
     txn_table(spark, []).write.parquet(f"{scratch}/txn_log.parquet")
     user_table(spark, []).write.parquet(f"{scratch}/user_log.parquet")
