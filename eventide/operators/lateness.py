@@ -20,7 +20,8 @@ from eventide.config import GRACE_MICROS, WINDOW_MICROS
 from eventide.functions.windows import shift, window_start
 
 # Offsets per block of the parallel running maximum: what one task sorts at least.
-DEFAULT_BLOCK = 1 << 17
+# Small enough that the blocks of one micro-batch fill all tasks evenly.
+DEFAULT_BLOCK = 1 << 14
 
 
 def with_stream_time(records: DataFrame, block: int = DEFAULT_BLOCK,
@@ -53,6 +54,11 @@ def late_flags(records: DataFrame, grace_micros: int = GRACE_MICROS,
     """Every record once, with window_end, stream_time and a ``late`` flag."""
     timed = with_stream_time(records, block, initial)
     once = timed.dropDuplicates(["kafka_partition", "_blk", "kafka_offset"]).drop("_blk")
+    return flag_late(once, grace_micros, width_micros)
+
+
+def flag_late(timed: DataFrame, grace_micros: int = GRACE_MICROS, width_micros: int = WINDOW_MICROS) -> DataFrame:
+    """Records that have their ``stream_time``, copies included, with window_end and a ``late`` flag."""
     end = shift(window_start("ts", width_micros), width_micros)
-    return once.withColumn("window_end", end).withColumn(
+    return timed.withColumn("window_end", end).withColumn(
         "late", F.col("window_end") <= shift("stream_time", -grace_micros))

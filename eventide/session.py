@@ -54,6 +54,15 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def times_as_numbers(spark: SparkSession):
+    """Parquet files written inside hold times as plain numbers.
+
+    Spark's default is an older 12-byte form, which is slower to write and has no
+    statistics, so a reader that wants a span of time could skip nothing.
+    """
+    return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -100,7 +109,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    with times_as_numbers(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -35,7 +35,7 @@ from eventide.operators.alerts import with_alert_fields
 from eventide.operators.lateness import late_flags, with_stream_time
 from eventide.operators.records import keyed_transactions
 from eventide.operators.windows import GROUP
-from eventide.session import materialize, work_dir
+from eventide.session import materialize, times_as_numbers, work_dir
 from eventide.streaming.common import (BATCH, not_seen_before, path_exists, read_batches, read_partitions, read_stream,
                                        run_to_completion, unseen, write_batch)
 from eventide.streaming.users import current_users_of, run_users_table, upsert_users
@@ -286,23 +286,28 @@ def alerts_incremental_upsert(spark: SparkSession, data_dir: str, out_dir: str |
 # ----------------------------------------------------------------------------- live users
 
 
+def arrived_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions with the stream time at which each arrived, as a written table."""
+    from eventide.sources import tables
+
+    return materialize(with_stream_time(tables.txn_log(spark, data_dir)), "arrivals")
+
+
 def publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: int, files: int,
-                   by_arrival: bool = False) -> Iterator[int]:
+                   arrivals: DataFrame | None = None) -> Iterator[int]:
     """Publish both topics into one envelope topic, slice by record-time slice, in time order.
 
     Each slice is a folder written by up to ``files`` tasks, one after another,
     so the file source sees the slices in order; each is yielded once it is there. Slices that an earlier run
     completed are left alone; one that it broke off is written again, and
-    records that are then there twice count once. With ``by_arrival``, transactions
+    records that are then there twice count once. With ``arrivals``, transactions
     come when their kafka partition had reached their offset, so late ones stay late.
     """
     from eventide.sources import tables
 
-    txn = tables.txn_log(spark, data_dir)
+    txn = arrivals if arrivals is not None else tables.txn_log(spark, data_dir)
     users = tables.user_log(spark, data_dir)
-    arrival = F.col("ts")
-    if by_arrival:
-        txn, arrival = materialize(with_stream_time(txn), "arrivals"), F.col("stream_time")
+    arrival = F.col("stream_time" if arrivals is not None else "ts")
     envelope = (
         txn.select(arrival.alias("_arrival"), F.lit("transactions").alias("topic"), "ts", "kafka_partition", "kafka_offset",
                    F.struct(*_TXN_COLUMNS).alias("transaction"),
@@ -327,7 +332,8 @@ def publish_slices(spark: SparkSession, data_dir: str, topic_dir: str, slices: i
             cond = cond & (F.col("_arrival") >= F.lit(edges[i - 1]))
         if i < slices - 1:
             cond = cond & (F.col("_arrival") < F.lit(edges[i]))
-        envelope.where(cond).drop("_arrival").repartition(files).write.mode("append").parquet(slice_dir)
+        with times_as_numbers(spark):
+            envelope.where(cond).drop("_arrival").repartition(files).write.mode("append").parquet(slice_dir)
         yield i
 
 
@@ -342,16 +348,18 @@ def envelope_schema():
 
 
 def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int,
-                   files_per_slice: int | None = None) -> AlertState:
+                   files_per_slice: int | None = None, arrivals: DataFrame | None = None) -> AlertState:
     """Replay both topics slice by slice of time; users change while alerts run.
 
     Each slice is one micro-batch, users applied first, so an emission sees the
     users table as it stands at that point of the replay. Late transactions are
     dropped. Called again on the same ``root``, it goes on after the last slice.
+    ``arrivals`` are the ``arrived_transactions``, if the caller has them already.
     """
     state = AlertState(root)
     topic_dir = f"{root}/_published"
     files = files_per_slice or max(1, spark.sparkContext.defaultParallelism)
+    arrivals = arrivals if arrivals is not None else arrived_transactions(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         users_at = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
@@ -359,7 +367,7 @@ def run_live_users(spark: SparkSession, data_dir: str, root: str, slices: int,
         txn = batch.where(F.col("topic") == "transactions").select("transaction.*")
         apply_batch(spark, state, batch_id, txn=txn, user_changes=users, drop_late=True, emit=True, users_at=users_at)
 
-    for _ in publish_slices(spark, data_dir, topic_dir, slices, files, by_arrival=True):
+    for _ in publish_slices(spark, data_dir, topic_dir, slices, files, arrivals):
         stream = spark.readStream.schema(envelope_schema()).parquet(f"{topic_dir}/slice-*")
         run_to_completion(stream, "live-users", f"{root}/_checkpoint", handle)
     return state

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.alerts import alerts
+from eventide.operators.lateness import flag_late
 from eventide.operators.records import RECORD_ID
 from eventide.plans.alerts import alerts_dropping_late
 from eventide.session import work_dir
 from eventide.sources import tables
-from eventide.streaming.alerts import ALERT_COLUMNS, run_live_users
+from eventide.streaming.alerts import ALERT_COLUMNS, arrived_transactions, run_live_users
 from eventide.streaming.common import BATCH, read_batches, write_batch
 
 # Batches of resent alerts are numbered after all batches of the service.
@@ -55,13 +56,15 @@ def resend(spark: SparkSession, missed: DataFrame, output: str, log: str) -> Non
 def resend_missed_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the alert service, then send what it missed; returns all alerts resent so far with their cause."""
     root = out_dir or work_dir(spark, "resend-alerts")
-    output, log = run_live_users(spark, data_dir, root, slices=6).emitted, f"{root}/resent"
-    transactions, users = tables.txn_log(spark, data_dir), tables.user_log(spark, data_dir)
+    # Finding what was late takes the same stream times as the service's replay.
+    transactions, users = arrived_transactions(spark, data_dir), tables.user_log(spark, data_dir)
+    output, log = run_live_users(spark, data_dir, root, slices=6, arrivals=transactions).emitted, f"{root}/resent"
     due = alerts(transactions, users)
     sent = read_batches(spark, output)
     if sent is None:
         sent = due.limit(0)
     else:
         sent = sent.where(F.col(BATCH) < RESENT_BASE)
-    resend(spark, missed_alerts(due, alerts_dropping_late(transactions, users), sent), output, log)
+    on_time = alerts_dropping_late(transactions, users, flags=flag_late(transactions))
+    resend(spark, missed_alerts(due, on_time, sent), output, log)
     return read_batches(spark, log).drop(BATCH)

@@ -3,10 +3,13 @@
 import datetime as dt
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from eventide.operators.lateness import late_flags
+from eventide.operators.lateness import flag_late, late_flags, with_stream_time
 from eventide.operators.tables import asof_join, asof_versions
+from eventide.plans.alerts import alerts_dropping_late
+from eventide.session import materialize
 from helpers import at, txn_table, user_table
 
 
@@ -61,3 +64,18 @@ def test_users_snapshot_and_latest(spark):
                                                                                (2, "c@x.test", None)]
     assert [tuple(r) for r in current_users(users).collect()] == [(1, "b@x.test", None)]
     assert users.where(F.col("user_id") == 2).count() == 2
+
+
+def test_late_records_are_found_from_known_stream_times(spark):
+    rows = [(1, 1, at(1), "A"), (2, 1, at(0, day=3), "A"), (3, 1, at(2), "B"), (4, 1, at(1, day=3), "B")]
+    txn, users = txn_table(spark, rows + [(3, 1, at(2), "B", 0, 2)]), user_table(spark, [(1, "one@example.test", at(0), 0)])
+    known = alerts_dropping_late(txn, users, flags=flag_late(with_stream_time(txn)))
+    assert sorted(r.transaction_id for r in known.collect()) == [2, 4]
+    assert sorted(known.collect()) == sorted(alerts_dropping_late(txn, users).collect())
+
+
+def test_written_stages_can_be_skipped_by_time(spark):
+    stage = materialize(txn_table(spark, [(1, 1, at(1), "A")]).select("ts").coalesce(1))
+    statistics = pq.ParquetFile(stage.inputFiles()[0].removeprefix("file://")).metadata.row_group(0).column(0)
+    assert statistics.physical_type == "INT64" and statistics.is_stats_set
+    assert [row.ts for row in stage.collect()] == [at(1)]
